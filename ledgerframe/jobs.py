@@ -9,8 +9,10 @@ as a DataFrame. Jobs that publish tables write them under a fresh run folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerframe.plans import alerts, ledger_reports
+from ledgerframe.plans import alerts, holdings, ledger_reports, settlement
+from ledgerframe.session import new_run_dir
 from ledgerframe.sources.tables import Tables
 
 # ------------------------------------------------------------ ledger reports
@@ -101,3 +103,94 @@ def suspicious_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Large, frequent and rapid alerts as one feed."""
     t = Tables(spark, base_dir)
     return alerts.suspicious_activity(t.ledger, t.accounts)
+
+
+# ------------------------------------------------------------------ holdings
+
+
+def customer_balance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: active accounts, KZT holdings, account list, limit use, rank."""
+    t = Tables(spark, base_dir)
+    return holdings.customer_balance_summary(t.holders, t.accounts, t.fx_rates, t.ledger)
+
+
+def top_customers_by_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top five customers by KZT holdings, ties included."""
+    t = Tables(spark, base_dir)
+    return holdings.top_customers_by_balance(t.holders, t.accounts, t.fx_rates)
+
+
+def currency_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active holdings per account currency, in that currency and in KZT."""
+    t = Tables(spark, base_dir)
+    return holdings.currency_exposure(t.accounts, t.fx_rates)
+
+
+def convert_currency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every transaction's amount in USD at the rate valid at its creation."""
+    t = Tables(spark, base_dir)
+    return holdings.convert_currency(t.ledger, t.fx_rates)
+
+
+def daily_rate_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Noon rate of every day of the first quarter of 2026 for all currency pairs."""
+    return holdings.daily_rate_matrix(Tables(spark, base_dir).fx_rates)
+
+
+def booked_rate_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Foreign-currency transactions booked more than 2% off the published rate."""
+    t = Tables(spark, base_dir)
+    return holdings.booked_rate_deviation(t.ledger, t.fx_rates)
+
+
+def check_rate_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Overlapping validity windows between versions of one currency pair."""
+    return holdings.check_rate_overlaps(Tables(spark, base_dir).fx_rates)
+
+
+# ---------------------------------------------------------------- settlement
+
+
+def _settlement_run(spark: SparkSession, base_dir: str) -> dict[str, str]:
+    t = Tables(spark, base_dir)
+    return settlement.publish_settlement(
+        spark, t.transfer_requests, t.accounts, t.holders, t.fx_rates, t.ledger,
+        new_run_dir(spark, "settlement"),
+    )
+
+
+def screen_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each transfer request's first failing rule, judged alone."""
+    t = Tables(spark, base_dir)
+    return settlement.screen_transfers(t.transfer_requests, t.accounts, t.holders, t.fx_rates, t.ledger)
+
+
+def settle_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settle the request batch in order per sender; returns the written outcomes."""
+    paths = _settlement_run(spark, base_dir)
+    return spark.read.parquet(paths["outcomes"])
+
+
+def post_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settle and post; returns each account's balance before and after."""
+    paths = _settlement_run(spark, base_dir)
+    return spark.read.parquet(paths["accounts"]).select(
+        "account_id", "balance_before", F.col("balance").alias("balance_after")
+    )
+
+
+def audit_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settle and return the audit records written for rejected requests."""
+    paths = _settlement_run(spark, base_dir)
+    return spark.read.parquet(paths["audit_log"])
+
+
+def check_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settle, post, and verify per currency that balance changes equal the legs."""
+    t = Tables(spark, base_dir)
+    paths = _settlement_run(spark, base_dir)
+    outcomes = spark.read.parquet(paths["outcomes"])
+    posted = spark.read.parquet(paths["accounts"]).select(
+        "account_id", "currency", "balance_before", F.col("balance").alias("balance_after")
+    )
+    return settlement.check_conservation(t.accounts, posted, outcomes)

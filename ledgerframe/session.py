@@ -96,6 +96,18 @@ def new_run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     return f"{root}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def ship_by_value(module) -> None:
+    """Serialise ``module``'s functions by value when sent to Python workers.
+
+    Lets Arrow-batched functions run on executors where this package is not
+    installed; a deployment that ships the package with ``--py-files`` works
+    the same way.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder.
 
