@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.plans import alerts, holdings, ledger_reports, settlement
+from ledgerframe.operators import storage
+from ledgerframe.plans import alerts, holdings, ledger_reports, settlement, staff
 from ledgerframe.session import new_run_dir
 from ledgerframe.sources.tables import Tables
 
@@ -194,3 +195,119 @@ def check_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
         "account_id", "currency", "balance_before", F.col("balance").alias("balance_after")
     )
     return settlement.check_conservation(t.accounts, posted, outcomes)
+
+
+# --------------------------------------------------------------------- staff
+
+
+def employee_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each employee with department name, location and salary grade."""
+    t = Tables(spark, base_dir)
+    return staff.employee_details(t.staff, t.departments)
+
+
+def dept_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headcount and salary statistics for every department."""
+    t = Tables(spark, base_dir)
+    return staff.dept_statistics(t.departments, t.staff)
+
+
+def project_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each project with its department and team size."""
+    t = Tables(spark, base_dir)
+    return staff.project_overview(t.projects, t.departments, t.staff)
+
+
+def dept_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored per-department summary; each call stores a full new version and reads it."""
+    t = Tables(spark, base_dir)
+    table_dir = new_run_dir(spark, "dept_summary")
+    storage.materialize(staff.dept_summary(t.departments, t.staff, t.projects), table_dir)
+    return storage.read_current(spark, table_dir)
+
+
+def dept_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per department: location, headcount, average salary, project count."""
+    t = Tables(spark, base_dir)
+    return staff.dept_dashboard(t.departments, t.staff, t.projects)
+
+
+def high_budget_projects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Projects above 75,000, critical above 150,000."""
+    t = Tables(spark, base_dir)
+    return staff.high_budget_projects(t.projects, t.departments)
+
+
+def employee_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average hours per assignment and salary rank within the department."""
+    t = Tables(spark, base_dir)
+    return staff.employee_workload(t.staff, t.assignments)
+
+
+def project_effort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Projects with more than 150 logged hours."""
+    t = Tables(spark, base_dir)
+    return staff.project_effort(t.projects, t.assignments)
+
+
+def dept_pay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per department: headcount, average pay, top earner, clamped extremes."""
+    return staff.dept_pay_profile(Tables(spark, base_dir).staff)
+
+
+def employee_manager(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each employee beside their direct manager's name."""
+    return staff.employee_manager(Tables(spark, base_dir).staff)
+
+
+def reporting_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top of each employee's management chain and its depth."""
+    return staff.reporting_chain(Tables(spark, base_dir).staff)
+
+
+def reconcile_staff_departments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unmatched rows between staff and departments, labelled by side."""
+    t = Tables(spark, base_dir)
+    return staff.reconcile_staff_departments(t.staff, t.departments)
+
+
+def staff_tenure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed years of service at 2026-03-31."""
+    return staff.staff_tenure(Tables(spark, base_dir).staff)
+
+
+def apply_salary_raise(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the next staff table with the raise applied; report each salary change."""
+    t = Tables(spark, base_dir)
+    run = new_run_dir(spark, "apply_salary_raise")
+    staff_cols = t.staff.columns
+    path = storage.write_table(staff.apply_salary_raise(t.staff), f"{run}/staff_with_changes")
+    written = spark.read.parquet(path)
+    storage.write_table(written.select(*staff_cols), f"{run}/staff")
+    return written.select(
+        "employee_id", "salary_before", F.col("salary").alias("salary_after"), "changed"
+    )
+
+
+def archive_inactive_staff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Move Inactive employees to the archive table; returns the archived rows."""
+    t = Tables(spark, base_dir)
+    run = new_run_dir(spark, "archive_inactive_staff")
+    moved, remaining = staff.archive_split(t.staff)
+    storage.append_table(moved, f"{run}/staff_archive")
+    storage.write_table(remaining, f"{run}/staff")
+    return spark.read.parquet(f"{run}/staff_archive")
+
+
+def delete_cascade_projects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delete completed projects with their assignments; returns the deleted rows."""
+    t = Tables(spark, base_dir)
+    run = new_run_dir(spark, "delete_cascade_projects")
+    next_projects, children, deleted = staff.delete_cascade(
+        "projects", t.projects, "project_id", F.col("status") == "completed",
+        [("assignments", t.assignments, "project_id", "assignment_id")],
+    )
+    storage.write_table(deleted, f"{run}/deleted")
+    storage.write_table(next_projects, f"{run}/projects")
+    storage.write_table(children["assignments"], f"{run}/assignments")
+    return spark.read.parquet(f"{run}/deleted")
