@@ -73,7 +73,7 @@ def account_key(c: ColumnLike) -> Column:
 
 def collapse_spaces(c: ColumnLike) -> Column:
     """Trim and turn inner runs of white space into one space."""
-    return F.regexp_replace(F.trim(col(c)), r"\s+", " ")
+    return F.trim(F.regexp_replace(col(c), r"\s+", " "))
 
 
 def full_name(first: ColumnLike, last: ColumnLike) -> Column:
@@ -94,14 +94,21 @@ def code_points(c: ColumnLike) -> Column:
 
 def money_text(c: ColumnLike) -> Column:
     """Decimal as plain text with two places (no exponent)."""
-    return F.format_number(col(c).cast("decimal(38,2)"), 2).alias("_t")
+    return col(c).cast("decimal(38,2)").cast("string")
 
 
 # ------------------------------------------------------------------ dates
 
+def ntz(value) -> Column:
+    """A zone-less timestamp literal, independent of the session and process time zones."""
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
+
+
 def hour_start(ts: ColumnLike) -> Column:
-    """Zone-less timestamp truncated to the clock hour, staying zone-less."""
-    return F.date_trunc("hour", col(ts)).cast(T.TimestampNTZType())
+    """Zone-less timestamp truncated to the clock hour, computed from its fields so
+    no session time zone is involved."""
+    c = col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def date_elapsed_seconds(a: ColumnLike, b: ColumnLike) -> Column:

@@ -8,11 +8,13 @@ as a DataFrame. Jobs that publish tables write them under a fresh run folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators import storage
-from ledgerframe.plans import alerts, holdings, ledger_reports, settlement, staff
+from ledgerframe.plans import alerts, bank_quality, history, holdings, ledger_reports, settlement, staff
 from ledgerframe.session import new_run_dir
 from ledgerframe.sources.tables import Tables
 
@@ -311,3 +313,115 @@ def delete_cascade_projects(spark: SparkSession, base_dir: str) -> DataFrame:
     storage.write_table(next_projects, f"{run}/projects")
     storage.write_table(children["assignments"], f"{run}/assignments")
     return spark.read.parquet(f"{run}/deleted")
+
+
+# ------------------------------------------------------------------- quality
+
+
+def check_ledger_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rule violation in the raw ledger, per rule and transaction."""
+    t = Tables(spark, base_dir)
+    return bank_quality.check_ledger_quality(t.ledger, t.accounts)
+
+
+def check_unique_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """National ids and account numbers held more than once after normalisation."""
+    t = Tables(spark, base_dir)
+    return bank_quality.check_unique_identifiers(t.holders, t.accounts)
+
+
+def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every dangling reference between the bank and staff tables."""
+    t = Tables(spark, base_dir)
+    return bank_quality.check_foreign_keys(
+        t.accounts, t.holders, t.ledger, t.staff, t.departments, t.projects, t.assignments
+    )
+
+
+def check_type_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored values that would not fit the declared column types."""
+    t = Tables(spark, base_dir)
+    return bank_quality.check_type_bounds(t.holders, t.accounts, t.ledger)
+
+
+def _quarantine_load(spark: SparkSession, name: str, validated: DataFrame, accepted_table: str) -> DataFrame:
+    run = new_run_dir(spark, name)
+    path = storage.write_table(validated, f"{run}/validated")
+    checked = spark.read.parquet(path)
+    storage.write_table(checked.where(F.col("rejected_rule").isNull()).drop("rejected_rule"),
+                        f"{run}/{accepted_table}")
+    storage.write_table(checked.where(F.col("rejected_rule").isNotNull()), f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/{accepted_table}").withColumn(
+        "rejected_rule", F.lit(None).cast("string")
+    ).unionByName(spark.read.parquet(f"{run}/quarantine"))
+
+
+def load_holders_validated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine-mode load of customers: accepted rows and rejected rows with their rule."""
+    t = Tables(spark, base_dir)
+    return _quarantine_load(spark, "load_holders_validated", bank_quality.validate_holders(t.holders), "customers")
+
+
+def load_accounts_validated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine-mode load of accounts against the account table's rules."""
+    t = Tables(spark, base_dir)
+    return _quarantine_load(
+        spark, "load_accounts_validated", bank_quality.validate_accounts(t.accounts, t.holders), "accounts"
+    )
+
+
+def delete_restrict_holders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delete unreferenced blocked customers; report every target and its blockers."""
+    t = Tables(spark, base_dir)
+    run = new_run_dir(spark, "delete_restrict_holders")
+    report, next_holders = bank_quality.delete_restrict_holders(t.holders, t.accounts)
+    storage.write_table(report, f"{run}/report")
+    storage.write_table(next_holders, f"{run}/holders")
+    return spark.read.parquet(f"{run}/report")
+
+
+def normalize_holder_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned contact fields and a printable contact card per customer."""
+    return bank_quality.normalize_holder_contacts(Tables(spark, base_dir).holders)
+
+
+def freeze_flagged_holders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Freeze active customers with a large or high-frequency alert; writes the next holders table."""
+    t = Tables(spark, base_dir)
+    run = new_run_dir(spark, "freeze_flagged_holders")
+    path = storage.write_table(alerts.freeze_flagged_holders(t.holders, t.accounts, t.ledger), f"{run}/changes")
+    changes = spark.read.parquet(path)
+    storage.write_table(changes.select(*t.holders.columns), f"{run}/holders")
+    return changes.select("customer_id", "status_before", F.col("status").alias("status_after"), "changed")
+
+
+# ------------------------------------------------------------------- history
+
+AUDIT_TIME = dt.datetime(2026, 4, 1)
+
+
+def committed_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account changes that were committed and not undone by a savepoint rollback."""
+    return history.committed_changes(Tables(spark, base_dir).change_log)
+
+
+def snapshot_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The accounts table as it stood at 2026-02-15 00:00."""
+    t = Tables(spark, base_dir)
+    return history.snapshot(t.accounts, history.committed_changes(t.change_log), dt.datetime(2026, 2, 15))
+
+
+def snapshot_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts above 1,000,000 that appeared, vanished or changed between Feb 1 and Mar 1."""
+    t = Tables(spark, base_dir)
+    changes = history.committed_changes(t.change_log)
+    return history.snapshot_drift(t.accounts, changes, dt.datetime(2026, 2, 1), dt.datetime(2026, 3, 1))
+
+
+def audit_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit records between the stored accounts and the fully replayed change log."""
+    t = Tables(spark, base_dir)
+    after = history.snapshot(t.accounts, history.committed_changes(t.change_log))
+    records = history.audit_changes(t.accounts, after, "audit_job", AUDIT_TIME)
+    path = storage.append_table(records, f"{new_run_dir(spark, 'audit_changes')}/audit_log")
+    return spark.read.parquet(path)

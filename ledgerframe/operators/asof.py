@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.scalar import trim_upper
+from ledgerframe.functions.scalar import ntz, trim_upper
 
 
 # Broadcast limit for resolved segment tables, in rows.
@@ -70,8 +70,7 @@ def rate_segments(fx_rates: DataFrame) -> DataFrame:
 
 def rates_at(fx_rates: DataFrame, at: dt.datetime | Column) -> DataFrame:
     """The winning rate of every pair at one instant: one row per pair."""
-    t = F.lit(at) if isinstance(at, dt.datetime) else at
-    t = t.cast("timestamp_ntz")
+    t = ntz(at) if isinstance(at, dt.datetime) else at.cast("timestamp_ntz")
     rates = normalized_rates(fx_rates).where(
         (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") >= t))
     )
@@ -119,14 +118,17 @@ def lookup_rate(
     else:
         # Too many segments to broadcast: add the fact's month to the key and
         # repeat each segment in every month it touches.
-        horizon = F.date_trunc("month", F.coalesce(F.col(f"_{prefix}_s1"), F.col(f"_{prefix}_s0")))
+        def month(c):
+            return F.trunc(F.to_date(c), "month")
+
+        horizon = month(F.coalesce(F.col(f"_{prefix}_s1"), F.col(f"_{prefix}_s0")))
         months = F.sequence(
-            F.date_trunc("month", F.col(f"_{prefix}_s0")).cast("date"),
-            F.greatest(horizon, F.date_trunc("month", F.current_timestamp())).cast("date"),
+            month(F.col(f"_{prefix}_s0")),
+            F.greatest(horizon, F.trunc(F.current_date(), "month")),
             F.expr("INTERVAL 1 MONTH"),
         )
         s_m = s.withColumn(f"_{prefix}_m", F.explode(months))
-        f_m = f.withColumn(f"_{prefix}_fm", F.date_trunc("month", F.col(f"_{prefix}_at")).cast("date"))
+        f_m = f.withColumn(f"_{prefix}_fm", month(F.col(f"_{prefix}_at")))
         joined = f_m.join(s_m, cond & (F.col(f"_{prefix}_fm") == F.col(f"_{prefix}_m")), "left").drop(
             f"_{prefix}_fm", f"_{prefix}_m"
         )
