@@ -14,7 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators import storage
-from ledgerframe.plans import alerts, bank_quality, history, holdings, ledger_reports, settlement, staff
+from ledgerframe.plans import (
+    alerts,
+    bank_quality,
+    entitlements,
+    history,
+    holdings,
+    ledger_reports,
+    payroll,
+    settlement,
+    staff,
+)
 from ledgerframe.session import new_run_dir
 from ledgerframe.sources.tables import Tables
 
@@ -425,3 +435,47 @@ def audit_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     records = history.audit_changes(t.accounts, after, "audit_job", AUDIT_TIME)
     path = storage.append_table(records, f"{new_run_dir(spark, 'audit_changes')}/audit_log")
     return spark.read.parquet(path)
+
+
+# ------------------------------------------------------- entitlements, payroll
+
+
+def effective_privileges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who can do what on which object after the whole grant log."""
+    return entitlements.effective_privileges(Tables(spark, base_dir).catalog_events)
+
+
+def payroll_items_flat(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The JSON salary lists flattened to one row per payment item."""
+    return payroll.payroll_items_flat(Tables(spark, base_dir).payroll_batches)
+
+
+PAYROLL_ITEM_COLUMNS = ["batch_id", "position", "iin", "amount", "payee_account_id", "error_code"]
+
+
+def _payroll_run(spark: SparkSession, base_dir: str) -> str:
+    """Pay every batch: write outcomes first, then ledger rows and the next accounts table."""
+    t = Tables(spark, base_dir)
+    run = new_run_dir(spark, "payroll")
+    storage.write_table(payroll.payroll_batch(t.payroll_batches, t.accounts, t.holders), f"{run}/outcomes")
+    outcomes = spark.read.parquet(f"{run}/outcomes")
+    max_id = t.ledger.agg(F.max("transaction_id")).first()[0] or 0
+    rows, next_accounts = payroll.payroll_postings(outcomes, t.accounts, max_id)
+    storage.write_table(rows, f"{run}/ledger_additions")
+    storage.write_table(next_accounts, f"{run}/accounts")
+    return run
+
+
+def payroll_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pay each employer's salary list; one outcome row per item."""
+    run = _payroll_run(spark, base_dir)
+    return spark.read.parquet(f"{run}/outcomes").select(*PAYROLL_ITEM_COLUMNS)
+
+
+def payroll_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per batch: item counts, total requested and failed items; stored as a summary table."""
+    t = Tables(spark, base_dir)
+    run = _payroll_run(spark, base_dir)
+    summary = payroll.payroll_summary(t.payroll_batches, spark.read.parquet(f"{run}/outcomes"))
+    storage.materialize(summary, f"{run}/payroll_summary")
+    return storage.read_current(spark, f"{run}/payroll_summary")
