@@ -20,12 +20,15 @@ from ledgerframe.plans import (
     entitlements,
     history,
     holdings,
+    ingest,
     ledger_reports,
+    orders,
     payroll,
     settlement,
     staff,
 )
 from ledgerframe.session import new_run_dir
+from ledgerframe.operators.versions import current_transactions
 from ledgerframe.sources.tables import Tables
 
 # ------------------------------------------------------------ ledger reports
@@ -479,3 +482,81 @@ def payroll_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     summary = payroll.payroll_summary(t.payroll_batches, spark.read.parquet(f"{run}/outcomes"))
     storage.materialize(summary, f"{run}/payroll_summary")
     return storage.read_current(spark, f"{run}/payroll_summary")
+
+
+# ------------------------------------------------------------ storage layouts
+
+
+def write_ledger_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the ledger range-clustered by creation time, sorted within each file."""
+    path = storage.write_sorted(Tables(spark, base_dir).ledger, "created_at",
+                                f"{new_run_dir(spark, 'ledger_sorted')}/ledger")
+    return spark.read.parquet(path)
+
+
+def write_ledger_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the ledger partitioned by calendar day of creation."""
+    ledger = Tables(spark, base_dir).ledger
+    path = storage.write_partitioned(ledger, "created_date", F.to_date("created_at"),
+                                     f"{new_run_dir(spark, 'ledger_partitioned')}/ledger")
+    return spark.read.parquet(path).select(*ledger.columns, F.col("created_date").cast("date"))
+
+
+def write_ledger_bucketed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the ledger as a catalog table bucketed by sending account into 64 buckets."""
+    run = new_run_dir(spark, "ledger_bucketed")
+    name = "ledger_bucketed_" + run.rsplit("-", 1)[-1]
+    storage.write_bucketed(Tables(spark, base_dir).ledger, "from_account_id", 64, name, f"{run}/ledger")
+    return spark.table(name)
+
+
+def extract_completed_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A narrow Parquet copy of completed transfers (each transaction once)."""
+    cols = ["transaction_id", "from_account_id", "to_account_id", "amount_kzt", "created_at"]
+    current = current_transactions(Tables(spark, base_dir).ledger, [*cols, "type", "status"])
+    path = storage.write_extract(
+        current, (F.col("type") == "transfer") & (F.col("status") == "completed"), cols,
+        f"{new_run_dir(spark, 'completed_transfers')}/extract",
+    )
+    return spark.read.parquet(path)
+
+
+def export_daily_report_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the daily transaction report as CSV with a header; returns the rows read back.
+
+    The read-back is compared with the report and the job fails on any difference.
+    """
+    report = ledger_reports.daily_transaction_report(Tables(spark, base_dir).ledger)
+    path = storage.export_csv(report, f"{new_run_dir(spark, 'daily_report_csv')}/report")
+    back = storage.read_csv(spark, path, report.schema)
+    if back.exceptAll(report).limit(1).count() or report.exceptAll(back).limit(1).count():
+        raise RuntimeError(f"CSV read-back of {path} differs from the report")
+    return back
+
+
+# --------------------------------------------------------------------- orders
+
+
+def order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recompute order totals from lines; writes the next orders table."""
+    t = Tables(spark, base_dir)
+    next_orders = orders.order_totals(t.orders, t.lineitem)
+    path = storage.write_table(next_orders, f"{new_run_dir(spark, 'order_totals')}/orders")
+    return spark.read.parquet(path).select("o_orderkey", "total_amount", "recomputed")
+
+
+def part_ordered_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product: total quantity ordered and number of order lines."""
+    t = Tables(spark, base_dir)
+    return orders.part_ordered_quantity(t.part, t.lineitem)
+
+
+# --------------------------------------------------------------------- ingest
+
+
+def ingest_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate the raw feed, quarantine bad rows and merge good rows by transaction_id."""
+    t = Tables(spark, base_dir)
+    run = new_run_dir(spark, "ingest_ledger")
+    return ingest.ingest_batch(spark, t.ledger, t.accounts, f"{run}/transactions", f"{run}/quarantine",
+                               has_current=False)
