@@ -1,0 +1,79 @@
+"""Exactly-once table state for ``foreachBatch`` streaming jobs.
+
+A micro-batch may be replayed after a failure (its offsets are logged before
+it runs, its commit after). Every table a job maintains is therefore written
+per batch id: ``<root>/<table>/version=<batch id>`` holds the table's complete
+state after that batch, and ``<root>/_committed/batch=<batch id>`` is written
+last, once every table of the batch is in place. Readers take, for each
+table, the version of the newest committed batch. A replayed batch rewrites
+only its own uncommitted version folders and is skipped once committed, so
+stops and restarts neither lose nor repeat rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def _batch_name(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+class BatchState:
+    """Versioned tables of one streaming job under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def last_committed(self) -> int | None:
+        try:
+            marks = self.spark.read.json(f"{self.root}/_committed")
+        except AnalysisException:
+            return None
+        if "batch_id" not in marks.columns:
+            return None
+        return marks.agg(F.max("batch_id")).first()[0]
+
+    def is_committed(self, batch_id: int) -> bool:
+        last = self.last_committed()
+        return last is not None and batch_id <= last
+
+    def table_path(self, table: str, batch_id: int) -> str:
+        return f"{self.root}/{table}/version={_batch_name(batch_id)}"
+
+    def current(self, table: str, schema=None) -> DataFrame | None:
+        """The table as of the newest committed batch, or None before the first one."""
+        last = self.last_committed()
+        if last is None:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.table_path(table, last))
+
+    def write(self, table: str, df: DataFrame, batch_id: int) -> None:
+        """Write the table's state after ``batch_id`` (rewrites only this batch's own folder)."""
+        df.write.mode("overwrite").parquet(self.table_path(table, batch_id))
+
+    def write_increment(self, table: str, df: DataFrame, batch_id: int) -> None:
+        """Write the rows a batch appends to an append-only table."""
+        df.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={_batch_name(batch_id)}")
+
+    def increments(self, table: str, schema) -> DataFrame:
+        """All rows appended by committed batches (empty before the first one)."""
+        last = self.last_committed()
+        if last is None:
+            return self.spark.createDataFrame([], schema)
+        try:
+            rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(
+                f"{self.root}/{table}/batch=*"
+            )
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return rows.where(F.col("batch").cast("bigint") <= last).drop("batch")
+
+    def commit(self, batch_id: int) -> None:
+        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").json(
+            f"{self.root}/_committed/batch={_batch_name(batch_id)}"
+        )
