@@ -13,10 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerframe.operators import schema as schema_ops
 from ledgerframe.operators import storage
 from ledgerframe.plans import (
     alerts,
     bank_quality,
+    close,
     entitlements,
     history,
     holdings,
@@ -24,6 +26,7 @@ from ledgerframe.plans import (
     ledger_reports,
     orders,
     payroll,
+    review,
     settlement,
     staff,
 )
@@ -560,3 +563,51 @@ def ingest_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_ledger")
     return ingest.ingest_batch(spark, t.ledger, t.accounts, f"{run}/transactions", f"{run}/quarantine",
                                has_current=False)
+
+
+# ------------------------------------------------------ review, schema, close
+
+
+def sample_ledger_for_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reproducible stratified sample of completed transactions by type and day."""
+    return review.sample_ledger_for_review(Tables(spark, base_dir).ledger)
+
+
+def learn_suspicion_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts ranked by a suspicion score learned from transaction history."""
+    t = Tables(spark, base_dir)
+    return review.learn_suspicion_scores(t.ledger, t.accounts)
+
+
+def migrate_table_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Evolve the accounts table: add a backfilled column, drop one, widen one, set a default.
+
+    Also turns holders' fixed-width ``iin`` into right-trimmed text. The new
+    tables and the defaults spec are written under a fresh run folder; the
+    migrated accounts table is returned.
+    """
+    t = Tables(spark, base_dir)
+    run = new_run_dir(spark, "migrate_table_schema")
+    accounts = t.accounts
+    blocked = schema_ops.type_change_violations(accounts, "balance", "decimal(15,2)", "account_id")
+    if blocked.limit(1).count():
+        raise ValueError("balance values do not fit decimal(15,2)")
+    migrated = schema_ops.add_column(accounts, "branch_code", "string", "HQ")
+    migrated = schema_ops.drop_column(migrated, "closed_at")
+    migrated = schema_ops.change_column_type(migrated, "balance", "decimal(15,2)")
+    spec = schema_ops.TableSpec(migrated.schema).with_default("is_active", True).with_default("branch_code", "HQ")
+    storage.write_table(migrated, f"{run}/accounts")
+    storage.write_table(schema_ops.change_column_type(t.holders, "iin", "string", trim_padding=True), f"{run}/holders")
+    spark.createDataFrame(
+        [(k, str(v)) for k, v in spec.defaults.items()], "column string, default_value string"
+    ).write.json(f"{run}/accounts_defaults")
+    return spark.read.parquet(f"{run}/accounts")
+
+
+def end_of_day_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nightly run: settle, post, audit, pay payroll, verify, refresh reports; lists outputs."""
+    t = Tables(spark, base_dir)
+    return close.end_of_day_close(
+        spark, t.transfer_requests, t.payroll_batches, t.accounts, t.holders, t.fx_rates, t.ledger,
+        new_run_dir(spark, "end_of_day_close"),
+    )
