@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.scalar import ntz, trim_upper
+from ledgerframe.session import cut_lineage
 
 
 # Broadcast limit for resolved segment tables, in rows.
@@ -68,6 +69,14 @@ def rate_segments(fx_rates: DataFrame) -> DataFrame:
     )
 
 
+def resolved_segments(fx_rates: DataFrame, max_broadcast_rows: int = SEGMENT_BROADCAST_ROWS
+                      ) -> tuple[DataFrame, bool]:
+    """Rate segments materialised once in the shared checkpoint folder, and whether
+    they fit a broadcast. Jobs doing several lookups reuse both."""
+    segments = cut_lineage(rate_segments(fx_rates))
+    return segments, fits_broadcast(segments, max_broadcast_rows)
+
+
 def rates_at(fx_rates: DataFrame, at: dt.datetime | Column) -> DataFrame:
     """The winning rate of every pair at one instant: one row per pair."""
     t = ntz(at) if isinstance(at, dt.datetime) else at.cast("timestamp_ntz")
@@ -94,11 +103,16 @@ def lookup_rate(
     at_col: Column,
     prefix: str = "fx",
     max_broadcast_rows: int = SEGMENT_BROADCAST_ROWS,
+    broadcastable: bool | None = None,
 ) -> DataFrame:
     """Left-join each fact to the segment of pair (``from_col``, ``to_col``) holding ``at_col``.
 
     Adds ``<prefix>_rate`` and ``<prefix>_rate_id`` (NULL when no version is valid).
+    ``broadcastable`` passes the outcome of an earlier ``fits_broadcast`` check
+    on the same segments, so several lookups pay for one check.
     """
+    if broadcastable is None:
+        broadcastable = fits_broadcast(segments, max_broadcast_rows)
     f = facts.withColumns({
         f"_{prefix}_from": from_col, f"_{prefix}_to": to_col, f"_{prefix}_at": at_col,
     })
@@ -113,7 +127,7 @@ def lookup_rate(
         & (F.col(f"_{prefix}_at") >= F.col(f"_{prefix}_s0"))
         & (F.col(f"_{prefix}_s1").isNull() | (F.col(f"_{prefix}_at") < F.col(f"_{prefix}_s1")))
     )
-    if fits_broadcast(segments, max_broadcast_rows):
+    if broadcastable:
         joined = f.join(F.broadcast(s), cond, "left")
     else:
         # Too many segments to broadcast: add the fact's month to the key and
