@@ -113,4 +113,6 @@ def export_csv(df: DataFrame, path: str) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder written by ``export_csv`` back with a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    # On read, an empty quoted field is the empty string and an empty unquoted one NULL.
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+    return spark.read.options(**options).schema(schema).csv(path)
