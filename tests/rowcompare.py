@@ -11,6 +11,10 @@ from decimal import Decimal
 def norm_value(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm_value(x)) for k, x in v.items()))
     if isinstance(v, bool):
         return v
     if isinstance(v, (Decimal, float)):
