@@ -61,7 +61,8 @@ def customer_totals(holders: DataFrame, accounts: DataFrame, fx_rates: DataFrame
     return active_holdings(holders, accounts, fx_rates, as_of).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("account_count"),
         F.round(F.sum("balance_kzt"), 2).cast("decimal(38,2)").alias("total_balance_kzt"),
-        F.when(F.size(items) > 0, F.array_join(items, ", ")).alias("account_details"),
+        # Items sorted, so the list is the same on every run.
+        F.when(F.size(items) > 0, F.array_join(F.array_sort(items), ", ")).alias("account_details"),
     )
 
 
