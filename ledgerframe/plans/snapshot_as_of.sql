@@ -11,8 +11,8 @@ WITH commits AS (
   WHERE c.op IN ('INSERT', 'UPDATE', 'DELETE') AND k.committed_at <= TIMESTAMP '2026-02-15 00:00:00'
     AND NOT EXISTS (SELECT 1 FROM spans p WHERE p.txn_id = c.txn_id AND p.lo IS NOT NULL AND c.seq > p.lo AND c.seq < p.hi)
 ), last AS (
-  SELECT key, arg_max(op, (commit_seq, seq)) AS op, arg_max(after, (commit_seq, seq)) AS after
-  FROM live WHERE key IS NOT NULL GROUP BY key
+  SELECT key, op, after FROM live WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY commit_seq DESC, seq DESC) = 1
 )
 SELECT coalesce(a.account_id, l.key) AS account_id, a.customer_id, a.account_number,
        CASE WHEN l.key IS NULL THEN a.currency ELSE l.after.currency END AS currency,
