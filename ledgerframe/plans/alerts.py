@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.scalar import hour_start, trim_lower
 from ledgerframe.operators.bands import join_time_band
 from ledgerframe.operators.versions import completed_transactions
+from ledgerframe.session import cut_lineage
 
 LARGE_THRESHOLD = "5000000.00"
 FREQUENT_N = 10
@@ -29,18 +30,24 @@ REASON_FREQUENT = "high frequency (>10/hour)"
 REASON_RAPID = "rapid sequential transfer (<1 min)"
 
 
-def flag_large(ledger: DataFrame, threshold: str = LARGE_THRESHOLD) -> DataFrame:
-    txns = completed_transactions(
-        ledger, ["created_at", "amount_kzt", "from_account_id", "to_account_id"]
-    )
+ALERT_COLUMNS = ["from_account_id", "to_account_id", "amount_kzt", "created_at"]
+
+
+def alert_transactions(ledger: DataFrame) -> DataFrame:
+    """Completed transactions (latest versions) with the columns every detector needs.
+
+    Detectors that run together share this one de-duplication.
+    """
+    return completed_transactions(ledger, ALERT_COLUMNS)
+
+
+def large_from(txns: DataFrame, threshold: str = LARGE_THRESHOLD) -> DataFrame:
     return txns.where(F.col("amount_kzt") > F.lit(threshold).cast("decimal(14,2)")).select(
         "transaction_id", "created_at", "amount_kzt", "from_account_id", "to_account_id"
     )
 
 
-def debits_per_customer_hour(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Completed debits per (customer_id, hour_start), from accounts known to the bank."""
-    txns = completed_transactions(ledger, ["from_account_id", "created_at"])
+def frequent_from(txns: DataFrame, accounts: DataFrame, n: int = FREQUENT_N) -> DataFrame:
     per_account_hour = txns.where(F.col("from_account_id").isNotNull()).groupBy(
         F.col("from_account_id").alias("account_id"), hour_start("created_at").alias("hour_start")
     ).agg(F.count(F.lit(1)).alias("n"))
@@ -48,15 +55,11 @@ def debits_per_customer_hour(ledger: DataFrame, accounts: DataFrame) -> DataFram
         per_account_hour.join(accounts.select("account_id", "customer_id"), "account_id")
         .groupBy("customer_id", "hour_start")
         .agg(F.sum("n").cast("bigint").alias("transaction_count"))
+        .where(F.col("transaction_count") > n)
     )
 
 
-def flag_frequent(ledger: DataFrame, accounts: DataFrame, n: int = FREQUENT_N) -> DataFrame:
-    return debits_per_customer_hour(ledger, accounts).where(F.col("transaction_count") > n)
-
-
-def flag_rapid(ledger: DataFrame, gap_seconds: int = RAPID_GAP_SECONDS) -> DataFrame:
-    txns = completed_transactions(ledger, ["from_account_id", "created_at"])
+def rapid_from(txns: DataFrame, gap_seconds: int = RAPID_GAP_SECONDS) -> DataFrame:
     pairs = join_time_band(txns, "from_account_id", "transaction_id", "created_at", gap_seconds * 1_000_000)
     return pairs.select(
         F.col("a_transaction_id").alias("transaction_id"),
@@ -66,13 +69,30 @@ def flag_rapid(ledger: DataFrame, gap_seconds: int = RAPID_GAP_SECONDS) -> DataF
     )
 
 
+def flag_large(ledger: DataFrame, threshold: str = LARGE_THRESHOLD) -> DataFrame:
+    return large_from(alert_transactions(ledger), threshold)
+
+
+def flag_frequent(ledger: DataFrame, accounts: DataFrame, n: int = FREQUENT_N) -> DataFrame:
+    return frequent_from(alert_transactions(ledger), accounts, n)
+
+
+def flag_rapid(ledger: DataFrame, gap_seconds: int = RAPID_GAP_SECONDS) -> DataFrame:
+    return rapid_from(alert_transactions(ledger), gap_seconds)
+
+
 def suspicious_activity(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The three detectors as one feed: type, id, time, amount, reason, accounts."""
-    large = flag_large(ledger).select(
+    """The three detectors as one feed: type, id, time, amount, reason, accounts.
+
+    The de-duplicated transactions feed three detectors, so they are written
+    once to the shared checkpoint folder instead of being recomputed per branch.
+    """
+    txns = cut_lineage(alert_transactions(ledger))
+    large = large_from(txns).select(
         F.lit("large").alias("activity_type"), "transaction_id", "created_at", "amount_kzt",
         F.lit(REASON_LARGE).alias("reason"), "from_account_id", "to_account_id",
     )
-    frequent = flag_frequent(ledger, accounts).select(
+    frequent = frequent_from(txns, accounts).select(
         F.lit("frequent").alias("activity_type"),
         F.lit(None).cast("bigint").alias("transaction_id"),
         F.col("hour_start").alias("created_at"),
@@ -81,7 +101,7 @@ def suspicious_activity(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("from_account_id"),
         F.lit(None).cast("bigint").alias("to_account_id"),
     )
-    rapid = flag_rapid(ledger).select(
+    rapid = rapid_from(txns).select(
         F.lit("rapid").alias("activity_type"), "transaction_id", "created_at",
         F.lit(None).cast("decimal(12,2)").alias("amount_kzt"),
         F.lit(REASON_RAPID).alias("reason"), "from_account_id",
@@ -92,13 +112,14 @@ def suspicious_activity(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def flagged_customers(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Customers owning the sender of a large transaction or a frequent-debit hour."""
+    txns = cut_lineage(alert_transactions(ledger))
     large_senders = (
-        flag_large(ledger).select(F.col("from_account_id").alias("account_id"))
+        large_from(txns).select(F.col("from_account_id").alias("account_id"))
         .where(F.col("account_id").isNotNull()).distinct()
         .join(accounts.select("account_id", "customer_id"), "account_id")
         .select("customer_id")
     )
-    frequent = flag_frequent(ledger, accounts).select("customer_id")
+    frequent = frequent_from(txns, accounts).select("customer_id")
     return large_senders.union(frequent).distinct()
 
 

@@ -81,30 +81,38 @@ def hourly_volume_by_currency(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _debit_credit_by_account(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    debits = txns.where(F.col("from_account_id").isNotNull()).groupBy(
-        F.col("from_account_id").alias("account_id")
-    ).agg(
-        F.count(F.lit(1)).alias("debit_count"),
-        F.sum("amount_kzt").alias("debit_kzt"),
+def transaction_legs(txns: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """One row per (transaction, side): the debit leg on from_account_id and the
+    credit leg on to_account_id, as (account_id, is_debit, ...extra).
+
+    Exploding both legs from one pass means the de-duplicated ledger is read
+    once, where two separate aggregations would de-duplicate it twice.
+    """
+    extra = extra or []
+    legs = F.array(
+        F.struct(F.col("from_account_id").alias("account_id"), F.lit(True).alias("is_debit")),
+        F.struct(F.col("to_account_id").alias("account_id"), F.lit(False).alias("is_debit")),
     )
-    credits = txns.where(F.col("to_account_id").isNotNull()).groupBy(
-        F.col("to_account_id").alias("account_id")
-    ).agg(
-        F.count(F.lit(1)).alias("credit_count"),
-        F.sum("amount_kzt").alias("credit_kzt"),
+    return (
+        txns.select(*extra, F.explode(legs).alias("_leg"))
+        .select("_leg.account_id", "_leg.is_debit", *extra)
+        .where(F.col("account_id").isNotNull())
     )
-    return debits, credits
 
 
 def account_turnover(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per account: completed outgoing and incoming counts and KZT volumes."""
     txns = completed_transactions(ledger, ["from_account_id", "to_account_id", "amount_kzt"])
-    debits, credits = _debit_credit_by_account(txns)
+    debit, credit = F.col("is_debit"), ~F.col("is_debit")
+    per_account = transaction_legs(txns, ["amount_kzt"]).groupBy("account_id").agg(
+        F.count_if(debit).alias("debit_count"),
+        F.sum(F.when(debit, F.col("amount_kzt"))).alias("debit_kzt"),
+        F.count_if(credit).alias("credit_count"),
+        F.sum(F.when(credit, F.col("amount_kzt"))).alias("credit_kzt"),
+    )
     return (
         accounts.select("account_id")
-        .join(debits, "account_id", "left")
-        .join(credits, "account_id", "left")
+        .join(per_account, "account_id", "left")
         .select(
             "account_id",
             F.coalesce("debit_count", F.lit(0)).cast("bigint").alias("debit_count"),
@@ -117,12 +125,7 @@ def account_turnover(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def dormant_accounts(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Accounts that no ledger row names as sender or receiver, in any version."""
-    used = (
-        ledger.select(F.col("from_account_id").alias("account_id"))
-        .union(ledger.select(F.col("to_account_id").alias("account_id")))
-        .where(F.col("account_id").isNotNull())
-        .distinct()
-    )
+    used = transaction_legs(ledger.select("from_account_id", "to_account_id")).select("account_id").distinct()
     return accounts.join(used, "account_id", "left_anti").select(
         "account_id", "customer_id", "account_number"
     )
@@ -131,12 +134,8 @@ def dormant_accounts(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
 def holder_transfer_roles(holders: DataFrame, accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Customers who sent, received or both, over completed transactions."""
     txns = completed_transactions(ledger, ["from_account_id", "to_account_id"])
-    touched = (
-        txns.select(F.col("from_account_id").alias("account_id"), F.lit(True).alias("sent"), F.lit(False).alias("received"))
-        .union(txns.select(F.col("to_account_id").alias("account_id"), F.lit(False).alias("sent"), F.lit(True).alias("received")))
-        .where(F.col("account_id").isNotNull())
-        .groupBy("account_id")
-        .agg(F.bool_or("sent").alias("sent"), F.bool_or("received").alias("received"))
+    touched = transaction_legs(txns).groupBy("account_id").agg(
+        F.bool_or("is_debit").alias("sent"), F.bool_or(~F.col("is_debit")).alias("received")
     )
     per_customer = (
         touched.join(accounts.select("account_id", "customer_id"), "account_id")
@@ -183,25 +182,18 @@ def customer_360(holders: DataFrame, accounts: DataFrame, ledger: DataFrame,
     """One overview row per customer: accounts, money in and out, alerts, last activity."""
     txns = completed_transactions(ledger, ["from_account_id", "to_account_id", "amount_kzt", "created_at"])
     large = F.col("amount_kzt") > F.lit(large_threshold).cast("decimal(12,2)")
-    out_acc = txns.where(F.col("from_account_id").isNotNull()).groupBy(
-        F.col("from_account_id").alias("account_id")
-    ).agg(
-        F.count(F.lit(1)).alias("out_count"),
-        F.sum("amount_kzt").alias("out_kzt"),
-        F.count_if(large).alias("large_out_count"),
-        F.max("created_at").alias("last_out"),
-    )
-    in_acc = txns.where(F.col("to_account_id").isNotNull()).groupBy(
-        F.col("to_account_id").alias("account_id")
-    ).agg(
-        F.count(F.lit(1)).alias("in_count"),
-        F.sum("amount_kzt").alias("in_kzt"),
-        F.max("created_at").alias("last_in"),
+    out, inn = F.col("is_debit"), ~F.col("is_debit")
+    per_account = transaction_legs(txns, ["amount_kzt", "created_at"]).groupBy("account_id").agg(
+        F.count_if(out).alias("out_count"),
+        F.sum(F.when(out, F.col("amount_kzt"))).alias("out_kzt"),
+        F.count_if(out & large).alias("large_out_count"),
+        F.count_if(inn).alias("in_count"),
+        F.sum(F.when(inn, F.col("amount_kzt"))).alias("in_kzt"),
+        F.max("created_at").alias("last_activity"),
     )
     per_customer = (
         accounts.select("account_id", "customer_id", "is_active")
-        .join(out_acc, "account_id", "left")
-        .join(in_acc, "account_id", "left")
+        .join(per_account, "account_id", "left")
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("account_count"),
@@ -211,7 +203,7 @@ def customer_360(holders: DataFrame, accounts: DataFrame, ledger: DataFrame,
             F.sum("in_count").alias("in_count"),
             F.sum("in_kzt").alias("in_kzt"),
             F.sum("large_out_count").alias("large_out_count"),
-            F.greatest(F.max("last_out"), F.max("last_in")).alias("last_activity_at"),
+            F.max("last_activity").alias("last_activity_at"),
         )
     )
     return holders.select("customer_id").join(per_customer, "customer_id", "left").select(
