@@ -188,27 +188,39 @@ def booked_rate_deviation(ledger: DataFrame, fx_rates: DataFrame, tolerance_pct:
 def check_rate_overlaps(fx_rates: DataFrame) -> DataFrame:
     """Pairs of versions of one currency pair whose validity windows overlap.
 
-    Exchange rates are a small, fixed dimension (a few hundred versions), so
-    the pairing runs as a self-join on the currency pair.
+    Two windows overlap exactly when the later-starting one starts inside the
+    other. Each version is therefore listed once per calendar month its window
+    covers, and versions meet only when one starts in a month the other covers,
+    so candidate pairs are limited to versions that share a month instead of
+    all pairs of a currency pair. Open windows run to the last month in which
+    any version of the pair starts.
     """
-    a = fx_rates.select([F.col(c).alias(f"a_{c}") for c in fx_rates.columns])
-    b = fx_rates.select([F.col(c).alias(f"b_{c}") for c in fx_rates.columns])
-    overlaps = (
-        (F.col("a_valid_from") <= F.coalesce(F.col("b_valid_to"), F.col("a_valid_from")))
-        | F.col("b_valid_to").isNull()
-    ) & (
-        (F.col("b_valid_from") <= F.coalesce(F.col("a_valid_to"), F.col("b_valid_from")))
-        | F.col("a_valid_to").isNull()
-    )
-    joined = a.join(
-        b,
-        (F.col("a_from_currency") == F.col("b_from_currency"))
-        & (F.col("a_to_currency") == F.col("b_to_currency"))
-        & (F.col("a_rate_id") < F.col("b_rate_id")),
-    ).where(overlaps)
-    return joined.select(
-        F.col("a_rate_id").alias("rate_id_a"), F.col("b_rate_id").alias("rate_id_b"),
-        F.col("a_from_currency").alias("from_currency"), F.col("a_to_currency").alias("to_currency"),
-        F.greatest("a_valid_from", "b_valid_from").alias("overlap_start"),
-        F.least("a_valid_to", "b_valid_to").alias("overlap_end"),
-    )
+    def month(c):
+        return F.trunc(F.to_date(c), "month")
+
+    pair = ["from_currency", "to_currency"]
+    last_start = fx_rates.groupBy(*pair).agg(F.max(month("valid_from")).alias("_last"))
+    covering = fx_rates.join(last_start, pair).select(
+        *pair, F.col("rate_id").alias("a_id"), F.col("valid_from").alias("a_from"), F.col("valid_to").alias("a_to"),
+        F.explode(F.sequence(
+            month("valid_from"),
+            F.greatest(month("valid_from"), F.coalesce(month("valid_to"), F.col("_last"))),
+            F.expr("INTERVAL 1 MONTH"),
+        )).alias("_m"),
+    )
+    starting = fx_rates.select(
+        *pair, F.col("rate_id").alias("b_id"), F.col("valid_from").alias("b_from"),
+        F.col("valid_to").alias("b_to"), month("valid_from").alias("_m"),
+    )
+    inside = (
+        (F.col("b_from") >= F.col("a_from"))
+        & (F.col("a_to").isNull() | (F.col("b_from") <= F.col("a_to")))
+        & (F.col("a_id") != F.col("b_id"))
+    )
+    found = covering.join(starting, [*pair, "_m"]).where(inside)
+    return found.select(
+        F.least("a_id", "b_id").alias("rate_id_a"), F.greatest("a_id", "b_id").alias("rate_id_b"),
+        *pair,
+        F.greatest("a_from", "b_from").alias("overlap_start"),
+        F.least("a_to", "b_to").alias("overlap_end"),
+    ).distinct()
