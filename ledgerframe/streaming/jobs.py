@@ -10,7 +10,6 @@ lower-level ``run_*`` functions again with the same folders resumes the job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerframe.session import checkpoint_root, new_run_dir
 from ledgerframe.sources.tables import Tables
@@ -63,17 +62,12 @@ def run_stream_audit(spark: SparkSession, source: str, accounts: DataFrame, stat
     return state
 
 
-def _empty_or(state: BatchState, table: str, schema) -> DataFrame:
-    current = state.current(table)
-    return state.spark.createDataFrame([], schema) if current is None else current
-
-
 def stream_ingest_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuous ledger load; returns the transactions table after the stream is consumed."""
     run, checkpoint = _folders(spark, "stream_ingest_ledger")
     t = Tables(spark, base_dir)
     state = run_stream_ingest(spark, _table_glob(base_dir, "ledger"), t.accounts, run, checkpoint, base_dir)
-    return _empty_or(state, "transactions", ledger_streams.LEDGER_SCHEMA)
+    return ledger_streams.transactions_table(state).read()
 
 
 def stream_frequent(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,21 +75,14 @@ def stream_frequent(spark: SparkSession, base_dir: str) -> DataFrame:
     run, checkpoint = _folders(spark, "stream_frequent")
     t = Tables(spark, base_dir)
     state = run_stream_frequent(spark, _table_glob(base_dir, "ledger"), t.accounts, run, checkpoint, base_dir)
-    schema = "customer_id bigint, hour_start timestamp_ntz, transaction_count bigint"
-    return _empty_or(state, "alerts", schema).select(
-        "customer_id", "hour_start", F.col("transaction_count").cast("bigint")
-    )
+    return ledger_streams.frequent_alerts(state)
 
 
 def stream_rapid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuous under-one-minute repeated-debit alerts; returns the current alert table."""
     run, checkpoint = _folders(spark, "stream_rapid")
     state = run_stream_rapid(spark, _table_glob(base_dir, "ledger"), run, checkpoint, base_dir)
-    schema = ("transaction_id bigint, next_transaction_id bigint, from_account_id bigint, "
-              "created_at timestamp_ntz, _b bigint")
-    return _empty_or(state, "alerts", schema).select(
-        "transaction_id", "next_transaction_id", "from_account_id", "created_at"
-    )
+    return ledger_streams.rapid_alerts(state)
 
 
 def stream_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 The ledger arrives as files; each job reads it with ``readStream`` and a
 declared schema and handles every micro-batch in ``foreachBatch``:
 
-* the current version of every transaction seen so far is kept as a table
-  (``current``), merged with each batch by the latest-version rule, so late
-  rows and re-deliveries are handled exactly like the batch jobs do;
-* alerts are recomputed only for the keys a batch touched (the old and the new
-  version of each changed transaction) and replace those keys' previous
-  alerts, so the alert table always equals the batch detector over all rows
-  seen so far.
+* the current version of every transaction seen so far is kept in a table
+  bucketed by transaction id, merged with each batch by the latest-version
+  rule, so late rows and re-deliveries are handled exactly like the batch
+  jobs do; a batch rewrites only the buckets it touches;
+* derived state is updated only for the keys a batch touched (the old and the
+  new version of each changed transaction): debit counts per customer-hour by
+  retraction and addition, rapid pairs by recomputing the touched accounts'
+  time buckets. The alert tables therefore always equal the batch detectors
+  over all rows seen so far.
 
 State and outputs are versioned per batch (``ledgerframe.streaming.state``)
 and the stream's own checkpoint records progress, so a stopped job resumes
@@ -22,13 +24,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerframe.functions.scalar import hour_start
 from ledgerframe.operators.bands import epoch_micros, join_time_band
 from ledgerframe.plans.alerts import FREQUENT_N, RAPID_GAP_SECONDS
 from ledgerframe.plans.ingest import TRANSACTION_COLUMNS, merge_transactions, split_feed
 from ledgerframe.sources.tables import SCHEMAS
-from ledgerframe.streaming.state import BatchState
+from ledgerframe.streaming.state import BatchState, KeyedTable, keep_only_buckets
 
 LEDGER_SCHEMA = SCHEMAS["ledger"]
 
@@ -55,9 +58,33 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 # ------------------------------------------------------------------- ingest
 
+STATE_BUCKETS = 64
+# Transaction ids grow with time, so ranges of ids keep a batch's rows together.
+TRANSACTION_ID_RANGE = 1 << 24
+
+
+def transactions_table(state: BatchState) -> KeyedTable:
+    """Current version of every transaction seen, in ranges of transaction_id."""
+    return state.keyed("transactions", "transaction_id", LEDGER_SCHEMA, id_range=TRANSACTION_ID_RANGE)
+
+
+def _upsert_versions(table: KeyedTable, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Merge ``rows`` into ``table``; returns (old versions, new versions) of the changed ids."""
+    ids = rows.select("transaction_id").distinct()
+    buckets = [r[0] for r in ids.select(table.bucket_of(F.col("transaction_id"))).distinct().collect()]
+    old = table.read(buckets).join(ids, "transaction_id", "left_semi")
+    new = merge_transactions(old, rows)
+    table.update(
+        ids, lambda cur, bs: merge_transactions(cur, keep_only_buckets(rows, table, bs)), batch_id
+    )
+    return old, new
+
 
 def ingest_handler(spark: SparkSession, accounts: DataFrame, state: BatchState):
-    """Micro-batch handler: quarantine bad rows, upsert good rows by transaction_id."""
+    """Micro-batch handler: quarantine bad rows, upsert good rows by transaction_id.
+
+    Only the transaction buckets a batch touches are rewritten.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if state.is_committed(batch_id):
@@ -65,8 +92,7 @@ def ingest_handler(spark: SparkSession, accounts: DataFrame, state: BatchState):
         batch = batch.persist()
         good, bad = split_feed(batch, accounts)
         state.write_increment("quarantine", bad, batch_id)
-        current = state.current("transactions", LEDGER_SCHEMA)
-        state.write("transactions", merge_transactions(current, good), batch_id)
+        _upsert_versions(transactions_table(state), good, batch_id)
         state.commit(batch_id)
         batch.unpersist()
 
@@ -76,62 +102,83 @@ def ingest_handler(spark: SparkSession, accounts: DataFrame, state: BatchState):
 # ------------------------------------------------------------------- alerts
 
 
-def _touched(current: DataFrame | None, merged: DataFrame, batch: DataFrame) -> DataFrame:
-    """Old and new versions of the transactions this batch changed."""
-    ids = batch.select("transaction_id").distinct()
-    new = merged.join(ids, "transaction_id", "left_semi")
-    if current is None:
-        return new
-    return new.unionByName(current.join(ids, "transaction_id", "left_semi"))
-
-
 def _debits(txns: DataFrame) -> DataFrame:
     return txns.where((F.col("status") == "completed") & F.col("from_account_id").isNotNull())
 
 
+COUNT_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("hour_start", T.TimestampNTZType()),
+    T.StructField("transaction_count", T.LongType()),
+])
+DEBIT_SCHEMA = T.StructType([
+    T.StructField("transaction_id", T.LongType()),
+    T.StructField("from_account_id", T.LongType()),
+    T.StructField("created_at", T.TimestampNTZType()),
+])
+PAIR_SCHEMA = T.StructType([
+    T.StructField("from_account_id", T.LongType()),
+    T.StructField("_b", T.LongType()),
+    T.StructField("transaction_id", T.LongType()),
+    T.StructField("next_transaction_id", T.LongType()),
+    T.StructField("created_at", T.TimestampNTZType()),
+])
+
+
+def frequent_counts_table(state: BatchState) -> KeyedTable:
+    """Completed debits per (customer, clock hour), bucketed by customer."""
+    return state.keyed("counts", "customer_id", COUNT_SCHEMA, STATE_BUCKETS)
+
+
 def frequent_handler(spark: SparkSession, accounts: DataFrame, state: BatchState, n: int = FREQUENT_N):
-    """Micro-batch handler keeping the >n debits per customer-hour alerts current."""
+    """Micro-batch handler keeping per-customer-hour debit counts current.
+
+    A changed transaction retracts its old version's contribution (-1) and adds
+    its new one (+1); only the customers touched are rewritten. Alerts are the
+    counts above ``n``.
+    """
     owners = accounts.select(F.col("account_id").alias("from_account_id"), "customer_id")
 
+    def contributions(txns: DataFrame, sign: int) -> DataFrame:
+        return _debits(txns).join(owners, "from_account_id").select(
+            "customer_id", hour_start("created_at").alias("hour_start"),
+            F.lit(sign).cast("bigint").alias("transaction_count"),
+        )
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if state.is_committed(batch_id):
             return
         batch = batch.persist()
-        current = state.current("current", LEDGER_SCHEMA)
-        merged = merge_transactions(current, batch.select(*TRANSACTION_COLUMNS))
-        state.write("current", merged, batch_id)
-        merged = state.spark.read.parquet(state.table_path("current", batch_id))
-        keys = (
-            _touched(current, merged, batch)
-            .where(F.col("from_account_id").isNotNull())
-            .join(owners, "from_account_id")
-            .select("customer_id", hour_start("created_at").alias("hour_start"))
-            .distinct()
-        )
-        counts = (
-            _debits(merged).join(owners, "from_account_id")
-            .withColumn("hour_start", hour_start("created_at"))
-            .join(keys, ["customer_id", "hour_start"], "left_semi")
-            .groupBy("customer_id", "hour_start")
-            .agg(F.count(F.lit(1)).alias("transaction_count"))
-            .where(F.col("transaction_count") > n)
+        old, new = _upsert_versions(transactions_table(state), batch.select(*TRANSACTION_COLUMNS), batch_id)
+        delta = contributions(old, -1).unionByName(contributions(new, 1)).groupBy("customer_id", "hour_start").agg(
+            F.sum("transaction_count").alias("transaction_count")
+        ).persist()
+        counts = frequent_counts_table(state)
+        counts.update(
+            delta.select("customer_id"),
+            lambda cur, bs: cur.unionByName(keep_only_buckets(delta, counts, bs))
+            .groupBy("customer_id", "hour_start").agg(F.sum("transaction_count").alias("transaction_count"))
+            .where(F.col("transaction_count") != 0),
+            batch_id,
         )
-        old_alerts = state.current("alerts")
-        kept = None if old_alerts is None else old_alerts.join(keys, ["customer_id", "hour_start"], "left_anti")
-        alerts = counts if kept is None else kept.unionByName(counts)
-        state.write("alerts", alerts, batch_id)
         state.commit(batch_id)
+        delta.unpersist()
         batch.unpersist()
 
     return handle
 
 
+def frequent_alerts(state: BatchState, n: int = FREQUENT_N) -> DataFrame:
+    return frequent_counts_table(state).read().where(F.col("transaction_count") > n)
+
+
 def rapid_handler(spark: SparkSession, state: BatchState, gap_seconds: int = RAPID_GAP_SECONDS):
     """Micro-batch handler keeping the under-gap repeated-debit pairs current.
 
-    Pairs are keyed by the earlier debit's (account, gap bucket); a changed
-    transaction in bucket b can only alter pairs whose earlier debit lies in
-    bucket b or b - 1, so only those keys are recomputed.
+    Completed debits are kept bucketed by account. Pairs are keyed by the
+    earlier debit's (account, gap bucket); a changed transaction in bucket b can
+    only alter pairs whose earlier debit lies in bucket b or b - 1, so only
+    those keys are recomputed, from the touched accounts' debits.
     """
     gap = gap_seconds * 1_000_000
 
@@ -142,34 +189,48 @@ def rapid_handler(spark: SparkSession, state: BatchState, gap_seconds: int = RAP
         if state.is_committed(batch_id):
             return
         batch = batch.persist()
-        current = state.current("current", LEDGER_SCHEMA)
-        merged = merge_transactions(current, batch.select(*TRANSACTION_COLUMNS))
-        state.write("current", merged, batch_id)
-        merged = state.spark.read.parquet(state.table_path("current", batch_id))
-        touched = _touched(current, merged, batch).where(F.col("from_account_id").isNotNull())
+        old, new = _upsert_versions(transactions_table(state), batch.select(*TRANSACTION_COLUMNS), batch_id)
+        changed_ids = batch.select("transaction_id").distinct()
+        touched = old.unionByName(new).where(F.col("from_account_id").isNotNull())
+        debits = state.keyed("debits", "from_account_id", DEBIT_SCHEMA, STATE_BUCKETS)
+        new_debits = _debits(new).select("transaction_id", "from_account_id", "created_at")
+        fresh = debits.update(
+            touched.select("from_account_id"),
+            lambda cur, bs: cur.join(changed_ids, "transaction_id", "left_anti")
+            .unionByName(keep_only_buckets(new_debits, debits, bs)),
+            batch_id,
+        )
         keys = touched.select(
             "from_account_id",
             F.explode(F.array(bucket("created_at"), bucket("created_at") - 1)).alias("_b"),
         ).distinct()
-        # Rows that can take part in a pair keyed by K: buckets K and K + 1.
         reach = keys.select("from_account_id", F.explode(F.array(F.col("_b"), F.col("_b") + 1)).alias("_b")).distinct()
         candidates = (
-            _debits(merged).withColumn("_b", bucket("created_at"))
+            fresh.withColumn("_b", bucket("created_at"))
             .join(reach, ["from_account_id", "_b"], "left_semi")
             .select("transaction_id", "from_account_id", "created_at")
         )
         pairs = join_time_band(candidates, "from_account_id", "transaction_id", "created_at", gap).select(
+            "from_account_id",
+            bucket("a_created_at").alias("_b"),
             F.col("a_transaction_id").alias("transaction_id"),
             F.col("b_transaction_id").alias("next_transaction_id"),
-            "from_account_id",
             F.col("a_created_at").alias("created_at"),
-            bucket("a_created_at").alias("_b"),
         ).join(keys, ["from_account_id", "_b"], "left_semi")
-        old_alerts = state.current("alerts")
-        kept = None if old_alerts is None else old_alerts.join(keys, ["from_account_id", "_b"], "left_anti")
-        alerts = pairs if kept is None else kept.unionByName(pairs)
-        state.write("alerts", alerts, batch_id)
+        alerts_table = state.keyed("alerts", "from_account_id", PAIR_SCHEMA, STATE_BUCKETS)
+        alerts_table.update(
+            keys.select("from_account_id"),
+            lambda cur, bs: cur.join(keys, ["from_account_id", "_b"], "left_anti")
+            .unionByName(keep_only_buckets(pairs, alerts_table, bs)),
+            batch_id,
+        )
         state.commit(batch_id)
         batch.unpersist()
 
     return handle
+
+
+def rapid_alerts(state: BatchState) -> DataFrame:
+    table = state.keyed("alerts", "from_account_id", PAIR_SCHEMA, STATE_BUCKETS)
+    return table.read().select("transaction_id", "next_transaction_id", "from_account_id", "created_at")
+

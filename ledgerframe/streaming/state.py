@@ -2,17 +2,23 @@
 
 A micro-batch may be replayed after a failure (its offsets are logged before
 it runs, its commit after). Every table a job maintains is therefore written
-per batch id: ``<root>/<table>/version=<batch id>`` holds the table's complete
-state after that batch, and ``<root>/_committed/batch=<batch id>`` is written
-last, once every table of the batch is in place. Readers take, for each
-table, the version of the newest committed batch. A replayed batch rewrites
-only its own uncommitted version folders and is skipped once committed, so
-stops and restarts neither lose nor repeat rows.
+per batch id, and ``<root>/_committed/batch=<batch id>`` is written last, once
+every table of the batch is in place. Readers take the tables as of the
+newest committed batch. A replayed batch rewrites only its own uncommitted
+folders and is skipped once committed, so stops and restarts neither lose nor
+repeat rows.
+
+Large tables are ``KeyedTable``s: split into buckets of a key (hash buckets,
+or ranges of a growing id), with a small manifest per batch naming the version
+folder that holds each bucket. A batch rewrites only the buckets its rows
+touch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -22,7 +28,7 @@ def _batch_name(batch_id: int) -> str:
 
 
 class BatchState:
-    """Versioned tables of one streaming job under ``root``."""
+    """Per-batch versioned tables of one streaming job under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -45,7 +51,7 @@ class BatchState:
         return f"{self.root}/{table}/version={_batch_name(batch_id)}"
 
     def current(self, table: str, schema=None) -> DataFrame | None:
-        """The table as of the newest committed batch, or None before the first one."""
+        """A whole-table state as of the newest committed batch, or None before the first one."""
         last = self.last_committed()
         if last is None:
             return None
@@ -53,7 +59,7 @@ class BatchState:
         return reader.parquet(self.table_path(table, last))
 
     def write(self, table: str, df: DataFrame, batch_id: int) -> None:
-        """Write the table's state after ``batch_id`` (rewrites only this batch's own folder)."""
+        """Write a small table's whole state after ``batch_id`` (only this batch's own folder)."""
         df.write.mode("overwrite").parquet(self.table_path(table, batch_id))
 
     def write_increment(self, table: str, df: DataFrame, batch_id: int) -> None:
@@ -73,7 +79,108 @@ class BatchState:
             return self.spark.createDataFrame([], schema)
         return rows.where(F.col("batch").cast("bigint") <= last).drop("batch")
 
+    def keyed(self, table: str, key: str, schema, buckets: int = 64, id_range: int | None = None) -> KeyedTable:
+        return KeyedTable(self, table, key, schema, buckets, id_range)
+
     def commit(self, batch_id: int) -> None:
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").json(
             f"{self.root}/_committed/batch={_batch_name(batch_id)}"
         )
+
+
+class KeyedTable:
+    """A table kept in buckets of ``key``; updates touch only some buckets.
+
+    Buckets are hash buckets (``buckets`` of them) or, with ``id_range``, ranges
+    of a growing integer key: new ids then land in the newest ranges and late
+    changes in a few older ones, so a batch touches few buckets however many
+    rows it has.
+
+    Layout: ``<root>/<table>/version=<batch>/_bucket=<b>/`` holds bucket ``b`` as
+    rewritten by that batch, and ``<root>/<table>/_manifest/batch=<batch>`` lists
+    (bucket, version) for every non-empty bucket as of that batch. The manifest
+    has one row per bucket (``buckets`` rows, or the key's span divided by
+    ``id_range``), so reading it on the driver stays small.
+    """
+
+    def __init__(self, state: BatchState, table: str, key: str, schema, buckets: int,
+                 id_range: int | None = None):
+        self.state = state
+        self.id_range = id_range
+        self.spark = state.spark
+        self.dir = f"{state.root}/{table}"
+        self.key = key
+        self.schema = schema
+        self.buckets = buckets
+
+    def bucket_of(self, c: Column) -> Column:
+        if self.id_range:
+            return F.floor(c / F.lit(self.id_range)).cast("bigint")
+        return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("bigint")
+
+    def _manifest(self, batch_id: int | None) -> dict[int, int]:
+        if batch_id is None:
+            return {}
+        try:
+            rows = self.spark.read.json(f"{self.dir}/_manifest/batch={_batch_name(batch_id)}").collect()
+        except AnalysisException:
+            return {}
+        return {r["bucket"]: r["version"] for r in rows}
+
+    def manifest(self) -> dict[int, int]:
+        """Bucket to version folder, as of the newest committed batch."""
+        return self._manifest(self.state.last_committed())
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The table (or only the listed buckets) as of the newest committed batch."""
+        man = self.manifest()
+        wanted = man.keys() if buckets is None else [b for b in buckets if b in man]
+        paths = [f"{self.dir}/version={_batch_name(man[b])}/_bucket={b}" for b in sorted(wanted)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def update(self, touched_keys: DataFrame, rebuild: Callable[[DataFrame, list[int]], DataFrame],
+               batch_id: int) -> DataFrame:
+        """Rewrite the buckets holding ``touched_keys``; returns their new rows.
+
+        ``rebuild(current_rows_of_those_buckets, buckets)`` returns the new rows of
+        exactly those buckets. The touched bucket numbers (at most ``buckets`` of
+        them) are read back to the driver to build the manifest.
+        """
+        touched = sorted(
+            r[0] for r in touched_keys.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect()
+        )
+        previous = self.manifest()
+        if touched:
+            current = self.read(touched)
+            fresh = rebuild(current, touched).select(*[f.name for f in self.schema.fields])
+            (
+                fresh.withColumn("_bucket", self.bucket_of(F.col(self.key)))
+                .repartition("_bucket")
+                .write.mode("overwrite").partitionBy("_bucket")
+                .parquet(f"{self.dir}/version={_batch_name(batch_id)}")
+            )
+            try:
+                written = {
+                    r[0] for r in self.spark.read.parquet(f"{self.dir}/version={_batch_name(batch_id)}")
+                    .select("_bucket").distinct().collect()
+                }
+            except AnalysisException:  # every touched bucket came out empty
+                written = set()
+        else:
+            written = set()
+        manifest = {b: v for b, v in previous.items() if b not in touched}
+        manifest.update({b: batch_id for b in written})
+        self.spark.createDataFrame(
+            sorted(manifest.items()) or [], "bucket long, version long"
+        ).coalesce(1).write.mode("overwrite").json(f"{self.dir}/_manifest/batch={_batch_name(batch_id)}")
+        paths = [f"{self.dir}/version={_batch_name(batch_id)}/_bucket={b}" for b in sorted(written)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def keep_only_buckets(df: DataFrame, table: KeyedTable, buckets: list[int]) -> DataFrame:
+    """Rows of ``df`` whose key falls in one of ``buckets``."""
+    return df.where(table.bucket_of(F.col(table.key)).isin(buckets))

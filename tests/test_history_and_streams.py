@@ -13,6 +13,7 @@ from decimal import Decimal
 from ledgerframe.plans import alerts, history, ingest
 from ledgerframe.sources.tables import SCHEMAS
 from ledgerframe.streaming import jobs as stream_jobs
+from ledgerframe.streaming import ledger_streams
 from tests.rowcompare import as_bag
 
 T0 = dt.datetime(2026, 2, 1)
@@ -117,10 +118,10 @@ def test_streams_equal_batch_forms_across_restarts(spark, scratch):
     ledger = spark.createDataFrame(rows, SCHEMAS["ledger"])
     good, _ = ingest.split_feed(ledger, accounts)
     batch_table = ingest.merge_transactions(None, good)
-    assert as_bag(ingest_state.current("transactions").collect()) == as_bag(batch_table.collect())
+    assert as_bag(ledger_streams.transactions_table(ingest_state).read().collect()) == as_bag(batch_table.collect())
     want_alerts = alerts.flag_frequent(ledger, accounts).collect()
-    got_alerts = freq_state.current("alerts").select("customer_id", "hour_start", "transaction_count").collect()
+    got_alerts = ledger_streams.frequent_alerts(freq_state).collect()
     assert want_alerts and as_bag(got_alerts) == as_bag(want_alerts)
     want_pairs = {(r.transaction_id, r.next_transaction_id) for r in alerts.flag_rapid(ledger).collect()}
-    got_pairs = {(r.transaction_id, r.next_transaction_id) for r in rapid_state.current("alerts").collect()}
+    got_pairs = {(r.transaction_id, r.next_transaction_id) for r in ledger_streams.rapid_alerts(rapid_state).collect()}
     assert got_pairs == want_pairs and want_pairs
