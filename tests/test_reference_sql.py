@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from ledgerframe import jobs
+from ledgerframe.streaming import jobs as stream_jobs
 from ledgerframe.sql import oracle_queries
 from tests.rowcompare import as_bag, diff
 
@@ -31,6 +32,7 @@ def duck_rows(base_dir: str, sql: str):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_root, name, folder):
     base_dir = os.path.join(data_root, folder)
-    got = getattr(jobs, name)(spark, base_dir).collect()
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    got = job(spark, base_dir).collect()
     want = duck_rows(base_dir, oracle_queries()[name])
     assert as_bag(got) == as_bag(want), diff(got, want)
