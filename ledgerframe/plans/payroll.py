@@ -164,10 +164,8 @@ def payroll_postings(outcomes: DataFrame, accounts: DataFrame, max_id: int) -> t
     ids follow ``max_id`` densely in (batch_id, position) order, numbered by
     the distributed ranking rather than a single-partition window.
     """
-    paid = outcomes.where(F.col("error_code").isNull()).withColumn(
-        "_order", F.struct((-F.col("batch_id")).alias("b"), (-F.col("position")).alias("p"))
-    )
-    ranks = value_ranks(paid.select("_order"), "_order")
+    paid = outcomes.where(F.col("error_code").isNull()).withColumn("_order", F.struct("batch_id", "position"))
+    ranks = value_ranks(paid.select("_order"), "_order", descending=False)
     numbered = paid.join(ranks, "_order")
     kzt = F.col("company_currency") == "KZT"
     rows = numbered.select(
