@@ -78,6 +78,7 @@ def reachable(edges: DataFrame) -> DataFrame:
         fresh = cut_lineage(step.join(closure, ["src", "dst"], "left_anti"))
         if fresh.limit(1).count() == 0:
             break
-        closure = cut_lineage(closure.unionByName(fresh))
+        # Every piece of the union is already materialised, so the plan stays shallow.
+        closure = closure.unionByName(fresh)
         frontier = fresh
     return closure
