@@ -6,12 +6,14 @@ The change-log rows, ledger rows and accounts here are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 from decimal import Decimal
 
 from ledgerframe.plans import alerts, history, ingest
 from ledgerframe.sources.tables import SCHEMAS
+from ledgerframe.streaming import audit_stream
 from ledgerframe.streaming import jobs as stream_jobs
 from ledgerframe.streaming import ledger_streams
 from tests.rowcompare import as_bag
@@ -125,3 +127,48 @@ def test_streams_equal_batch_forms_across_restarts(spark, scratch):
     want_pairs = {(r.transaction_id, r.next_transaction_id) for r in alerts.flag_rapid(ledger).collect()}
     got_pairs = {(r.transaction_id, r.next_transaction_id) for r in ledger_streams.rapid_alerts(rapid_state).collect()}
     assert got_pairs == want_pairs and want_pairs
+
+
+def _expected_audit(log_rows, stored):
+    """Brute-force audit records: replay commits in order, tracking each key's image."""
+    by_seq = sorted(log_rows)
+    commits = {txn: seq for seq, txn, op, sp, key, bal in by_seq if op == "COMMIT"}
+    undone = set()
+    for seq, txn, op, sp, key, bal in by_seq:
+        if op == "ROLLBACK_TO":
+            marks = [s for s, t, o, p, k, b in by_seq if t == txn and o == "SAVEPOINT" and p == sp and s < seq]
+            if marks:
+                undone |= {s for s, t, o, p, k, b in by_seq if t == txn and max(marks) < s < seq}
+    changes = sorted(
+        (commits[txn], seq, op, key, bal) for seq, txn, op, sp, key, bal in by_seq
+        if op in ("INSERT", "UPDATE", "DELETE") and txn in commits and seq not in undone
+    )
+    image = {k: {"account_id": k, "balance": float(b), "is_active": True, "currency": "KZT"} for k, b in stored.items()}
+    out = {}
+    for commit_seq, seq, op, key, bal in changes:
+        new = None if op == "DELETE" else {"account_id": key, "balance": float(bal), "is_active": True, "currency": "KZT"}
+        out[seq] = (key, op, image.get(key), new)
+        image[key] = new
+    return out
+
+
+def test_stream_audit_matches_replay(spark, scratch):
+    rows = LOG_ROWS + [
+        (13, 5, "UPDATE", None, 10, "4.00"),
+        (14, 6, "INSERT", None, 12, "8.00"),
+        (15, 5, "COMMIT", None, None, None),
+        (16, 6, "UPDATE", None, 12, "9.50"),
+        (17, 6, "COMMIT", None, None, None),
+        (18, 7, "UPDATE", None, 11, "1.00"),
+        (19, 7, "COMMIT", None, None, None),
+    ]
+    root = tempfile.mkdtemp(prefix="audit-", dir=scratch)
+    log = _log(spark, rows)
+    for i, (lo, hi) in enumerate([(1, 6), (7, 12), (13, 16), (17, 19)]):
+        log.where(f"seq BETWEEN {lo} AND {hi}").coalesce(1).write.parquet(f"{root}/log/part{i}")
+    accounts = _accounts(spark)
+    state = stream_jobs.run_stream_audit(spark, f"{root}/log/*", accounts, f"{root}/state", f"{root}/ck")
+    got = {r.seq: (r.record_id, r.action, None if r.old_values is None else json.loads(r.old_values),
+                   None if r.new_values is None else json.loads(r.new_values))
+           for r in state.increments("audit", audit_stream.AUDIT_SCHEMA).collect()}
+    assert got == _expected_audit(rows, {10: "0.50", 11: "5.00"})
