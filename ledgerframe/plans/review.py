@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.scalar import hour_start
+from ledgerframe.operators.asof import fits_broadcast
 from ledgerframe.operators.ranking import rank_desc
 from ledgerframe.operators.versions import completed_transactions
 from ledgerframe.plans import alerts
@@ -31,9 +32,10 @@ def sample_ledger_for_review(ledger: DataFrame, fraction: float = 0.01, min_per_
     strata = txns.groupBy("type", "day").agg(F.count(F.lit(1)).alias("stratum_size")).withColumn(
         "rate", F.least(F.lit(1.0), F.greatest(F.lit(fraction), F.lit(float(min_per_stratum)) / F.col("stratum_size")))
     )
-    # One row per (type, day): small by construction.
+    # One row per (type, day); broadcast after checking its size.
+    side = F.broadcast(strata) if fits_broadcast(strata, 1_000_000) else strata
     return (
-        txns.join(F.broadcast(strata), ["type", "day"])
+        txns.join(side, ["type", "day"])
         .where(uniform_hash("transaction_id", seed) < F.col("rate"))
         .select(
             "transaction_id", "type", "day", "created_at", "amount_kzt", "from_account_id", "to_account_id",
