@@ -10,6 +10,7 @@ from ledgerframe.operators.asof import fits_broadcast
 from ledgerframe.operators.ranking import rank_desc
 from ledgerframe.operators.versions import completed_transactions
 from ledgerframe.plans import alerts
+from ledgerframe.session import cut_lineage
 
 
 def uniform_hash(key: str, seed: int) -> F.Column:
@@ -53,9 +54,9 @@ def transaction_features(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     History features come from per-account and per-(account, hour) aggregates
     joined back to the debits, so no per-account window or sort is needed.
     """
-    txns = completed_transactions(ledger, ["from_account_id", "amount_kzt", "created_at", "currency"]).where(
-        F.col("from_account_id").isNotNull() & F.col("amount_kzt").isNotNull()
-    )
+    # One de-duplication feeds the features and both rule labels.
+    base = cut_lineage(completed_transactions(ledger, [*alerts.ALERT_COLUMNS, "currency"]))
+    txns = base.where(F.col("from_account_id").isNotNull() & F.col("amount_kzt").isNotNull())
     per_account = txns.groupBy("from_account_id").agg(
         F.avg("amount_kzt").cast("double").alias("_mean"),
         F.stddev_pop(F.col("amount_kzt").cast("double")).alias("_std"),
@@ -64,10 +65,11 @@ def transaction_features(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     per_hour = txns.groupBy("from_account_id", hour_start("created_at").alias("_hour")).agg(
         F.count(F.lit(1)).alias("hour_debits")
     )
+    pairs = alerts.rapid_from(base)
     flagged = (
-        alerts.flag_large(ledger).select("transaction_id")
-        .union(alerts.flag_rapid(ledger).select("transaction_id"))
-        .union(alerts.flag_rapid(ledger).select(F.col("next_transaction_id").alias("transaction_id")))
+        alerts.large_from(base).select("transaction_id")
+        .union(pairs.select("transaction_id"))
+        .union(pairs.select(F.col("next_transaction_id").alias("transaction_id")))
         .distinct()
         .withColumn("label", F.lit(1.0))
     )
@@ -91,7 +93,7 @@ def transaction_features(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def fit_suspicion_model(features: DataFrame, seed: int = 7):
+def fit_suspicion_model(features: DataFrame):
     """Logistic regression from history features to the rule label (distributed training)."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -120,7 +122,7 @@ def learn_suspicion_scores(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     A transaction alert takes its transaction's score; a frequent-debit alert
     (customer and hour) takes the highest score among that hour's debits.
     """
-    feats = transaction_features(ledger, accounts).cache()
+    feats = cut_lineage(transaction_features(ledger, accounts))
     scored = score_transactions(fit_suspicion_model(feats), feats)
     feed = alerts.suspicious_activity(ledger, accounts)
     by_txn = scored.select("transaction_id", "score")
