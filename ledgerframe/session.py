@@ -33,9 +33,24 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Target about 128 MB per shuffle partition after adaptive coalescing, and
+    # split partitions five times the median (and over 256 MB) in skewed joins.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 << 20, minimum: int = 8) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for an input of ``input_bytes``.
+
+    Adaptive execution coalesces small partitions, so the setting only needs to
+    be large enough that no partition of the largest shuffle exceeds the target.
+    """
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def build_session(
     master: str = "local[*]",
     shuffle_partitions: int = 8,
