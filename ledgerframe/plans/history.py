@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerframe.functions.scalar import json_from_row, ntz
+from ledgerframe.operators.prefix import prefix_aggregate
 
 DATA_OPS = ["INSERT", "UPDATE", "DELETE"]
 SNAPSHOT_COLUMNS = ["account_id", "customer_id", "account_number", "currency", "balance", "is_active"]
@@ -25,14 +26,15 @@ def rollback_spans(log: DataFrame) -> DataFrame:
     """(txn_id, lo, hi): seq ranges undone by a ROLLBACK_TO.
 
     ``lo`` is the seq of the latest SAVEPOINT of the same name in the same
-    transaction before the ROLLBACK_TO at ``hi``; found with a running "last
-    savepoint" per (transaction, name) rather than a pairwise join.
+    transaction before the ROLLBACK_TO at ``hi``: a running maximum of
+    savepoint seqs per (transaction, name), rather than a pairwise join.
     """
-    marks = log.where(F.col("op").isin("SAVEPOINT", "ROLLBACK_TO")).select("txn_id", "savepoint", "seq", "op")
-    w = Window.partitionBy("txn_id", "savepoint").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    last_sp = F.last(F.when(F.col("op") == "SAVEPOINT", F.col("seq")), ignorenulls=True).over(w)
+    marks = log.where(F.col("op").isin("SAVEPOINT", "ROLLBACK_TO")).select(
+        "txn_id", "savepoint", "seq", "op",
+        F.when(F.col("op") == "SAVEPOINT", F.col("seq")).alias("_sp_seq"),
+    )
     return (
-        marks.withColumn("lo", last_sp)
+        prefix_aggregate(marks, ["txn_id", "savepoint"], ["seq"], "_sp_seq", "lo", fn="max")
         .where((F.col("op") == "ROLLBACK_TO") & F.col("lo").isNotNull())
         .select("txn_id", "lo", F.col("seq").alias("hi"))
     )
@@ -58,8 +60,7 @@ def committed_changes(log: DataFrame) -> DataFrame:
     )
     swept = changes.select("txn_id", "seq", F.lit(0).cast("bigint").alias("delta"), F.lit(True).alias("_is_change")) \
         .unionByName(events.withColumn("_is_change", F.lit(False)))
-    w = Window.partitionBy("txn_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    undone = swept.withColumn("_depth", F.sum("delta").over(w)).where(
+    undone = prefix_aggregate(swept, ["txn_id"], ["seq"], "delta", "_depth").where(
         F.col("_is_change") & (F.col("_depth") > 0)
     ).select("seq")
     return (

@@ -111,3 +111,19 @@ def test_reachable_with_cycle(spark):
     got = {(r.src, r.dst) for r in reachable(df).collect()}
     cyc = {(x, y) for x in "abc" for y in "abc"}
     assert got == cyc | {("d", "a"), ("d", "b"), ("d", "c")}
+
+
+def test_prefix_aggregate_matches_running_window(spark):
+    from ledgerframe.operators.prefix import prefix_aggregate
+
+    rng = random.Random(17)
+    # Key 0 is hot: most rows share it; values include NULLs.
+    rows = [(i, 0 if rng.random() < 0.7 else rng.randint(1, 5), rng.randint(0, 10_000),
+             rng.choice([None, 1, 2, 5, 10])) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, k long, o long, v long")
+    got_sum = {r.id: r.s for r in prefix_aggregate(df, ["k"], ["o", "id"], "v", "s", ranges=7).collect()}
+    got_max = {r.id: r.m for r in prefix_aggregate(df, ["k"], ["o", "id"], "v", "m", fn="max", ranges=7).collect()}
+    for i, k, o, v in rows:
+        upto = [w for j, kk, oo, w in rows if kk == k and (oo, j) <= (o, i) and w is not None]
+        assert got_sum[i] == sum(upto)
+        assert got_max[i] == (max(upto) if upto else None)
