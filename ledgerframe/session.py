@@ -39,6 +39,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
+    # Let Spark remove the checkpoint files of lineage cuts once they are no
+    # longer referenced, so the shared checkpoint folder does not grow per job.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
