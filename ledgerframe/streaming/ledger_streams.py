@@ -126,16 +126,16 @@ PAIR_SCHEMA = T.StructType([
 
 
 def frequent_counts_table(state: BatchState) -> KeyedTable:
-    """Completed debits per (customer, clock hour), bucketed by customer."""
-    return state.keyed("counts", "customer_id", COUNT_SCHEMA, STATE_BUCKETS)
+    """Completed debits per (customer, clock hour), bucketed by the hour's day."""
+    return state.keyed("counts", "hour_start", COUNT_SCHEMA, by_day=True)
 
 
 def frequent_handler(spark: SparkSession, accounts: DataFrame, state: BatchState, n: int = FREQUENT_N):
     """Micro-batch handler keeping per-customer-hour debit counts current.
 
     A changed transaction retracts its old version's contribution (-1) and adds
-    its new one (+1); only the customers touched are rewritten. Alerts are the
-    counts above ``n``.
+    its new one (+1); only the days touched are rewritten, so a batch of recent
+    transactions rewrites one or two days. Alerts are the counts above ``n``.
     """
     owners = accounts.select(F.col("account_id").alias("from_account_id"), "customer_id")
 
@@ -155,7 +155,7 @@ def frequent_handler(spark: SparkSession, accounts: DataFrame, state: BatchState
         ).persist()
         counts = frequent_counts_table(state)
         counts.update(
-            delta.select("customer_id"),
+            delta.select("hour_start"),
             lambda cur, bs: cur.unionByName(keep_only_buckets(delta, counts, bs))
             .groupBy("customer_id", "hour_start").agg(F.sum("transaction_count").alias("transaction_count"))
             .where(F.col("transaction_count") != 0),
@@ -175,16 +175,21 @@ def frequent_alerts(state: BatchState, n: int = FREQUENT_N) -> DataFrame:
 def rapid_handler(spark: SparkSession, state: BatchState, gap_seconds: int = RAPID_GAP_SECONDS):
     """Micro-batch handler keeping the under-gap repeated-debit pairs current.
 
-    Completed debits are kept bucketed by account. Pairs are keyed by the
-    earlier debit's (account, gap bucket); a changed transaction in bucket b can
-    only alter pairs whose earlier debit lies in bucket b or b - 1, so only
-    those keys are recomputed, from the touched accounts' debits.
+    Completed debits and pairs are kept bucketed by calendar day. Pairs are
+    keyed by the earlier debit's (account, gap bucket); a changed transaction
+    in gap bucket b can only alter pairs whose earlier debit lies in bucket b
+    or b - 1, so only those keys are recomputed, from the debits of the touched
+    days and their neighbours.
     """
     gap = gap_seconds * 1_000_000
+    day_micros = 86_400 * 1_000_000
 
     def bucket(c):
         return F.floor(epoch_micros(c) / gap)
 
+    def day_start(day_index):
+        return F.date_add(F.lit("1970-01-01").cast("date"), day_index.cast("int")).cast("timestamp_ntz")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if state.is_committed(batch_id):
             return
@@ -192,10 +197,13 @@ def rapid_handler(spark: SparkSession, state: BatchState, gap_seconds: int = RAP
         old, new = _upsert_versions(transactions_table(state), batch.select(*TRANSACTION_COLUMNS), batch_id)
         changed_ids = batch.select("transaction_id").distinct()
         touched = old.unionByName(new).where(F.col("from_account_id").isNotNull())
-        debits = state.keyed("debits", "from_account_id", DEBIT_SCHEMA, STATE_BUCKETS)
+        debits = state.keyed("debits", "created_at", DEBIT_SCHEMA, by_day=True)
+        days = sorted(r[0] for r in touched.select(debits.bucket_of(F.col("created_at"))).distinct().collect())
+        neighbours = sorted({d + k for d in days for k in (-1, 1)} - set(days))
+        unchanged = debits.read(neighbours)
         new_debits = _debits(new).select("transaction_id", "from_account_id", "created_at")
         fresh = debits.update(
-            touched.select("from_account_id"),
+            touched.select("created_at"),
             lambda cur, bs: cur.join(changed_ids, "transaction_id", "left_anti")
             .unionByName(keep_only_buckets(new_debits, debits, bs)),
             batch_id,
@@ -206,7 +214,8 @@ def rapid_handler(spark: SparkSession, state: BatchState, gap_seconds: int = RAP
         ).distinct()
         reach = keys.select("from_account_id", F.explode(F.array(F.col("_b"), F.col("_b") + 1)).alias("_b")).distinct()
         candidates = (
-            fresh.withColumn("_b", bucket("created_at"))
+            fresh.unionByName(unchanged)
+            .withColumn("_b", bucket("created_at"))
             .join(reach, ["from_account_id", "_b"], "left_semi")
             .select("transaction_id", "from_account_id", "created_at")
         )
@@ -217,9 +226,14 @@ def rapid_handler(spark: SparkSession, state: BatchState, gap_seconds: int = RAP
             F.col("b_transaction_id").alias("next_transaction_id"),
             F.col("a_created_at").alias("created_at"),
         ).join(keys, ["from_account_id", "_b"], "left_semi")
-        alerts_table = state.keyed("alerts", "from_account_id", PAIR_SCHEMA, STATE_BUCKETS)
+        # Days holding the earlier debit of a pair keyed in ``keys``.
+        key_days = keys.select(F.explode(F.array(
+            day_start(F.floor(F.col("_b") * gap / day_micros)),
+            day_start(F.floor(((F.col("_b") + 1) * gap - 1) / day_micros)),
+        )).alias("created_at"))
+        alerts_table = rapid_alerts_table(state)
         alerts_table.update(
-            keys.select("from_account_id"),
+            key_days,
             lambda cur, bs: cur.join(keys, ["from_account_id", "_b"], "left_anti")
             .unionByName(keep_only_buckets(pairs, alerts_table, bs)),
             batch_id,
@@ -230,7 +244,10 @@ def rapid_handler(spark: SparkSession, state: BatchState, gap_seconds: int = RAP
     return handle
 
 
-def rapid_alerts(state: BatchState) -> DataFrame:
-    table = state.keyed("alerts", "from_account_id", PAIR_SCHEMA, STATE_BUCKETS)
-    return table.read().select("transaction_id", "next_transaction_id", "from_account_id", "created_at")
+def rapid_alerts_table(state: BatchState) -> KeyedTable:
+    """Current pairs, bucketed by the day of the earlier debit."""
+    return state.keyed("alerts", "created_at", PAIR_SCHEMA, by_day=True)
 
+
+def rapid_alerts(state: BatchState) -> DataFrame:
+    return rapid_alerts_table(state).read().select("transaction_id", "next_transaction_id", "from_account_id", "created_at")

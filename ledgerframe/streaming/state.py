@@ -9,8 +9,8 @@ folders and is skipped once committed, so stops and restarts neither lose nor
 repeat rows.
 
 Large tables are ``KeyedTable``s: split into buckets of a key (hash buckets,
-or ranges of a growing id), with a small manifest per batch naming the version
-folder that holds each bucket. A batch rewrites only the buckets its rows
+ranges of a growing id, or days of a timestamp), with a small manifest per
+batch naming the version folder that holds each bucket. A batch rewrites only the buckets its rows
 touch.
 """
 
@@ -79,8 +79,9 @@ class BatchState:
             return self.spark.createDataFrame([], schema)
         return rows.where(F.col("batch").cast("bigint") <= last).drop("batch")
 
-    def keyed(self, table: str, key: str, schema, buckets: int = 64, id_range: int | None = None) -> KeyedTable:
-        return KeyedTable(self, table, key, schema, buckets, id_range)
+    def keyed(self, table: str, key: str, schema, buckets: int = 64, id_range: int | None = None,
+              by_day: bool = False) -> KeyedTable:
+        return KeyedTable(self, table, key, schema, buckets, id_range, by_day)
 
     def commit(self, batch_id: int) -> None:
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").json(
@@ -91,22 +92,23 @@ class BatchState:
 class KeyedTable:
     """A table kept in buckets of ``key``; updates touch only some buckets.
 
-    Buckets are hash buckets (``buckets`` of them) or, with ``id_range``, ranges
-    of a growing integer key: new ids then land in the newest ranges and late
-    changes in a few older ones, so a batch touches few buckets however many
-    rows it has.
+    Buckets are hash buckets (``buckets`` of them), ranges of a growing integer
+    key (``id_range``) or calendar days of a timestamp key (``by_day``). With
+    ranges or days, new rows land in the newest buckets and late changes in a
+    few older ones, so a batch touches few buckets however many rows it has.
 
     Layout: ``<root>/<table>/version=<batch>/_bucket=<b>/`` holds bucket ``b`` as
     rewritten by that batch, and ``<root>/<table>/_manifest/batch=<batch>`` lists
     (bucket, version) for every non-empty bucket as of that batch. The manifest
-    has one row per bucket (``buckets`` rows, or the key's span divided by
-    ``id_range``), so reading it on the driver stays small.
+    has one row per bucket (``buckets`` rows, the key's span divided by
+    ``id_range``, or one per day), so reading it on the driver stays small.
     """
 
     def __init__(self, state: BatchState, table: str, key: str, schema, buckets: int,
-                 id_range: int | None = None):
+                 id_range: int | None = None, by_day: bool = False):
         self.state = state
         self.id_range = id_range
+        self.by_day = by_day
         self.spark = state.spark
         self.dir = f"{state.root}/{table}"
         self.key = key
@@ -114,6 +116,8 @@ class KeyedTable:
         self.buckets = buckets
 
     def bucket_of(self, c: Column) -> Column:
+        if self.by_day:
+            return F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
         if self.id_range:
             return F.floor(c / F.lit(self.id_range)).cast("bigint")
         return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("bigint")

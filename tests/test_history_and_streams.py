@@ -79,6 +79,10 @@ def _ledger_rows():
     rows.append(rows[0])
     rows.append((3, 1, 2, Decimal("10.00"), "KZT", Decimal("1"), Decimal("10.00"), "transfer", "reversed",
                  rows[4][9], rows[4][9], "made up", T0 + dt.timedelta(days=1)))
+    # two debits 30 seconds apart across midnight, delivered in different files
+    for tid, created in [(501, T0 + dt.timedelta(days=2, seconds=-10)), (502, T0 + dt.timedelta(days=2, seconds=20))]:
+        rows.append((tid, 1, 2, Decimal("10.00"), "KZT", Decimal("1"), Decimal("10.00"), "transfer", "completed",
+                     created, created, "made up", created + dt.timedelta(hours=tid - 500)))
     return rows
 
 
