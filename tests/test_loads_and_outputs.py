@@ -117,3 +117,19 @@ def test_sorted_layout_files_do_not_overlap(spark, scratch):
     for a, b in zip(ranges, ranges[1:]):
         assert a.hi <= b.lo
     assert spark.read.parquet(path).count() == 2000
+
+
+def test_migration_and_nightly_close_jobs(spark, data_root):
+    from ledgerframe import jobs
+
+    base = os.path.join(data_root, "sf0.001")
+    migrated = jobs.migrate_table_schema(spark, base)
+    assert "closed_at" not in migrated.columns and "branch_code" in migrated.columns
+    assert dict(migrated.dtypes)["balance"] == "decimal(15,2)"
+    assert migrated.where(F.col("branch_code") != "HQ").count() == 0
+    assert migrated.count() == spark.read.parquet(os.path.join(base, "accounts.parquet")).count()
+    steps = {r.step: r.row_count for r in jobs.end_of_day_close(spark, base).collect()}
+    assert {"settlement.outcomes", "payroll.outcomes", "conservation", "accounts",
+            "daily_transaction_report", "suspicious_activity"} <= set(steps)
+    requests = spark.read.parquet(os.path.join(base, "transfer_requests.parquet")).count()
+    assert steps["settlement.outcomes"] == requests
