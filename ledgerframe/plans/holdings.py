@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.scalar import percent_of, trim_upper
-from ledgerframe.operators.asof import lookup_rate, rate_segments, rates_at
+from ledgerframe.operators.asof import lookup_rate, rates_at, resolved_segments
 from ledgerframe.operators.ranking import rank_desc, top_k_with_ties
 from ledgerframe.operators.versions import completed_transactions, current_transactions
 
@@ -134,7 +134,8 @@ def convert_currency(ledger: DataFrame, fx_rates: DataFrame, target: str = "USD"
     """Each transaction's amount in ``target`` at the rate valid when it was created."""
     txns = current_transactions(ledger, ["currency", "amount", "created_at"])
     cur = trim_upper("currency")
-    looked = lookup_rate(txns, rate_segments(fx_rates), cur, F.lit(target), F.col("created_at"))
+    segments, small = resolved_segments(fx_rates)
+    looked = lookup_rate(txns, segments, cur, F.lit(target), F.col("created_at"), broadcastable=small)
     rate = (
         F.when(cur.isNull(), F.lit(None))
         .when(cur == target, F.lit(1))
@@ -162,7 +163,8 @@ def daily_rate_matrix(fx_rates: DataFrame, start: dt.date = dt.date(2026, 1, 1),
     ])
     grid = days.select("day", F.explode(pairs).alias("p")).select("day", "p.*")
     noon = F.make_timestamp_ntz(F.year("day"), F.month("day"), F.dayofmonth("day"), F.lit(12), F.lit(0), F.lit(0))
-    looked = lookup_rate(grid, rate_segments(fx_rates), F.col("from_currency"), F.col("to_currency"), noon)
+    segments, small = resolved_segments(fx_rates)
+    looked = lookup_rate(grid, segments, F.col("from_currency"), F.col("to_currency"), noon, broadcastable=small)
     same = F.col("from_currency") == F.col("to_currency")
     return looked.select(
         "day", "from_currency", "to_currency",
@@ -176,7 +178,9 @@ def booked_rate_deviation(ledger: DataFrame, fx_rates: DataFrame, tolerance_pct:
     txns = current_transactions(ledger, ["currency", "exchange_rate", "created_at"]).withColumn(
         "currency", trim_upper("currency")
     ).where(F.col("currency").isNotNull() & (F.col("currency") != BASE_CURRENCY))
-    looked = lookup_rate(txns, rate_segments(fx_rates), F.col("currency"), F.lit(BASE_CURRENCY), F.col("created_at"))
+    segments, small = resolved_segments(fx_rates)
+    looked = lookup_rate(txns, segments, F.col("currency"), F.lit(BASE_CURRENCY), F.col("created_at"),
+                         broadcastable=small)
     deviation = (F.col("exchange_rate") - F.col("fx_rate")) / F.col("fx_rate") * F.lit(100)
     return looked.where(F.col("fx_rate").isNull() | (F.abs(deviation) > F.lit(tolerance_pct))).select(
         "transaction_id", "currency", "exchange_rate",
