@@ -127,3 +127,25 @@ def test_prefix_aggregate_matches_running_window(spark):
         upto = [w for j, kk, oo, w in rows if kk == k and (oo, j) <= (o, i) and w is not None]
         assert got_sum[i] == sum(upto)
         assert got_max[i] == (max(upto) if upto else None)
+
+
+def test_rate_lookup_without_broadcast_matches(spark):
+    rng = random.Random(23)
+    rates = []
+    for rid in range(1, 30):
+        start = T0 + dt.timedelta(days=rng.randint(0, 80))
+        end = None if rng.random() < 0.3 else start + dt.timedelta(days=rng.randint(0, 40))
+        rates.append((rid, rng.choice(["USD", "EUR"]), "KZT", Decimal(rng.randint(1, 999)) / 10, start, end))
+    rdf = spark.createDataFrame(
+        rates, "rate_id long, from_currency string, to_currency string, rate decimal(10,6), "
+        "valid_from timestamp_ntz, valid_to timestamp_ntz",
+    )
+    facts = spark.createDataFrame(
+        [(i, rng.choice(["USD", "EUR", "RUB"]), T0 + dt.timedelta(hours=rng.randint(0, 150 * 24))) for i in range(300)],
+        "id long, cur string, t timestamp_ntz",
+    )
+    segs = rate_segments(rdf)
+    args = (facts, segs, F.col("cur"), F.lit("KZT"), F.col("t"))
+    shuffled = {r.id: r.fx_rate_id for r in lookup_rate(*args, broadcastable=False).collect()}
+    broadcast = {r.id: r.fx_rate_id for r in lookup_rate(*args, broadcastable=True).collect()}
+    assert shuffled == broadcast and any(v is not None for v in shuffled.values())
