@@ -129,3 +129,17 @@ def test_json_helpers(spark):
     out = {r.g: json.loads(r.items) for r in json_ops.json_collect(
         items, ["g"], {"s": F.col("s")}, F.col("pos")).collect()}
     assert out == {1: [{"s": "a"}, {"s": "b"}], 2: [{"s": None}]}
+
+
+def test_interval_join_without_broadcast_matches(spark):
+    dim = spark.createDataFrame([
+        ("USD", 1, T0, None), ("USD", 2, T0 + dt.timedelta(days=5), T0 + dt.timedelta(days=9)),
+        ("EUR", 3, T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)),
+    ], "cur string, rid int, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    facts = spark.createDataFrame(
+        [(i, ["USD", "EUR", "RUB"][i % 3], T0 + dt.timedelta(hours=7 * i)) for i in range(60)],
+        "fid long, cur string, t timestamp_ntz",
+    )
+    small = {(r.fid, r.rid) for r in relational.join_interval(facts, dim, "cur", "t").collect()}
+    large = {(r.fid, r.rid) for r in relational.join_interval(facts, dim, "cur", "t", max_broadcast_rows=0).collect()}
+    assert small == large and any(rid is not None for _, rid in small)
