@@ -133,3 +133,18 @@ def test_migration_and_nightly_close_jobs(spark, data_root):
             "daily_transaction_report", "suspicious_activity"} <= set(steps)
     requests = spark.read.parquet(os.path.join(base, "transfer_requests.parquet")).count()
     assert steps["settlement.outcomes"] == requests
+
+
+def test_layout_jobs_keep_every_row(spark, data_root):
+    from ledgerframe import jobs
+
+    base = os.path.join(data_root, "sf0.001")
+    ledger = spark.read.parquet(os.path.join(base, "ledger.parquet"))
+    bucketed = jobs.write_ledger_bucketed(spark, base)
+    assert bucketed.exceptAll(ledger).count() == 0 and ledger.exceptAll(bucketed).count() == 0
+    name = [t.name for t in spark.catalog.listTables() if t.name.startswith("ledger_bucketed_")][-1]
+    info = {r[0].strip(): (r[1] or "").strip() for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    assert info.get("Num Buckets") == "64" and "from_account_id" in info.get("Bucket Columns", "")
+    parted = jobs.write_ledger_partitioned(spark, base)
+    assert parted.where(F.to_date("created_at") != F.col("created_date")).count() == 0
+    assert parted.drop("created_date").exceptAll(ledger).count() == 0 and parted.count() == ledger.count()
