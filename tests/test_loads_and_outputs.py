@@ -148,3 +148,13 @@ def test_layout_jobs_keep_every_row(spark, data_root):
     parted = jobs.write_ledger_partitioned(spark, base)
     assert parted.where(F.to_date("created_at") != F.col("created_date")).count() == 0
     assert parted.drop("created_date").exceptAll(ledger).count() == 0 and parted.count() == ledger.count()
+
+
+def test_summary_refresh_replaces_in_full(spark, scratch):
+    table = os.path.join(tempfile.mkdtemp(dir=scratch), "summary")
+    first = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
+    second = spark.createDataFrame([(3, 30)], "k int, v int")
+    storage.materialize(first, table)
+    assert sorted(storage.read_current(spark, table).collect()) == sorted(first.collect())
+    storage.refresh(second, table)
+    assert storage.read_current(spark, table).collect() == second.collect()
