@@ -158,3 +158,20 @@ def test_summary_refresh_replaces_in_full(spark, scratch):
     assert sorted(storage.read_current(spark, table).collect()) == sorted(first.collect())
     storage.refresh(second, table)
     assert storage.read_current(spark, table).collect() == second.collect()
+
+
+def test_ingest_merge_is_order_and_batch_independent(spark, data_root):
+    from ledgerframe.plans import ingest
+    from tests.rowcompare import as_bag
+
+    base = os.path.join(data_root, "sf0.001")
+    ledger = spark.read.parquet(os.path.join(base, "ledger.parquet"))
+    accounts = spark.read.parquet(os.path.join(base, "accounts.parquet"))
+    good, bad = ingest.split_feed(ledger, accounts)
+    assert good.count() + bad.count() == ledger.count()
+    whole = ingest.merge_transactions(None, good)
+    a, b, c = good.randomSplit([0.3, 0.3, 0.4], seed=5)
+    stepwise = ingest.merge_transactions(ingest.merge_transactions(ingest.merge_transactions(None, c), a), b)
+    replayed = ingest.merge_transactions(stepwise, good)
+    want = as_bag(whole.collect())
+    assert as_bag(stepwise.collect()) == want and as_bag(replayed.collect()) == want
