@@ -175,3 +175,19 @@ def test_ingest_merge_is_order_and_batch_independent(spark, data_root):
     replayed = ingest.merge_transactions(stepwise, good)
     want = as_bag(whole.collect())
     assert as_bag(stepwise.collect()) == want and as_bag(replayed.collect()) == want
+
+
+def test_change_jobs_account_for_every_row(spark, data_root):
+    from ledgerframe.plans import bank_quality, staff
+
+    base = os.path.join(data_root, "odd")
+    people = spark.read.parquet(os.path.join(base, "staff.parquet"))
+    moved, remaining = staff.archive_split(people)
+    assert moved.unionByName(remaining).exceptAll(people).count() == 0
+    assert moved.count() + remaining.count() == people.count()
+    holders = spark.read.parquet(os.path.join(base, "holders.parquet"))
+    accounts = spark.read.parquet(os.path.join(base, "accounts.parquet"))
+    report, next_holders = bank_quality.delete_restrict_holders(holders, accounts)
+    deleted = report.where("deleted").count()
+    assert next_holders.count() == holders.count() - deleted
+    assert report.where("deleted AND blocking_accounts > 0").count() == 0
