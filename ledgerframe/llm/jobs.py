@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm import line_dedup, quality_rules
+from ledgerframe.llm import contamination, line_dedup, quality_rules, token_counts
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -22,3 +24,15 @@ def judge_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text counts and the quality verdict of each document."""
     docs, labels = (_table(spark, base_dir, t) for t in ("documents", "labels"))
     return quality_rules.judge(docs, labels).drop("text_hash")
+
+
+def find_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of it they hold."""
+    docs, items = (_table(spark, base_dir, t) for t in ("documents", "benchmark"))
+    return contamination.find_items(docs, items).drop("text_hash")
+
+
+def count_document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts of each document; the tokenizer folder defaults to TOKENIZER_DIR."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(_table(spark, base_dir, "documents"), model)
