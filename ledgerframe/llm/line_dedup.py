@@ -20,14 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.columns import key128, strip
-from ledgerframe.session import checkpoint_root
+from ledgerframe.session import checkpoint_root, cut_lineage
 
 FANOUT = 2
 LAST_ID = (1 << 63) - 1
 
 
-def _line_key(line: Column) -> Column:
-    bare = strip(line)
+def _line_key(bare: Column) -> Column:
     ascii_only = F.octet_length(bare) == F.length(bare)
     lowered = F.translate(bare, string.ascii_uppercase, string.ascii_lowercase)
     return F.when(ascii_only, F.lower(bare)).otherwise(lowered)
@@ -122,30 +121,32 @@ def dedup_lines(
     """
     spark = docs.sparkSession
     runs = LineRuns(spark, f"{checkpoint_root(spark)}/line-runs-{uuid.uuid4().hex[:12]}")
-    rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")]).alias("row"),
-        F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("id"),
-        F.coalesce(F.col(text_col), F.lit("")).alias("body"),
-    )
-    ids = rows.select("id")
-    edges = [None, *_cuts(ids, "id", batches), None]
+    doc_id = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("id")
+    body = F.coalesce(F.col(text_col), F.lit("")).alias("body")
+    edges = [None, *_cuts(docs, id_col, batches), None]
     gone = None
     for low, high in zip(edges, edges[1:]):
-        batch = rows.select("id", "body")
-        batch = batch if low is None else batch.where(F.col("id") > low)
-        batch = batch if high is None else batch.where(F.col("id") <= high)
+        batch = docs if low is None else docs.where((F.col(id_col) > low) | F.col(id_col).isNull())
+        batch = batch if high is None else batch.where(F.col(id_col) <= high)
         lines = (
-            batch.select("id", F.xxhash64("body").alias("body_hash"), F.posexplode(F.split("body", "\n")).alias("at", "line"))
-            .withColumn("key", _line_key(F.col("line")))
-            .where(F.length("key") >= min_chars)
-            .select("id", "body_hash", "at", *[h.alias(n) for h, n in zip(key128(F.col("key")), ("h1", "h2"))])
+            batch.select(doc_id, body)
+            .select("id", F.xxhash64("body").alias("body_hash"), F.posexplode(F.split("body", "\n")).alias("at", "line"))
+            .where(F.length(strip(F.col("line"))) >= min_chars)
+            .select(
+                "id", "body_hash", "at",
+                *[h.alias(n) for h, n in zip(key128(_line_key(strip(F.col("line")))), ("h1", "h2"))],
+            )
         )
+        lines = cut_lineage(lines)
         keys = lines.groupBy("h1", "h2").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
         costly = runs.add(keys)
         lost = lines.join(costly, ["h1", "h2"]).where(F.col("keeper").isNull() | (F.col("keeper") != F.col("id")))
         lost = lost.select("id", "body_hash", "at")
         gone = lost if gone is None else gone.unionByName(lost)
     gone = gone.groupBy("id", "body_hash").agg(F.sort_array(F.collect_set("at")).alias("gone"))
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")]).alias("row"), doc_id, body
+    )
     joined = rows.withColumn("body_hash", F.xxhash64("body")).join(gone, ["id", "body_hash"], "left")
     lines = F.split("body", "\n")
     kept = F.when(F.col("gone").isNull(), F.col("body")).otherwise(_without(lines, F.col("gone")))
