@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm import contamination, line_dedup, quality_rules, token_counts
+from ledgerframe.llm import chats, contamination, line_dedup, passages, quality_rules, similarity, token_counts
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,19 @@ def count_document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str
     """Token counts of each document; the tokenizer folder defaults to TOKENIZER_DIR."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.count_tokens(_table(spark, base_dir, "documents"), model)
+
+
+def remove_document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts and a digest of each document after passages held earlier are gone."""
+    left = passages.remove_repeated_passages(_table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def render_logged_conversations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each conversation in its longest logged form, rendered for training."""
+    return chats.render_conversations(_table(spark, base_dir, "conversations"))
+
+
+def link_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's class of near copies and its number of links."""
+    return similarity.link_documents(_table(spark, base_dir, "documents"))

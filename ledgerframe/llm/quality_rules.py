@@ -142,8 +142,7 @@ def certified_cutoffs(good: DataFrame, max_false_rejects: float = 0.02, error: f
         ],
     )
     tests = sum(map(len, GRIDS.values()))
-    strata = counts.agg(F.count("*").alias("strata"))
-    level = F.lit(error) / (F.col("strata") * tests)
+    level = F.lit(error) / (counts.agg(F.count("*")).scalar() * tests)
     chosen = [
         F.coalesce(
             *[
@@ -153,7 +152,7 @@ def certified_cutoffs(good: DataFrame, max_false_rejects: float = 0.02, error: f
         ).alias(f"max_{ratio}")
         for ratio, grid in GRIDS.items()
     ]
-    return counts.join(F.broadcast(strata)).select("stratum", *chosen)
+    return counts.select("stratum", *chosen)
 
 
 def judge(
