@@ -13,33 +13,28 @@ MAX_ROUNDS = 60
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``root`` for every id of ``links`` (columns ``a`` and ``b``).
 
-    The root is the smallest id of the component. Each round points every id at
-    the smallest id among its neighbours and itself, and links these instead, which
-    halves distances; stars need two rounds. Only the number of links that still
-    change comes to the driver. Loops and repeated links are harmless.
+    The root is the smallest id of the component. Each round links the neighbours of
+    every id, and the id itself, to the smallest of them, which about halves distances;
+    stars stay as they are. Only a count and a checksum of the links come to the
+    driver. Loops and repeated links are harmless.
     """
-    edges = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    edges = cut_lineage(_ordered(links))
+    before = None
     for _ in range(MAX_ROUNDS):
-        # Every id links to the smallest id it sees; its other neighbours link there too.
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = edges.join(lowest.withColumnRenamed("a", "at"), F.col("a") == F.col("at"))
-        smaller = edges.join(lowest.withColumnRenamed("a", "at"), F.col("b") == F.col("at"))
-        # a's neighbours move to a's lowest; b's larger neighbours move to b's lowest.
-        moved = (
-            larger.select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .unionByName(smaller.select("a", F.col("low").alias("b")))
-            .unionByName(lowest.select("a", F.col("low").alias("b")))
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-            .where("a <> b")
-            .distinct()
-        )
-        moved = cut_lineage(moved)
-        if moved.count() == edges.count() and moved.join(edges, ["a", "b"], "left_anti").isEmpty():
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
             break
-        edges = moved
+        before = state
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        moved = both.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = cut_lineage(_ordered(moved.unionByName(lowest.select("a", F.col("low").alias("b")))))
     else:
         raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
     members = edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("root"))
-    roots = edges.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct()
-    return members.unionByName(roots.join(members, "id", "left_anti"))
+    return members.unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct())
+
+
+def _ordered(links: DataFrame) -> DataFrame:
+    """Distinct links with the larger id in ``a``, without loops."""
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()

@@ -1,7 +1,7 @@
 """Vectorised word and window hashing over Arrow text columns.
 
 A helper for functions that Spark runs on Arrow batches. Texts are read from the
-column's UTF-8 buffer in blocks of a few megabytes, so memory stays bounded by
+column's UTF-8 buffer in blocks of half a megabyte, so memory stays bounded by
 the block size or by the longest single text.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -49,6 +49,11 @@ class Words:
     ends: np.ndarray
     first: np.ndarray  # first[i] .. first[i + 1] are the words of text i of the block
 
+    def positions(self, size: int) -> np.ndarray:
+        """Start positions of all runs of ``size`` words within one text."""
+        last = np.repeat(self.first[1:], np.diff(self.first))
+        return np.flatnonzero(np.arange(size, len(last) + size) <= last)
+
     def windows(self, size: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Start positions and hashes of all runs of ``size`` words within one text."""
         h = self.hashes if hashes is None else hashes
@@ -57,9 +62,9 @@ class Words:
             return np.empty(0, np.int64), np.empty(0, np.uint64)
         total = h[:n].copy()
         for k in range(1, size):
-            total = total * _BASE + h[k : k + n]
-        last = np.repeat(self.first[1:], np.diff(self.first))[:n]
-        at = np.flatnonzero(np.arange(n) + size <= last)
+            total *= _BASE
+            total += h[k : k + n]
+        at = self.positions(size)
         return at, mix(total[at])
 
     def text_of(self, at: np.ndarray) -> np.ndarray:
