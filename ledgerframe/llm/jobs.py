@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm import chats, contamination, line_dedup, passages, quality_rules, similarity, token_counts
+from ledgerframe.llm import (
+    chats,
+    contamination,
+    line_dedup,
+    passages,
+    pieces,
+    quality_rules,
+    similarity,
+    token_counts,
+    warc,
+)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -52,3 +62,21 @@ def render_logged_conversations(spark: SparkSession, base_dir: str) -> DataFrame
 def link_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's class of near copies and its number of links."""
     return similarity.link_documents(_table(spark, base_dir, "documents"))
+
+
+def archive_web_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each page as its record in a web archive describes it, after a round trip."""
+    return warc.archive_pages(_table(spark, base_dir, "pages"))
+
+
+def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of each document of ``docs``, and whether decoding restores its text."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = pieces.decode_pieces(pieces.encode_pieces(docs.select("doc_id", "text"), model), model)
+    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), restored.alias("restored"))
+
+
+def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token ids of each document, and whether decoding restores its text."""
+    return encode_texts(_table(spark, base_dir, "documents"))
