@@ -5,12 +5,13 @@ that also occurs in a document with a smaller id is removed.
 
 Windows are not shuffled one by one. Each has a minimiser, the smallest hash among
 its runs of four words, and consecutive windows that share theirs travel as one
-packed string, which goes to the minimiser's bucket:
+packed string, which goes to the minimiser's bucket. Texts that repeat an earlier one
+as a whole need no windows and are set aside first.
 
 1. Minimisers alone are counted. Those of a single document can't hide a repeat,
    and all their windows stay where they are.
-2. Stretches of text under the other minimisers are packed and counted once per
-   distinct string, so a passage with many copies reaches its bucket as one row.
+2. Stretches of text under the other minimisers are packed. Tasks combine equal
+   strings before the shuffle, so a passage with many copies sends few rows.
 3. Inside a bucket all windows are sorted; equal ones give the smallest document id.
 4. The ids go back to the stretches, and the stretches to their documents, where
    the covered words are cut out.
@@ -26,24 +27,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe.llm.columns import key128
 from ledgerframe.llm.wordhash import Words, mix, word_blocks
+from ledgerframe.session import cut_lineage
 
 WINDOW = 13
 RUN = 4
+
+#: Packed stretches that a task combines at once.
+COMBINED_ROWS = 100_000
 LAST_ID = (1 << 63) - 1
 
 
 def _stretches(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows and minimiser of each stretch in a block."""
-    at, _ = words.windows(WINDOW)
+    at = words.positions(WINDOW)
     if len(at) == 0:
         return at, at, np.empty(0, np.uint64)
     starts, hashes = words.windows(RUN)
     smallest = np.full(len(words.hashes), np.iinfo(np.uint64).max, np.uint64)
     smallest[starts] = hashes
-    runs = smallest.copy()
-    for k in range(1, WINDOW - RUN + 1):
-        np.minimum(smallest[:-k], runs[k:], out=smallest[:-k])
+    reach, goal = 1, WINDOW - RUN + 1
+    while reach < goal:  # each entry is the minimum of ``reach`` runs
+        step = min(reach, goal - reach)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        reach += step
     smallest = smallest[at]
     new = np.ones(len(at), bool)
     new[1:] = (smallest[1:] != smallest[:-1]) | (at[1:] != at[:-1] + 1)
@@ -91,9 +99,29 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _merged(table: pa.Table) -> pa.Table:
+    """Each distinct string of a bucket once: its smallest ``id`` and how many ``times`` it occurs."""
+    merged = table.group_by(["minimiser", "packed"]).aggregate([("id", "min"), ("times", "sum")])
+    return merged.rename_columns(["minimiser", "packed", "id", "times"]).combine_chunks()
+
+
+def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The packed stretches, combined before they are shuffled."""
+    held, rows = [], 0
+    for batch in _packed(batches):
+        times = pa.array(np.ones(batch.num_rows, np.int64))
+        held.append(pa.table({**{c: batch.column(c) for c in ("minimiser", "packed", "id")}, "times": times}))
+        rows += batch.num_rows
+        if rows >= COMBINED_ROWS:
+            yield from _merged(pa.concat_tables(held)).to_batches()
+            held, rows = [], 0
+    if rows:
+        yield from _merged(pa.concat_tables(held)).to_batches()
+
+
 def _count_windows(table: pa.Table) -> pa.RecordBatch:
     """For each packed string the smallest id that holds each of its windows in its bucket."""
-    table = table.combine_chunks()
+    table = _merged(table)
     minimiser, ids = (table.column(c).to_numpy() for c in ("minimiser", "id"))
     row, one, two = [], [], []
     for words in word_blocks(table.column("packed").combine_chunks()):
@@ -102,7 +130,7 @@ def _count_windows(table: pa.Table) -> pa.RecordBatch:
         one.append(hashes)
         two.append(words.windows(WINDOW, mix(words.hashes))[1])
     row, one, two = (np.concatenate(x) for x in (row, one, two))
-    order = np.lexsort((ids[row], two, one, minimiser[row]))
+    order = np.lexsort((ids[row], two, one, minimiser[row]))  # a bucket's equal windows, smallest id first
     new = np.zeros(len(order), bool)
     new[:1] = True
     for key in (minimiser[row][order], one[order], two[order]):
@@ -111,14 +139,18 @@ def _count_windows(table: pa.Table) -> pa.RecordBatch:
     holders = np.empty(len(order), np.int64)
     holders[order] = ids[row][order][group_start]
     offsets = np.searchsorted(row, np.arange(table.num_rows + 1)).astype(np.int32)
-    return pa.RecordBatch.from_arrays(
+    found = pa.RecordBatch.from_arrays(
         [
             pa.array(minimiser),
-            table.column("packed_hash").combine_chunks(),
+            table.column("packed").combine_chunks(),
             pa.ListArray.from_arrays(pa.array(offsets), pa.array(holders)),
         ],
-        names=["minimiser", "packed_hash", "holders"],
+        names=["minimiser", "packed", "holders"],
     )
+    # A string of one document that holds all its windows first costs nobody a word.
+    costly = table.column("times").to_numpy() > 1
+    costly[row[holders < ids[row]]] = True
+    return found.filter(pa.array(costly))
 
 
 def _first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +171,7 @@ def _first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, n_words, n_removed, kept): the words outside all repeated windows."""
     for batch in batches:
-        windows = batch.column(2)
+        windows, is_copy = batch.column(2), batch.column(3).to_numpy(zero_copy_only=False)
         window_start = windows.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
         window_row = pc.list_parent_indices(windows).to_numpy()
         for words in word_blocks(batch.column(1)):
@@ -148,7 +180,9 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin = window_start[here] + words.first[window_row[here] - words.rows.start]
             size = len(words.hashes) + 1
             depth = np.bincount(begin, minlength=size) - np.bincount(begin + WINDOW, minlength=size)
-            kept = np.flatnonzero(np.cumsum(depth)[: size - 1] == 0)
+            n_words = np.diff(words.first)
+            whole = np.repeat(is_copy[words.rows] & (n_words >= WINDOW), n_words)
+            kept = np.flatnonzero((np.cumsum(depth)[: size - 1] == 0) & ~whole)
             text = words.text_of(kept)
             # A kept word takes along the white space after it, unless it is its text's last.
             inner = np.zeros(len(kept), np.int64)
@@ -159,7 +193,6 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out = np.where(blank, np.uint8(32), words.data)[np.cumsum(change)[:-1] > 0]
             lengths = np.bincount(text, weights=ends - starts, minlength=n_texts).astype(np.int64)
             offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-            n_words = np.diff(words.first)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(words.rows.start, n_texts),
@@ -184,7 +217,26 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body")
     )
-    minimisers = texts.mapInArrow(_minimisers, "id long, minimiser long")
+    copies = (
+        texts.select("id", *[h.alias(n) for h, n in zip(key128(F.col("body")), ("h1", "h2"))])
+        .groupBy("h1", "h2")
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        .where("first_id < last_id")
+        .select("h1", "h2", "first_id")
+    )
+    copied = (
+        texts.select("id", *[h.alias(n) for h, n in zip(key128(F.col("body")), ("h1", "h2"))])
+        .join(copies, ["h1", "h2"])
+        .where("id > first_id")
+        .groupBy("id")
+        .agg(F.collect_set("h1").alias("copied"))
+    )
+    copied = cut_lineage(copied)
+    is_copy = F.coalesce(F.array_contains("copied", F.xxhash64("body")), F.lit(False))
+    texts = texts.join(copied.hint("shuffle_hash"), "id", "left").select("id", "body", is_copy.alias("is_copy"))
+    fresh = texts.where("NOT is_copy").select("id", "body")
+
+    minimisers = fresh.mapInArrow(_minimisers, "id long, minimiser long")
     shared = (
         minimisers.groupBy("minimiser")
         .agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
@@ -192,25 +244,24 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .select("minimiser")
     )
     by_text = minimisers.join(shared, "minimiser").groupBy("id").agg(F.collect_set("minimiser").alias("shared"))
-    stretches = (
-        texts.join(by_text.hint("shuffle_hash"), "id")
-        .select("id", F.xxhash64("body").alias("text_hash"), "body", "shared")
-        .mapInArrow(_packed, "id long, text_hash long, minimiser long, first int, packed string")
-        .withColumn("packed_hash", F.xxhash64("packed"))
+    suspects = fresh.join(by_text.hint("shuffle_hash"), "id").select(
+        "id", F.xxhash64("body").alias("text_hash"), "body", "shared"
     )
     holders = (
-        stretches.groupBy("minimiser", "packed_hash", "packed")
-        .agg(F.min("id").alias("id"))
+        suspects.mapInArrow(_distinct, "minimiser long, packed string, id long, times long")
         .repartition("minimiser")
         .sortWithinPartitions("minimiser")
-        .mapInArrow(_first_holders, "minimiser long, packed_hash long, holders array<long>")
+        .mapInArrow(_first_holders, "minimiser long, packed string, holders array<long>")
+        .select("minimiser", F.xxhash64("packed").alias("packed_hash"), "holders")
     )
+    stretches = suspects.mapInArrow(
+        _packed, "id long, text_hash long, minimiser long, first int, packed string"
+    ).select("id", "text_hash", "minimiser", F.xxhash64("packed").alias("packed_hash"), "first")
     repeated = F.filter(
         F.transform("holders", lambda holder, k: F.when(holder < F.col("id"), F.col("first") + k)), lambda at: at.isNotNull()
     )
     covered = (
-        stretches.select("id", "text_hash", "minimiser", "packed_hash", "first")
-        .join(holders, ["minimiser", "packed_hash"])
+        stretches.join(holders, ["minimiser", "packed_hash"])
         .select("id", "text_hash", repeated.alias("windows"))
         .where(F.size("windows") > 0)
         .groupBy("id")
@@ -220,7 +271,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     windows = F.coalesce(F.flatten(F.transform(own, lambda x: x["windows"])), F.array().cast("array<int>"))
     return (
         texts.join(covered.hint("shuffle_hash"), "id", "left")
-        .select("id", "body", windows.alias("windows"))
+        .select("id", "body", windows.alias("windows"), "is_copy")
         .mapInArrow(_cut_out, "id long, n_words long, n_removed long, kept string")
         .select(F.when(F.col("id") != LAST_ID, F.col("id")).alias(id_col), "n_words", "n_removed", "kept")
     )
