@@ -30,6 +30,11 @@ def round_money(c: ColumnLike, scale: int = 2, precision: int | None = None) ->
     return out
 
 
+def mean_money(c: ColumnLike, times: str = "1", scale: int = 2) -> Column:
+    """Aggregate: mean of the non-NULL values, times a factor, rounded once (``avg`` rounds before)."""
+    return F.round(F.try_divide(F.sum(col(c)) * F.lit(times).cast("decimal(6,2)"), F.count(col(c))), scale)
+
+
 def as_decimal(c: ColumnLike, precision: int, scale: int) -> Column:
     return col(c).cast(T.DecimalType(precision, scale))
 

@@ -29,6 +29,7 @@ from ledgerframe.plans import (
     review,
     settlement,
     staff,
+    upkeep,
 )
 from ledgerframe.session import new_run_dir
 from ledgerframe.operators.versions import current_transactions
@@ -193,9 +194,7 @@ def settle_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
 def post_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Settle and post; returns each account's balance before and after."""
     paths = _settlement_run(spark, base_dir)
-    return spark.read.parquet(paths["accounts"]).select(
-        "account_id", "balance_before", F.col("balance").alias("balance_after")
-    )
+    return spark.read.parquet(paths["balances"]).drop("currency")
 
 
 def audit_failures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,9 +208,7 @@ def check_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     paths = _settlement_run(spark, base_dir)
     outcomes = spark.read.parquet(paths["outcomes"])
-    posted = spark.read.parquet(paths["accounts"]).select(
-        "account_id", "currency", "balance_before", F.col("balance").alias("balance_after")
-    )
+    posted = spark.read.parquet(paths["balances"])
     return settlement.check_conservation(t.accounts, posted, outcomes)
 
 
@@ -549,8 +546,12 @@ def order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recompute order totals from lines; writes the next orders table."""
     t = Tables(spark, base_dir)
     next_orders = orders.order_totals(t.orders, t.lineitem)
-    path = storage.write_table(next_orders, f"{new_run_dir(spark, 'order_totals')}/orders")
-    return spark.read.parquet(path).select("o_orderkey", "total_amount", "recomputed")
+    price = F.col("total_amount").cast(t.orders.schema["o_totalprice"].dataType)
+    storage.write_table(
+        next_orders.withColumn("o_totalprice", price).select(*t.orders.columns),
+        f"{new_run_dir(spark, 'order_totals')}/orders",
+    )
+    return next_orders.select("o_orderkey", "total_amount", "recomputed")
 
 
 def part_ordered_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -616,3 +617,37 @@ def end_of_day_close(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, t.transfer_requests, t.payroll_batches, t.accounts, t.holders, t.fx_rates, t.ledger,
         new_run_dir(spark, "end_of_day_close"),
     )
+
+
+# --------------------------------------------------------------------- upkeep
+
+
+def search_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hundred newest transactions of February 2026 that mention a payment."""
+    ledger = Tables(spark, base_dir).ledger
+    return upkeep.search_transactions(ledger, "payment", dt.date(2026, 2, 1), dt.date(2026, 2, 28), 100)
+
+
+def set_budgets_from_pay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the next departments table with budgets derived from pay; report each budget."""
+    t = Tables(spark, base_dir)
+    changed = upkeep.set_budgets_from_pay(t.departments, t.staff)
+    path = f"{new_run_dir(spark, 'set_budgets_from_pay')}/departments"
+    storage.write_table(changed.select(*t.departments.columns), path)
+    return changed.select("dept_id", "budget_before", F.col("budget").alias("budget_after"), "updated")
+
+
+def remove_unstaffed_departments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the departments that have staff; return the deleted ones."""
+    t = Tables(spark, base_dir)
+    remaining, deleted = upkeep.split_unstaffed(t.departments, t.staff, t.projects)
+    storage.write_table(remaining, f"{new_run_dir(spark, 'remove_unstaffed_departments')}/departments")
+    return deleted
+
+
+def check_composite_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs that keep assignments and order lines from having a two-column primary key."""
+    t = Tables(spark, base_dir)
+    return upkeep.composite_key_problems(t.assignments, "assignments", "employee_id", "project_id").unionByName(
+        upkeep.composite_key_problems(t.lineitem, "lineitem", "l_orderkey", "l_linenumber")
+    )

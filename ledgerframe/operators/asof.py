@@ -10,8 +10,8 @@ winner per fact (which would shuffle the fact table by its id), the dimension
 is first resolved into disjoint segments per pair, each carrying its winning
 version. A fact then matches at most one segment, so the lookup is a single
 left join with no follow-up aggregation. The segment table is derived from
-the dimension alone; it is broadcast only after its row count is checked, and
-otherwise joined on (pair, month) so no pair becomes one skewed partition.
+the dimension alone and joined on (pair, month); its row count decides only
+whether it is broadcast.
 """
 
 from __future__ import annotations
@@ -127,25 +127,25 @@ def lookup_rate(
         & (F.col(f"_{prefix}_at") >= F.col(f"_{prefix}_s0"))
         & (F.col(f"_{prefix}_s1").isNull() | (F.col(f"_{prefix}_at") < F.col(f"_{prefix}_s1")))
     )
-    if broadcastable:
-        joined = f.join(F.broadcast(s), cond, "left")
-    else:
-        # Too many segments to broadcast: add the fact's month to the key and
-        # repeat each segment in every month it touches.
-        def month(c):
-            return F.trunc(F.to_date(c), "month")
-
-        horizon = month(F.coalesce(F.col(f"_{prefix}_s1"), F.col(f"_{prefix}_s0")))
-        months = F.sequence(
-            month(F.col(f"_{prefix}_s0")),
-            F.greatest(horizon, F.trunc(F.current_date(), "month")),
-            F.expr("INTERVAL 1 MONTH"),
-        )
-        s_m = s.withColumn(f"_{prefix}_m", F.explode(months))
-        f_m = f.withColumn(f"_{prefix}_fm", month(F.col(f"_{prefix}_at")))
-        joined = f_m.join(s_m, cond & (F.col(f"_{prefix}_fm") == F.col(f"_{prefix}_m")), "left").drop(
-            f"_{prefix}_fm", f"_{prefix}_m"
-        )
+    # Facts and segments meet by pair and month, so one pair is not one partition. A
+    # fact after the last month with a rate change is looked up in that month, which
+    # every open segment reaches.
+    def month(c: Column) -> Column:
+        return F.trunc(F.to_date(c), "month")
+
+    last = segments.agg(F.max(month(F.greatest("seg_start", "seg_end")))).first()[0]
+    last_month = F.lit(last).cast("date")
+    months = F.sequence(
+        month(F.col(f"_{prefix}_s0")),
+        F.coalesce(month(F.col(f"_{prefix}_s1")), last_month),
+        F.expr("INTERVAL 1 MONTH"),
+    )
+    s = s.withColumn(f"_{prefix}_m", F.explode(months))
+    f = f.withColumn(f"_{prefix}_fm", F.least(month(F.col(f"_{prefix}_at")), last_month))
+    same_month = F.col(f"_{prefix}_fm") == F.col(f"_{prefix}_m")
+    joined = f.join(F.broadcast(s) if broadcastable else s, cond & same_month, "left").drop(
+        f"_{prefix}_fm", f"_{prefix}_m"
+    )
     return joined.drop(
         f"_{prefix}_from", f"_{prefix}_to", f"_{prefix}_at",
         f"_{prefix}_sf", f"_{prefix}_st", f"_{prefix}_s0", f"_{prefix}_s1",

@@ -33,7 +33,7 @@ def end_of_day_close(spark: SparkSession, requests: DataFrame, batches: DataFram
 
     conservation = settlement.check_conservation(
         accounts,
-        settled_accounts.select("account_id", "currency", "balance_before", F.col("balance").alias("balance_after")),
+        spark.read.parquet(paths["balances"]),
         outcomes,
     )
     cons_path = storage.write_table(conservation, f"{run_dir}/conservation")
@@ -41,15 +41,14 @@ def end_of_day_close(spark: SparkSession, requests: DataFrame, batches: DataFram
     if spark.read.parquet(cons_path).where(~F.col("consistent")).limit(1).count():
         raise RuntimeError(f"settlement does not conserve money: see {cons_path}")
 
-    accounts_after_settlement = settled_accounts.drop("balance_before")
     pay_out = storage.write_table(
-        payroll.payroll_batch(batches, accounts_after_settlement, holders), f"{run_dir}/payroll/outcomes"
+        payroll.payroll_batch(batches, settled_accounts, holders), f"{run_dir}/payroll/outcomes"
     )
     outputs.append(("payroll.outcomes", pay_out))
     max_id = spark.read.parquet(paths["ledger_additions"]).agg(F.max("transaction_id")).first()[0]
     if max_id is None:
         max_id = ledger.agg(F.max("transaction_id")).first()[0] or 0
-    rows, next_accounts = payroll.payroll_postings(spark.read.parquet(pay_out), accounts_after_settlement, max_id)
+    rows, next_accounts = payroll.payroll_postings(spark.read.parquet(pay_out), settled_accounts, max_id)
     outputs.append(("payroll.ledger_additions", storage.write_table(rows, f"{run_dir}/payroll/ledger_additions")))
     outputs.append(("accounts", storage.write_table(next_accounts, f"{run_dir}/accounts")))
     outputs.append(("payroll.summary", storage.materialize(

@@ -82,7 +82,7 @@ def customer_balance_summary(holders: DataFrame, accounts: DataFrame, fx_rates:
     base = (
         totals.join(holders, "customer_id")
         .join(outflow, "customer_id", "left")
-        .withColumn("_outflow", F.coalesce("_outflow", F.lit(0).cast("decimal(22,2)")))
+        .withColumn("_outflow", F.coalesce("_outflow", F.lit(0)).cast("decimal(22,2)"))
     )
     ranked = rank_desc(base, "total_balance_kzt", "balance_rank")
     return ranked.select(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerframe.functions.scalar import hour_start, percent_of, round_money, trim_upper
+from ledgerframe.functions.scalar import mean_money, hour_start, percent_of, trim_upper
 from ledgerframe.operators.versions import completed_transactions
 
 def zero_money():
@@ -42,7 +42,7 @@ def daily_transaction_report(ledger: DataFrame) -> DataFrame:
         ).agg(
             F.count(F.lit(1)).alias("transaction_count"),
             F.sum("amount_kzt").cast("decimal(22,2)").alias("total_volume_kzt"),
-            round_money(F.avg("amount_kzt"), 2, 22).alias("avg_amount_kzt"),
+            mean_money("amount_kzt").cast("decimal(22,2)").alias("avg_amount_kzt"),
         )
     )
     by_type = Window.partitionBy("type").orderBy("transaction_date")

@@ -33,12 +33,13 @@ DEFAULT_DESCRIPTION = "salary payment"
 def payroll_items_flat(batches: DataFrame) -> DataFrame:
     """One row per payment item, with its 0-based position and the amount text as written.
 
-    Elements are first split as raw JSON text, so an integer amount keeps its
-    digits exactly; fields are then read from each element.
+    Parsing would write bare numbers anew (``100.50`` as ``100.5``), so amounts are
+    quoted first. Elements are then split as JSON text and fields read from each.
     """
+    quoted = F.regexp_replace("payments", r'"amount"\s*:\s*(-?[0-9][0-9.eE+-]*)', '"amount":"$1"')
     elements = batches.select(
         "batch_id", "company_account_number",
-        F.posexplode(F.from_json("payments", T.ArrayType(T.StringType()))).alias("position", "element"),
+        F.posexplode(F.from_json(quoted, T.ArrayType(T.StringType()))).alias("position", "element"),
     )
     return elements.select(
         "batch_id",
@@ -188,7 +189,7 @@ def payroll_postings(outcomes: DataFrame, accounts: DataFrame, max_id: int) -> t
     ).groupBy("account_id").agg(F.sum("delta").alias("_net"))
     next_accounts = accounts.join(legs, "account_id", "left").select(
         *[
-            (F.col("balance") + F.coalesce(F.col("_net"), F.lit(0))).cast("decimal(38,2)").alias("balance")
+            (F.col("balance") + F.coalesce(F.col("_net"), F.lit(0))).cast(accounts.schema["balance"].dataType).alias("balance")
             if c == "balance" else F.col(c)
             for c in accounts.columns
         ]

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.scalar import full_name, trim_lower
+from ledgerframe.functions.scalar import mean_money, full_name, trim_lower
 from ledgerframe.operators.graph import chain_roots
 from ledgerframe.operators.ranking import rank_desc
 
@@ -42,7 +42,7 @@ def staff_per_dept(staff: DataFrame) -> DataFrame:
     """Headcount and salary aggregates per non-NULL dept_id."""
     return staff.where(F.col("dept_id").isNotNull()).groupBy("dept_id").agg(
         F.count(F.lit(1)).alias("employee_count"),
-        F.round(F.avg("salary"), 2).cast("decimal(14,2)").alias("avg_salary"),
+        mean_money("salary").cast("decimal(14,2)").alias("avg_salary"),
         F.max("salary").alias("max_salary"),
         F.min("salary").alias("min_salary"),
         F.sum("salary").alias("total_salaries"),
@@ -170,7 +170,7 @@ def dept_pay_profile(staff: DataFrame, max_floor: int = 100000, min_cap: int = 5
     ))
     grouped = staff.groupBy("dept_id").agg(
         F.count(F.lit(1)).alias("total_employees"),
-        F.round(F.avg("salary"), 2).cast("decimal(14,2)").alias("average_salary"),
+        mean_money("salary").cast("decimal(14,2)").alias("average_salary"),
         top.alias("top"),
         F.max("salary").alias("_max"),
         F.min("salary").alias("_min"),

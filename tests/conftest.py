@@ -37,10 +37,11 @@ def scratch() -> str:
 def spark(scratch: str):
     session = build_session(
         "local[*]", 8, app_name="ledgerframe-tests",
-        extra={"spark.ui.showConsoleProgress": "false"},
+        extra={
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+        },
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.conf.set("ledgerframe.output.dir", os.path.join(scratch, "out"))
     yield session
     session.stop()
