@@ -213,6 +213,7 @@ def _exact_links(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Itera
         """(id, near, n_links): links of each document within its unit, and one it hangs together with."""
         for table in _whole_groups(batches):
             ids, unit, block = (table.column(c).to_numpy() for c in ("id", "unit", "block"))
+            inside = table.column("inside").to_pylist()
             sets: list[np.ndarray] = []
             for words in word_blocks(table.column("body").combine_chunks()):
                 hashes, first = shingle_sets(words)
@@ -224,8 +225,8 @@ def _exact_links(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Itera
                 n = np.array([len(s) for s in sets[low:high]])
                 similar = shared >= threshold * (n[:, None] + n[None, :] - shared) - 1e-6
                 np.fill_diagonal(similar, False)
-                own = block[low:high]
-                if own.min() != own.max():  # links inside a block are counted where it meets itself
+                if not inside[low]:  # links inside a block are counted where it meets itself
+                    own = block[low:high]
                     similar &= own[:, None] != own[None, :]
                 n_links[low:high] = similar.sum(axis=1)
                 label = np.arange(high - low)
@@ -247,6 +248,7 @@ def _in_blocks(rows: DataFrame, group: Column, blocks: Column) -> DataFrame:
         .withColumn("block", F.pmod(F.xxhash64(F.lit(5), "id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("unit", F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")))
+        .withColumn("inside", F.col("block") == F.col("other"))
         .drop("blocks", "other")
     )
 
@@ -300,7 +302,7 @@ def link_documents(
     )
     members = clusters.join(sizes, "root")
     bodies = texts.join(members, "id").dropDuplicates(["id", "body"])
-    spread = _in_blocks(bodies, F.col("root"), F.ceil("load")).select("unit", "block", "id", "body")
+    spread = _in_blocks(bodies, F.col("root"), F.ceil("load")).select("unit", "block", "inside", "id", "body")
     exact = cut_lineage(_by_unit(spread).mapInArrow(_exact_links(threshold), "id long, near long, n_links long"))
 
     n_links = exact.groupBy("id").agg(F.sum("n_links").alias("n_links"))
