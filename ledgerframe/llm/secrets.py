@@ -40,7 +40,8 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per candidate: ``id``, ``path``, ``at`` (its word's position), ``candidate`` and its surroundings."""
     near = lambda k: F.coalesce(F.get("w", F.col("at") + k), F.lit(""))
     return (
-        docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), words(F.col(text_col)).alias("w"))
+        docs.where(F.col(text_col).rlike(CANDIDATE))
+        .select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), words(F.col(text_col)).alias("w"))
         .select("id", "path", "w", F.posexplode("w").alias("at", "word"))
         .where((F.length("word") >= 16) & F.col("word").rlike("[0-9]"))
         .withColumn("candidate", F.regexp_extract("word", CANDIDATE, 0))
@@ -58,9 +59,12 @@ def dictionary(docs: DataFrame, text_col: str = "text", least: int = 20) -> Data
     """Lower-case words of three to twelve letters that occur at least ``least`` times."""
     return (
         docs.select(F.explode(words(F.col(text_col))).alias("word"))
-        .where(F.length("word").between(3, 13) & F.col("word").rlike(r"^[A-Za-z]{3,12}[.,;:]?$"))
-        .groupBy(F.lower(F.rtrim("word", F.lit(".,;:"))).alias("word"))
+        .where(F.length("word").between(3, 13))
+        .groupBy("word")
         .count()
+        .where(F.col("word").rlike(r"^[A-Za-z]{3,12}[.,;:]?$"))
+        .groupBy(F.lower(F.rtrim("word", F.lit(".,;:"))).alias("word"))
+        .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= least)
         .select("word")
     )
@@ -129,9 +133,10 @@ def scan(
     """
     known = cut_lineage(dictionary(docs, text_col))
     labelled = find_candidates(findings.withColumn("id", F.struct(id_col, "label")), "id", text_col, path_col)
-    labelled = describe(labelled, known).withColumn("label", F.col("id")["label"])
+    labelled = describe(cut_lineage(labelled), known).withColumn("label", F.col("id")["label"])
     model = train_forest(labelled)
-    scored = model.transform(_vectors(describe(find_candidates(docs, id_col, text_col, path_col), known)))
+    candidates = cut_lineage(find_candidates(docs, id_col, text_col, path_col))
+    scored = model.transform(_vectors(describe(candidates, known)))
     score = F.get(vector_to_array("probability"), F.lit(1))
     return scored.select(
         F.col("id").alias(id_col), "at", "candidate", score.alias("score"), (score >= threshold).alias("is_secret")
