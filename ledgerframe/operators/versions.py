@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,6 +40,17 @@ def latest_versions(
     )
 
 
+def versions_of_matches(df: DataFrame, pred: Column, key: str = "transaction_id") -> DataFrame:
+    """All versions of the entities that have a version for which ``pred`` is true.
+
+    Use it before ``latest_versions`` when only current rows with ``pred`` are
+    wanted: the filter reaches the scan, and other entities are not shuffled when
+    the matching keys are few enough to be broadcast. An older version may match
+    where the current one does not, so apply ``pred`` to the result again.
+    """
+    return df.join(df.where(pred).select(key), key, "left_semi")
+
+
 def current_transactions(ledger: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each ledger transaction once, as its most recently recorded row."""
     return latest_versions(ledger, "transaction_id", "recorded_at", columns)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.scalar import hour_start, trim_lower
 from ledgerframe.operators.bands import join_time_band
-from ledgerframe.operators.versions import completed_transactions
+from ledgerframe.operators.versions import completed_transactions, versions_of_matches
 from ledgerframe.session import cut_lineage
 
 LARGE_THRESHOLD = "5000000.00"
@@ -70,7 +70,8 @@ def rapid_from(txns: DataFrame, gap_seconds: int = RAPID_GAP_SECONDS) -> DataFra
 
 
 def flag_large(ledger: DataFrame, threshold: str = LARGE_THRESHOLD) -> DataFrame:
-    return large_from(alert_transactions(ledger), threshold)
+    large = (F.col("amount_kzt") > F.lit(threshold).cast("decimal(14,2)")) & (F.col("status") == "completed")
+    return large_from(alert_transactions(versions_of_matches(ledger, large)), threshold)
 
 
 def flag_frequent(ledger: DataFrame, accounts: DataFrame, n: int = FREQUENT_N) -> DataFrame:

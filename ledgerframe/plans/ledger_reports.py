@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerframe.functions.scalar import mean_money, hour_start, percent_of, trim_upper
-from ledgerframe.operators.versions import completed_transactions
+from ledgerframe.operators.versions import completed_transactions, versions_of_matches
 
 def zero_money():
     return F.lit(0).cast("decimal(22,2)")
@@ -235,8 +235,9 @@ def daily_outflow(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
 def daily_limit_usage(holders: DataFrame, accounts: DataFrame, ledger: DataFrame,
                       day: dt.date = dt.date(2026, 3, 15)) -> DataFrame:
     """For one day, each customer's completed outflow and its share of the daily limit."""
-    txns = completed_transactions(ledger, ["from_account_id", "amount_kzt", "created_at"])
-    on_day = txns.where(F.to_date("created_at") == F.lit(day))
+    is_on_day = (F.col("created_at") >= F.lit(day)) & (F.col("created_at") < F.lit(day + dt.timedelta(days=1)))
+    near = versions_of_matches(ledger, is_on_day & (F.col("status") == "completed"))
+    on_day = completed_transactions(near, ["from_account_id", "amount_kzt", "created_at"]).where(is_on_day)
     per_account = on_day.where(F.col("from_account_id").isNotNull()).groupBy(
         F.col("from_account_id").alias("account_id")
     ).agg(F.sum("amount_kzt").alias("outflow"))

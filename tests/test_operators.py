@@ -12,7 +12,7 @@ from ledgerframe.operators.asof import lookup_rate, rate_segments, rates_at
 from ledgerframe.operators.bands import join_time_band
 from ledgerframe.operators.graph import chain_roots, reachable
 from ledgerframe.operators.ranking import rank_desc, top_k_with_ties
-from ledgerframe.operators.versions import latest_versions
+from ledgerframe.operators.versions import latest_versions, versions_of_matches
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -96,6 +96,15 @@ def test_latest_versions_keeps_greatest_version(spark):
     assert got == [(1, "completed"), (2, "failed")]
 
 
+def test_filter_before_latest_versions_keeps_later_versions(spark):
+    rows = [(1, 1, 90), (1, 2, 5), (2, 1, 5), (2, 2, 90), (3, 1, 5), (None, 1, 90), (4, 1, None)]
+    df = spark.createDataFrame(rows, "transaction_id int, recorded_at int, amount int")
+    near = versions_of_matches(df, F.col("amount") > 50)
+    assert {r.transaction_id for r in near.collect()} == {1, 2}
+    got = latest_versions(near).where("amount > 50").collect()
+    assert [(r.transaction_id, r.recorded_at) for r in got] == [(2, 2)]
+
+
 def test_chain_roots_with_cycles_and_dangling(spark):
     edges = [(1, None), (2, 1), (3, 2), (4, 3), (5, 99), (6, 5), (7, 8), (8, 7), (9, 7), (10, 10)]
     df = spark.createDataFrame(edges, "node long, parent long")
