@@ -18,7 +18,7 @@ def norm_value(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, (Decimal, float)):
-        return round(float(v), 2)
+        return round(float(v), 6)
     if isinstance(v, int):
         return v
     if isinstance(v, dt.datetime):
