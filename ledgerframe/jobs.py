@@ -29,6 +29,7 @@ from ledgerframe.plans import (
     review,
     settlement,
     staff,
+    tracing,
     upkeep,
 )
 from ledgerframe.session import new_run_dir
@@ -604,9 +605,7 @@ def migrate_table_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     spec = schema_ops.TableSpec(migrated.schema).with_default("is_active", True).with_default("branch_code", "HQ")
     storage.write_table(migrated, f"{run}/accounts")
     storage.write_table(schema_ops.change_column_type(t.holders, "iin", "string", trim_padding=True), f"{run}/holders")
-    spark.createDataFrame(
-        [(k, str(v)) for k, v in spec.defaults.items()], "column string, default_value string"
-    ).write.json(f"{run}/accounts_defaults")
+    schema_ops.save_defaults(spark, spec, f"{run}/accounts_defaults")
     return spark.read.parquet(f"{run}/accounts")
 
 
@@ -651,3 +650,46 @@ def check_composite_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return upkeep.composite_key_problems(t.assignments, "assignments", "employee_id", "project_id").unionByName(
         upkeep.composite_key_problems(t.lineitem, "lineitem", "l_orderkey", "l_linenumber")
     )
+
+
+def load_staff_with_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the staff extract into the employee table, completed from its stored defaults."""
+    t = Tables(spark, base_dir)
+    run = new_run_dir(spark, "load_staff_with_defaults")
+    extract = staff.employee_extract(t.staff, t.departments)
+    spec = schema_ops.TableSpec(extract.schema).with_default("department", "General").with_default("status", "Active")
+    schema_ops.save_defaults(spark, spec, f"{run}/employees_defaults")
+    stored = spark.read.schema("column string, default_value string").json(f"{run}/employees_defaults")
+    storage.write_table(schema_ops.fill_defaults(extract, stored), f"{run}/employees")
+    return spark.read.parquet(f"{run}/employees")
+
+
+# -------------------------------------------------------- tracing and histories
+
+
+def account_balance_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """End-of-day balance of every account on every day of the first quarter of 2026."""
+    t = Tables(spark, base_dir)
+    return holdings.account_balance_history(t.accounts, t.ledger, t.fx_rates)
+
+
+def account_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every account with the time span in which it was valid."""
+    t = Tables(spark, base_dir)
+    return history.account_versions(t.accounts, history.committed_changes(t.change_log))
+
+
+def customer_link_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of customers who share a national id, email or phone."""
+    return tracing.customer_link_groups(Tables(spark, base_dir).holders)
+
+
+def settlement_chain_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted and rejected totals per sending customer, and refusals caused by earlier requests."""
+    t = Tables(spark, base_dir)
+    return settlement.settlement_chain_report(t.transfer_requests, t.accounts, t.holders, t.fx_rates, t.ledger)
+
+
+def trace_large_funds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the money of transactions above five million tenge went on within days."""
+    return tracing.trace_large_funds(Tables(spark, base_dir).ledger)

@@ -1,6 +1,6 @@
-"""Graph jobs over edge tables: chain roots and transitive reachability.
+"""Graph jobs over edge tables: chain roots, reachability and connected components.
 
-Both run as a short sequence of joins. Each round is cut from its lineage
+All run as a short sequence of joins. Each round is cut from its lineage
 (written to the shared checkpoint folder) so plans stay small and a lost
 executor recomputes one round, not the whole history.
 """
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerframe.session import cut_lineage
 
+MAX_ROUNDS = 60
+
 
 def chain_roots(edges: DataFrame) -> DataFrame:
     """For each node, the root reached by following ``parent`` and the number of steps.
@@ -82,3 +84,33 @@ def reachable(edges: DataFrame) -> DataFrame:
         closure = closure.unionByName(fresh)
         frontier = fresh
     return closure
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``id`` and ``root`` for every id of ``links`` (columns ``a`` and ``b``).
+
+    The root is the smallest id of the component. Each round links the neighbours of
+    every id, and the id itself, to the smallest of them, which about halves distances;
+    stars stay as they are. Only a count and a checksum of the links come to the
+    driver. Loops and repeated links are harmless.
+    """
+    edges = cut_lineage(_ordered(links))
+    before = None
+    for _ in range(MAX_ROUNDS):
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
+            break
+        before = state
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        moved = both.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = cut_lineage(_ordered(moved.unionByName(lowest.select("a", F.col("low").alias("b")))))
+    else:
+        raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
+    members = edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("root"))
+    return members.unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct())
+
+
+def _ordered(links: DataFrame) -> DataFrame:
+    """Distinct links with the larger id in ``a``, without loops."""
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,3 +76,21 @@ def insert_defaults(spec: TableSpec, rows: DataFrame) -> DataFrame:
         else:
             cols.append(F.lit(spec.defaults.get(f.name)).cast(f.dataType).alias(f.name))
     return rows.select(*cols)
+
+
+def save_defaults(spark: SparkSession, spec: TableSpec, path: str) -> None:
+    """Keep the defaults of ``spec`` beside the stored table, one row per column."""
+    rows = [(column, str(value)) for column, value in spec.defaults.items()]
+    spark.createDataFrame(rows, "column string, default_value string").write.json(path)
+
+
+def fill_defaults(rows: DataFrame, defaults: DataFrame) -> DataFrame:
+    """``rows`` with each NULL replaced by its column's stored default, where it has one.
+
+    ``defaults`` is what ``save_defaults`` stored; it has at most one row per column.
+    """
+    stored = {r["column"]: r["default_value"] for r in defaults.collect()}
+    return rows.select(*[
+        F.coalesce(F.col(f.name), F.lit(stored[f.name]).cast(f.dataType)).alias(f.name) if f.name in stored else F.col(f.name)
+        for f in rows.schema.fields
+    ])

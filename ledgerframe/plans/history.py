@@ -88,6 +88,42 @@ def snapshot(accounts: DataFrame, changes: DataFrame, as_of: dt.datetime | None
     )
 
 
+def account_versions(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version an account went through, with the time span in which it was valid.
+
+    Stored rows open the history with NULL ``commit_seq`` and ``valid_from``. A version
+    ends when the account's next change commits, a deletion included. The next change is
+    found with a running maximum from the latest commit backwards, so an account with
+    very many changes spans many tasks.
+    """
+    last_of_txn = (
+        changes.where(F.col("key").isNotNull())
+        .groupBy(F.col("key").alias("account_id"), "commit_seq")
+        .agg(F.max(F.struct("seq", "op", "after", "committed_at")).alias("c"))
+        .select("account_id", "commit_seq", (-F.col("commit_seq")).alias("back"), "c.op", "c.after", "c.committed_at")
+    )
+    tells = last_of_txn.withColumn("asks", F.lit(1)).withColumn("change", F.struct("back", "committed_at"))
+    asks = last_of_txn.withColumn("asks", F.lit(0)).withColumn("change", F.lit(None).cast(tells.schema["change"].dataType))
+    followed = prefix_aggregate(tells.unionByName(asks), ["account_id"], ["back", "asks"], "change", "next", fn="max")
+    stored = accounts.select(*SNAPSHOT_COLUMNS)
+    changed = (
+        followed.where((F.col("asks") == 0) & (F.col("op") != "DELETE"))
+        .select(
+            "account_id", "commit_seq", F.col("committed_at").alias("valid_from"),
+            F.col("next.committed_at").alias("valid_to"), "after.currency", "after.balance", "after.is_active",
+        )
+        .join(stored.select("account_id", "customer_id", "account_number"), "account_id", "left")
+    )
+    first = last_of_txn.groupBy("account_id").agg(F.min_by("committed_at", "commit_seq").alias("valid_to"))
+    opening = stored.join(first, "account_id", "left").withColumns({
+        "commit_seq": F.lit(None).cast("bigint"), "valid_from": F.lit(None).cast(T.TimestampNTZType()),
+    })
+    return opening.unionByName(changed).select(
+        "account_id", "commit_seq", "valid_from", "valid_to", "customer_id", "account_number",
+        "currency", "balance", "is_active",
+    )
+
+
 def snapshot_drift(accounts: DataFrame, changes: DataFrame, t1: dt.datetime, t2: dt.datetime,
                    threshold: str = "1000000.00") -> DataFrame:
     """Accounts above ``threshold`` that appeared, vanished or changed between t1 and t2."""

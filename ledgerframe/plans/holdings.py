@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.scalar import percent_of, trim_upper
@@ -149,6 +149,60 @@ def convert_currency(ledger: DataFrame, fx_rates: DataFrame, target: str = "USD"
     )
 
 
+def account_balance_history(accounts: DataFrame, ledger: DataFrame, fx_rates: DataFrame,
+                            first_day: dt.date = dt.date(2026, 1, 1),
+                            last_day: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
+    """End-of-day balance of every account on every day, counted back from the stored balance.
+
+    Amounts are converted into the account's currency at the rate valid when the
+    transaction was created. A day with an amount that cannot be converted has no
+    ``net_change``, and no earlier day of that account has a balance. Movements are
+    summed per account and day before they meet the calendar, so a window holds one
+    account's days, never its transactions.
+    """
+    txns = completed_transactions(
+        ledger, ["from_account_id", "to_account_id", "amount", "amount_kzt", "currency", "created_at"]
+    ).where(F.col("created_at") >= F.lit(first_day))
+    sides = F.array(
+        F.struct(F.col("from_account_id").alias("account_id"), F.lit(-1).alias("sign")),
+        F.struct(F.col("to_account_id").alias("account_id"), F.lit(1).alias("sign")),
+    )
+    legs = (
+        txns.select(
+            F.explode(sides).alias("side"), "created_at",
+            F.coalesce(trim_upper("currency"), F.lit(BASE_CURRENCY)).alias("paid_in"),
+            F.when(F.col("currency").isNull(), F.col("amount_kzt")).otherwise(F.col("amount")).alias("paid"),
+        )
+        .select("side.*", "created_at", "paid_in", "paid")
+        .join(accounts.select("account_id", trim_upper("currency").alias("held_in")), "account_id")
+    )
+    segments, small = resolved_segments(fx_rates)
+    looked = lookup_rate(legs, segments, F.col("paid_in"), F.col("held_in"), F.col("created_at"), broadcastable=small)
+    moved = F.when(F.col("paid_in") == F.col("held_in"), F.col("paid")).otherwise(
+        F.round(F.col("paid") * F.col("fx_rate"), 2)
+    ).cast("decimal(24,2)")
+    # Days after the last reported one act together, as the day after it.
+    day = F.least(F.to_date("created_at"), F.lit(last_day + dt.timedelta(days=1)))
+    nets = looked.groupBy("account_id", day.alias("day")).agg(
+        F.when(F.count_if(moved.isNull()) == 0, F.sum(moved * F.col("sign"))).cast("decimal(38,2)").alias("net")
+    )
+    days = F.sequence(F.lit(first_day), F.lit(last_day + dt.timedelta(days=1)), F.expr("INTERVAL 1 DAY"))
+    by_day = nets.groupBy("account_id").agg(F.map_from_entries(F.collect_list(F.struct("day", "net"))).alias("nets"))
+    grid = accounts.join(by_day, "account_id", "left").select("account_id", "balance", "nets", F.explode(days).alias("day"))
+    zero = F.lit(0).cast("decimal(38,2)")
+    quiet = F.col("nets").isNull() | ~F.map_contains_key("nets", F.col("day"))
+    later = Window.partitionBy("account_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    net = F.when(quiet, zero).otherwise(F.try_element_at("nets", F.col("day")))
+    history = grid.withColumn("net_change", net).withColumn(
+        "balance",
+        F.when(
+            F.count_if(F.col("net_change").isNull()).over(later) == 0,
+            F.col("balance") - F.coalesce(F.sum("net_change").over(later), zero),
+        ).cast("decimal(38,2)"),
+    )
+    return history.where(F.col("day") <= F.lit(last_day)).select("account_id", "day", "net_change", "balance")
+
+
 def daily_rate_matrix(fx_rates: DataFrame, start: dt.date = dt.date(2026, 1, 1),
                       end: dt.date = dt.date(2026, 3, 31),
                       currencies: list[str] | None = None) -> DataFrame:

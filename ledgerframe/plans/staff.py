@@ -23,6 +23,19 @@ def _dec0(precision: int, scale: int):
     return F.lit(0).cast(f"decimal({precision},{scale})")
 
 
+def employee_extract(staff: DataFrame, departments: DataFrame, inactive: str = "Inactive") -> DataFrame:
+    """The staff extract in the employee table's layout; NULL where it supplies nothing.
+
+    Inactive employees leave their department, so theirs is not supplied either.
+    """
+    named = staff.join(departments.select("dept_id", "dept_name"), "dept_id", "left")
+    left_it = F.coalesce(F.col("status") == inactive, F.lit(False))
+    return named.select(
+        "employee_id", "first_name", "last_name", F.when(~left_it, F.col("dept_name")).alias("department"),
+        "salary", "hire_date", "status",
+    )
+
+
 def employee_details(staff: DataFrame, departments: DataFrame) -> DataFrame:
     """Each employee with department name, location and a salary grade."""
     grade = (
