@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.operators.asof import lookup_rate, rate_segments, rates_at
 from ledgerframe.operators.bands import join_time_band
-from ledgerframe.operators.graph import chain_roots, reachable
+from ledgerframe.operators.graph import chain_roots, components, reachable
 from ledgerframe.operators.ranking import rank_desc, top_k_with_ties
 from ledgerframe.operators.versions import latest_versions, versions_of_matches
 
@@ -158,3 +158,9 @@ def test_rate_lookup_without_broadcast_matches(spark):
     shuffled = {r.id: r.fx_rate_id for r in lookup_rate(*args, broadcastable=False).collect()}
     broadcast = {r.id: r.fx_rate_id for r in lookup_rate(*args, broadcastable=True).collect()}
     assert shuffled == broadcast and any(v is not None for v in shuffled.values())
+
+
+def test_components_of_a_long_chain(spark):
+    links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
+    found = {r.id: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
