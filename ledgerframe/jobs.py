@@ -464,7 +464,7 @@ def _payroll_run(spark: SparkSession, base_dir: str) -> str:
     storage.write_table(payroll.payroll_batch(t.payroll_batches, t.accounts, t.holders), f"{run}/outcomes")
     outcomes = spark.read.parquet(f"{run}/outcomes")
     max_id = t.ledger.agg(F.max("transaction_id")).first()[0] or 0
-    rows, next_accounts = payroll.payroll_postings(outcomes, t.accounts, max_id)
+    rows, next_accounts = payroll.payroll_postings(outcomes, t.accounts, t.fx_rates, max_id)
     storage.write_table(rows, f"{run}/ledger_additions")
     storage.write_table(next_accounts, f"{run}/accounts")
     return run

@@ -29,6 +29,10 @@ from ledgerframe.session import cut_lineage
 SEGMENT_BROADCAST_ROWS = 200_000
 
 
+def _month(c: Column) -> Column:
+    return F.trunc(F.to_date(c), "month")
+
+
 def normalized_rates(fx_rates: DataFrame) -> DataFrame:
     """Rates with currencies trimmed and upper-cased."""
     return fx_rates.select(
@@ -44,23 +48,30 @@ def rate_segments(fx_rates: DataFrame) -> DataFrame:
 
     ``seg_end`` is NULL for the last, open-ended segment. Instants covered by
     no version have no segment.
+
+    An open-ended version can win only until the next open-ended one starts, so it is
+    cut there. Versions and segment starts then meet by month, not as all pairs of a
+    currency pair.
     """
-    rates = normalized_rates(fx_rates)
     pair = ["from_currency", "to_currency"]
-    points = (
-        rates.select(*pair, F.col("valid_from").alias("p"))
-        .union(
-            rates.where(F.col("valid_to").isNotNull()).select(
-                *pair, (F.col("valid_to") + F.expr("INTERVAL '0.000001' SECOND")).alias("p")
-            )
-        )
-        .distinct()
+    is_open = F.col("valid_to").isNull()
+    following = Window.partitionBy(*pair, is_open).orderBy("valid_from", "rate_id")
+    until = F.when(is_open, F.lead("valid_from").over(following)).otherwise(
+        F.col("valid_to") + F.expr("INTERVAL '0.000001' SECOND")
     )
+    rates = normalized_rates(fx_rates).withColumn("until", until).where(
+        F.col("until").isNull() | (F.col("until") > F.col("valid_from"))
+    )
+    points = rates.select(*pair, F.explode(F.array("valid_from", "until")).alias("p")).where("p IS NOT NULL").distinct()
     w = Window.partitionBy(*pair).orderBy("p")
-    segments = points.select(*pair, F.col("p").alias("seg_start"), F.lead("p").over(w).alias("seg_end"))
-    covering = segments.join(rates, pair).where(
-        (F.col("valid_from") <= F.col("seg_start"))
-        & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("seg_start")))
+    segments = points.select(
+        *pair, F.col("p").alias("seg_start"), F.lead("p").over(w).alias("seg_end"), _month(F.col("p")).alias("_m")
+    )
+    last = points.groupBy(*pair).agg(F.max("p").alias("_last"))
+    months = F.sequence(_month(F.col("valid_from")), _month(F.coalesce("until", "_last")), F.expr("INTERVAL 1 MONTH"))
+    by_month = rates.join(last, pair).withColumn("_m", F.explode(months))
+    covering = segments.join(by_month, [*pair, "_m"]).where(
+        (F.col("valid_from") <= F.col("seg_start")) & (F.col("until").isNull() | (F.col("until") > F.col("seg_start")))
     )
     winner = F.max(F.struct("valid_from", "rate_id", "rate")).alias("w")
     return covering.groupBy(*pair, "seg_start", "seg_end").agg(winner).select(
@@ -130,18 +141,15 @@ def lookup_rate(
     # Facts and segments meet by pair and month, so one pair is not one partition. A
     # fact after the last month with a rate change is looked up in that month, which
     # every open segment reaches.
-    def month(c: Column) -> Column:
-        return F.trunc(F.to_date(c), "month")
-
-    last = segments.agg(F.max(month(F.greatest("seg_start", "seg_end")))).first()[0]
+    last = segments.agg(F.max(_month(F.greatest("seg_start", "seg_end")))).first()[0]
     last_month = F.lit(last).cast("date")
     months = F.sequence(
-        month(F.col(f"_{prefix}_s0")),
-        F.coalesce(month(F.col(f"_{prefix}_s1")), last_month),
+        _month(F.col(f"_{prefix}_s0")),
+        F.coalesce(_month(F.col(f"_{prefix}_s1")), last_month),
         F.expr("INTERVAL 1 MONTH"),
     )
     s = s.withColumn(f"_{prefix}_m", F.explode(months))
-    f = f.withColumn(f"_{prefix}_fm", F.least(month(F.col(f"_{prefix}_at")), last_month))
+    f = f.withColumn(f"_{prefix}_fm", F.least(_month(F.col(f"_{prefix}_at")), last_month))
     same_month = F.col(f"_{prefix}_fm") == F.col(f"_{prefix}_m")
     joined = f.join(F.broadcast(s) if broadcastable else s, cond & same_month, "left").drop(
         f"_{prefix}_fm", f"_{prefix}_m"

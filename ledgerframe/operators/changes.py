@@ -45,8 +45,14 @@ def insert_serial(table: DataFrame, rows: DataFrame, id_col: str, order: Sequenc
 
 
 def insert_if_absent(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append only rows whose key is not in the table yet (idempotent)."""
-    fresh = rows.join(table.select(*keys), list(keys), "left_anti").dropDuplicates(list(keys))
+    """Append only rows whose key is not in the table yet (idempotent).
+
+    Repeated incoming rows are appended once. Different rows for one new key are
+    rejected, as one of them would otherwise be lost at random.
+    """
+    fresh = rows.select(*table.columns).join(table.select(*keys), list(keys), "left_anti").distinct()
+    if fresh.dropna(subset=list(keys)).groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
+        raise ValueError(f"different new rows share the key {', '.join(keys)}")
     return insert_rows(table, fresh)
 
 

@@ -69,14 +69,21 @@ def write_sorted(df: DataFrame, key: str, path: str, files: int | None = None) -
 def write_partitioned(df: DataFrame, column: str, expr, path: str) -> str:
     """Add a derived ``column`` and write one folder per value, for partition pruning."""
     out = df.withColumn(column, expr)
-    # Cluster rows of one value together so each value folder gets few files.
-    return write_table(out.repartition(column), path, partition_by=[column])
+    # Rows of one value come together, so each folder gets few files; a value with very
+    # many rows is split over several tasks.
+    return write_table(out.hint("rebalance", column), path, partition_by=[column])
 
 
 def write_bucketed(df: DataFrame, key: str, buckets: int, table: str, path: str) -> str:
-    """Catalog table bucketed and sorted by ``key``: later joins on ``key`` skip the shuffle."""
+    """Catalog table bucketed and sorted by ``key``: later joins on ``key`` skip the shuffle.
+
+    Rows of one bucket are brought together first, so tasks do not each write a file
+    for every bucket; a very large bucket is split over several tasks.
+    """
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
     (
-        df.write.mode("errorifexists")
+        df.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+        .write.mode("errorifexists")
         .format("parquet")
         .bucketBy(buckets, key)
         .sortBy(key)

@@ -48,7 +48,7 @@ def end_of_day_close(spark: SparkSession, requests: DataFrame, batches: DataFram
     max_id = spark.read.parquet(paths["ledger_additions"]).agg(F.max("transaction_id")).first()[0]
     if max_id is None:
         max_id = ledger.agg(F.max("transaction_id")).first()[0] or 0
-    rows, next_accounts = payroll.payroll_postings(spark.read.parquet(pay_out), settled_accounts, max_id)
+    rows, next_accounts = payroll.payroll_postings(spark.read.parquet(pay_out), settled_accounts, fx_rates, max_id)
     outputs.append(("payroll.ledger_additions", storage.write_table(rows, f"{run_dir}/payroll/ledger_additions")))
     outputs.append(("accounts", storage.write_table(next_accounts, f"{run_dir}/accounts")))
     outputs.append(("payroll.summary", storage.materialize(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.scalar import percent_of, trim_upper
 from ledgerframe.operators.asof import lookup_rate, rates_at, resolved_segments
 from ledgerframe.operators.ranking import rank_desc, top_k_with_ties
-from ledgerframe.operators.versions import completed_transactions, current_transactions
+from ledgerframe.operators.versions import completed_transactions, current_transactions, versions_of_matches
 
 BASE_CURRENCY = "KZT"
 # Account currencies the bank converts into KZT for holdings.
@@ -70,10 +70,11 @@ def customer_balance_summary(holders: DataFrame, accounts: DataFrame, fx_rates:
                              ledger: DataFrame, as_of: dt.datetime = REPORT_TIME) -> DataFrame:
     """Per customer: active accounts, KZT holdings, account list, today's limit use, rank."""
     totals = customer_totals(holders, accounts, fx_rates, as_of)
-    txns = completed_transactions(ledger, ["from_account_id", "amount_kzt", "created_at"])
-    today = txns.where(
-        (F.to_date("created_at") == F.lit(as_of.date())) & F.col("from_account_id").isNotNull()
-    )
+    day = as_of.date()
+    is_today = (F.col("created_at") >= F.lit(day)) & (F.col("created_at") < F.lit(day + dt.timedelta(days=1)))
+    near = versions_of_matches(ledger, is_today & (F.col("status") == "completed"))
+    txns = completed_transactions(near, ["from_account_id", "amount_kzt", "created_at"])
+    today = txns.where(is_today & F.col("from_account_id").isNotNull())
     outflow = (
         today.groupBy(F.col("from_account_id").alias("account_id")).agg(F.sum("amount_kzt").alias("_o"))
         .join(accounts.select("account_id", "customer_id"), "account_id")

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from ledgerframe.functions.scalar import account_key, trim_upper
 from ledgerframe.operators.ranking import value_ranks
+from ledgerframe.plans.settlement import with_base_rate
 
 DEFAULT_DESCRIPTION = "salary payment"
 
@@ -157,26 +158,27 @@ def payroll_summary(batches: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def payroll_postings(outcomes: DataFrame, accounts: DataFrame, max_id: int) -> tuple[DataFrame, DataFrame]:
+def payroll_postings(outcomes: DataFrame, accounts: DataFrame, fx_rates: DataFrame,
+                     max_id: int) -> tuple[DataFrame, DataFrame]:
     """(ledger rows, next accounts) for the paid items.
 
     Each paid item becomes a completed transfer from the company account to
     the payee, described by the item's description or a default. Transaction
     ids follow ``max_id`` densely in (batch_id, position) order, numbered by
-    the distributed ranking rather than a single-partition window.
+    the distributed ranking rather than a single-partition window. ``amount_kzt`` is
+    NULL only where no rate into KZT was valid.
     """
     paid = outcomes.where(F.col("error_code").isNull()).withColumn("_order", F.struct("batch_id", "position"))
     ranks = value_ranks(paid.select("_order"), "_order", descending=False)
-    numbered = paid.join(ranks, "_order")
-    kzt = F.col("company_currency") == "KZT"
+    numbered = with_base_rate(paid.join(ranks, "_order"), fx_rates, "company_currency", "submitted_at")
     rows = numbered.select(
         (F.lit(max_id) + F.col("_rank")).cast("bigint").alias("transaction_id"),
         F.col("company_account_id").alias("from_account_id"),
         F.col("payee_account_id").alias("to_account_id"),
         F.col("amount").cast("decimal(12,2)").alias("amount"),
         F.col("company_currency").alias("currency"),
-        F.when(kzt, F.lit(1)).cast("decimal(10,6)").alias("exchange_rate"),
-        F.when(kzt, F.col("amount")).cast("decimal(12,2)").alias("amount_kzt"),
+        F.col("base_rate").alias("exchange_rate"),
+        F.round(F.col("amount") * F.col("base_rate"), 2).cast("decimal(12,2)").alias("amount_kzt"),
         F.lit("transfer").alias("type"),
         F.lit("completed").alias("status"),
         F.col("submitted_at").alias("created_at"),

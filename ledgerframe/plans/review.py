@@ -45,51 +45,50 @@ def sample_ledger_for_review(ledger: DataFrame, fraction: float = 0.01, min_per_
     )
 
 
-FEATURES = ["log_amount", "amount_z", "amount_to_max", "hour_debits", "night", "foreign"]
+FEATURES = ["amount_z", "amount_to_max", "hour_count", "night", "foreign"]
 
 
-def transaction_features(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per completed debit: features from the sending account's history, and a rule label.
+def transaction_features(txns: DataFrame) -> DataFrame:
+    """Per completed transaction: features from its account's history, and a rule label.
 
-    History features come from per-account and per-(account, hour) aggregates
-    joined back to the debits, so no per-account window or sort is needed.
+    The account is the sender's, or the receiver's of a deposit. History features come
+    from per-account and per-(account, hour) aggregates joined back, so no per-account
+    window or sort is needed. The amount itself is no feature, because it decides the
+    label; its place among the account's amounts is.
     """
-    # One de-duplication feeds the features and both rule labels.
-    base = cut_lineage(completed_transactions(ledger, [*alerts.ALERT_COLUMNS, "currency"]))
-    txns = base.where(F.col("from_account_id").isNotNull() & F.col("amount_kzt").isNotNull())
-    per_account = txns.groupBy("from_account_id").agg(
-        F.avg("amount_kzt").cast("double").alias("_mean"),
-        F.stddev_pop(F.col("amount_kzt").cast("double")).alias("_std"),
-        F.max("amount_kzt").cast("double").alias("_max"),
-    )
-    per_hour = txns.groupBy("from_account_id", hour_start("created_at").alias("_hour")).agg(
-        F.count(F.lit(1)).alias("hour_debits")
-    )
-    pairs = alerts.rapid_from(base)
+    pairs = alerts.rapid_from(txns)
     flagged = (
-        alerts.large_from(base).select("transaction_id")
+        alerts.large_from(txns).select("transaction_id")
         .union(pairs.select("transaction_id"))
         .union(pairs.select(F.col("next_transaction_id").alias("transaction_id")))
         .distinct()
         .withColumn("label", F.lit(1.0))
     )
-    amount = F.col("amount_kzt").cast("double")
+    amount = F.coalesce(F.col("amount_kzt").cast("double"), F.lit(0.0))
+    # Transactions without any account share one history.
+    own = txns.select(
+        "transaction_id", "created_at", "currency", amount.alias("_amount"),
+        F.coalesce("from_account_id", "to_account_id", F.lit(0)).alias("account_id"),
+        hour_start("created_at").alias("_hour"),
+    )
+    per_account = own.groupBy("account_id").agg(
+        F.avg("_amount").alias("_mean"), F.stddev_pop("_amount").alias("_std"), F.max("_amount").alias("_max")
+    )
+    per_hour = own.groupBy("account_id", "_hour").agg(F.count("*").cast("double").alias("hour_count"))
+    deviation = F.try_divide(F.col("_amount") - F.col("_mean"), F.col("_std"))
     return (
-        txns.withColumn("_hour", hour_start("created_at"))
-        .join(per_account, "from_account_id")
-        .join(per_hour, ["from_account_id", "_hour"])
+        own.join(per_account, "account_id")
+        .join(per_hour, ["account_id", "_hour"])
         .join(flagged, "transaction_id", "left")
         .select(
-            "transaction_id", "from_account_id", "created_at", "amount_kzt",
-            F.log1p(F.greatest(amount, F.lit(0.0))).alias("log_amount"),
-            F.coalesce((amount - F.col("_mean")) / F.when(F.col("_std") > 0, F.col("_std")), F.lit(0.0)).alias("amount_z"),
-            F.coalesce(amount / F.when(F.col("_max") > 0, F.col("_max")), F.lit(0.0)).alias("amount_to_max"),
-            F.col("hour_debits").cast("double").alias("hour_debits"),
+            "transaction_id", "account_id", "created_at",
+            F.coalesce(deviation, F.lit(0.0)).alias("amount_z"),
+            F.coalesce(F.try_divide("_amount", "_max"), F.lit(0.0)).alias("amount_to_max"),
+            "hour_count",
             (F.hour("created_at") < 6).cast("double").alias("night"),
-            (F.upper(F.trim("currency")) != "KZT").cast("double").alias("foreign"),
-            F.coalesce(F.col("label"), F.lit(0.0)).alias("label"),
+            F.coalesce((F.upper(F.trim("currency")) != "KZT").cast("double"), F.lit(0.0)).alias("foreign"),
+            F.coalesce("label", F.lit(0.0)).alias("label"),
         )
-        .na.fill(0.0, subset=["foreign"])
     )
 
 
@@ -108,42 +107,47 @@ def fit_suspicion_model(features: DataFrame):
 
 
 def score_transactions(model, features: DataFrame) -> DataFrame:
+    """Each transaction's probability of being suspicious."""
     from pyspark.ml.functions import vector_to_array
 
-    return model.transform(features).select(
-        "transaction_id", "from_account_id", "created_at", "amount_kzt", "label",
-        vector_to_array("probability")[1].alias("score"),
-    )
+    return model.transform(features).select("transaction_id", vector_to_array("probability")[1].alias("score"))
 
 
 def learn_suspicion_scores(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Alerts of the suspicious-activity feed ranked by a learned suspicion score.
+    """All alerts ranked by a learned suspicion score, the most suspicious first.
 
-    A transaction alert takes its transaction's score; a frequent-debit alert
-    (customer and hour) takes the highest score among that hour's debits.
+    A large transaction takes its own score, a rapid pair the higher score of its two
+    debits, and a frequent hour the highest score among that customer's debits in it.
     """
-    feats = cut_lineage(transaction_features(ledger, accounts))
-    scored = score_transactions(fit_suspicion_model(feats), feats)
-    feed = alerts.suspicious_activity(ledger, accounts)
-    by_txn = scored.select("transaction_id", "score")
+    txns = cut_lineage(completed_transactions(ledger, [*alerts.ALERT_COLUMNS, "currency"]))
+    features = cut_lineage(transaction_features(txns))
+    scores = cut_lineage(score_transactions(fit_suspicion_model(features), features))
+    following = scores.select(F.col("transaction_id").alias("next_transaction_id"), F.col("score").alias("next_score"))
     owners = accounts.select(F.col("account_id").alias("from_account_id"), "customer_id")
-    by_hour = (
-        scored.join(owners, "from_account_id")
-        .groupBy("customer_id", hour_start("created_at").alias("created_at"))
-        .agg(F.max("score").alias("hour_score"))
+    columns = ["activity_type", "transaction_id", "customer_id", "created_at", "reason", "score"]
+
+    def labelled(alert: DataFrame, kind: str, reason: str) -> DataFrame:
+        return alert.withColumns({"activity_type": F.lit(kind), "reason": F.lit(reason)}).select(*columns)
+
+    large = alerts.large_from(txns).join(scores, "transaction_id").join(owners, "from_account_id", "left")
+    rapid = (
+        alerts.rapid_from(txns).join(scores, "transaction_id").join(following, "next_transaction_id")
+        .withColumn("score", F.greatest("score", "next_score"))
+        .join(owners, "from_account_id", "left")
     )
-    frequent_keys = alerts.flag_frequent(ledger, accounts).select(
-        "customer_id", F.col("hour_start").alias("created_at")
-    ).join(by_hour, ["customer_id", "created_at"])
-    ranked = (
-        feed.join(by_txn, "transaction_id", "left")
-        .join(frequent_keys.select("created_at", "hour_score").groupBy("created_at").agg(
-            F.max("hour_score").alias("hour_score")), "created_at", "left")
-        .withColumn("score", F.when(F.col("activity_type") == "frequent", F.col("hour_score"))
-                    .otherwise(F.col("score")))
-        .drop("hour_score")
+    busy = alerts.frequent_from(txns, accounts).select("customer_id", F.col("hour_start").alias("created_at"))
+    in_hour = (
+        txns.select("transaction_id", "from_account_id", hour_start("created_at").alias("created_at"))
+        .join(scores, "transaction_id")
+        .groupBy("from_account_id", "created_at").agg(F.max("score").alias("score"))
+        .join(owners, "from_account_id")
+        .groupBy("customer_id", "created_at").agg(F.max("score").alias("score"))
     )
-    return rank_desc(ranked, "score", "score_rank").select(
-        "activity_type", "transaction_id", "created_at", "reason", "from_account_id",
-        F.round("score", 6).alias("score"), "score_rank",
+    frequent = busy.join(in_hour, ["customer_id", "created_at"]).withColumn("transaction_id", F.lit(None).cast("bigint"))
+    ranked = (
+        labelled(large, "large", alerts.REASON_LARGE)
+        .unionByName(labelled(rapid, "rapid", alerts.REASON_RAPID))
+        .unionByName(labelled(frequent, "frequent", alerts.REASON_FREQUENT))
+        .withColumn("score", F.round("score", 6))
     )
+    return rank_desc(ranked, "score", "score_rank").select(*columns, "score_rank")

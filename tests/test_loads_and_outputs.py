@@ -191,3 +191,22 @@ def test_change_jobs_account_for_every_row(spark, data_root):
     deleted = report.where("deleted").count()
     assert next_holders.count() == holders.count() - deleted
     assert report.where("deleted AND blocking_accounts > 0").count() == 0
+
+
+def test_a_dominant_day_is_split_over_files(spark, scratch):
+    rows = spark.range(400_000, numPartitions=8).select(
+        "id", F.sha2(F.col("id").cast("string"), 256).alias("body"),
+        F.when(F.col("id") % 100 == 0, F.lit("2026-01-02")).otherwise(F.lit("2026-01-01")).alias("at"),
+    )
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4MB")
+    try:
+        path = storage.write_partitioned(rows, "day", F.col("at"), os.path.join(scratch, "dominant-day"))
+        storage.write_bucketed(rows, "id", 16, "dominant_day", os.path.join(scratch, "few-bucket-files"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = lambda *parts: [f for f in os.listdir(os.path.join(scratch, *parts)) if f.endswith(".parquet")]
+    assert len(files("dominant-day", "day=2026-01-01")) > 1
+    assert len(files("dominant-day", "day=2026-01-02")) <= 2
+    assert len(files("few-bucket-files")) <= 32
+    assert spark.read.parquet(path).count() == spark.table("dominant_day").count() == 400_000

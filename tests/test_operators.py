@@ -164,3 +164,23 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     found = {r.id: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
+
+
+def test_rates_where_many_versions_stay_open(spark):
+    rng = random.Random(5)
+    hour = dt.timedelta(hours=1)
+    rates = []
+    for i in range(60):
+        start = T0 + rng.randrange(2000) * hour
+        end = None if i % 2 else start + rng.randrange(-20, 1500) * hour
+        rates.append((i, "USD", "KZT", Decimal(i + 1), start, end))
+    facts = [(k, T0 + k * 7 * hour) for k in range(400)]
+    rdf = spark.createDataFrame(
+        rates, "rate_id long, from_currency string, to_currency string, rate decimal(10,6), "
+               "valid_from timestamp_ntz, valid_to timestamp_ntz")
+    fdf = spark.createDataFrame(facts, "id long, t timestamp_ntz")
+    got = lookup_rate(fdf, rate_segments(rdf), F.lit("USD"), F.lit("KZT"), F.col("t")).collect()
+    for r in got:
+        valid = [(v[4], v[0]) for v in rates if v[4] <= r.t and (v[5] is None or v[5] >= r.t)]
+        assert r.fx_rate_id == (max(valid)[1] if valid else None)
+    assert len(got) == len(facts)

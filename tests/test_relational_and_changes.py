@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import json_ops
@@ -90,6 +91,9 @@ def test_bulk_changes(spark):
     again = changes.insert_if_absent(emp, emp.where("id <= 2").unionByName(
         spark.createDataFrame([(9, "Z", 1, 1)], emp.schema)), ["id"])
     assert again.count() == 6 and changes.insert_if_absent(again, again, ["id"]).count() == 6
+    clash = spark.createDataFrame([(9, "Z", 1, 1), (9, "Y", 1, 1)], emp.schema)
+    with pytest.raises(ValueError, match="share the key"):
+        changes.insert_if_absent(emp, clash, ["id"])
     src = spark.createDataFrame([(1, 555)], "id long, new_salary int")
     upd = {r.id: r.salary for r in changes.update_from(emp, src, "id", {"salary": "new_salary"}).collect()}
     assert upd[1] == 555 and upd[2] == 200

@@ -8,7 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.versions import completed_transactions
-from ledgerframe.plans import review
+from ledgerframe.plans import alerts, review
 from ledgerframe.sources.tables import Tables
 
 
@@ -31,10 +31,22 @@ def test_sample_is_reproducible_and_covers_every_stratum(spark, data_root):
 def test_suspicion_model_generalises(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     t = Tables(spark, base)
-    feats = review.transaction_features(t.ledger, t.accounts)
+    txns = completed_transactions(t.ledger, [*alerts.ALERT_COLUMNS, "currency"])
+    feats = review.transaction_features(txns)
     train, test = feats.randomSplit([0.7, 0.3], seed=11)
     model = review.fit_suspicion_model(train)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
         model.transform(test)
     )
     assert test.where("label = 1").count() > 0 and auc > 0.8
+
+
+def test_every_alert_has_a_score_and_its_place(spark, sf_small):
+    t = Tables(spark, sf_small)
+    ranked = review.learn_suspicion_scores(t.ledger, t.accounts).collect()
+    kinds = lambda rows: sorted((r.activity_type, r.transaction_id or 0, r.created_at) for r in rows)
+    assert kinds(ranked) == kinds(alerts.suspicious_activity(t.ledger, t.accounts).collect())
+    scores = [r.score for r in ranked]
+    assert None not in scores
+    assert all(r.score_rank == 1 + sum(s > r.score for s in scores) for r in ranked)
+    assert all(r.customer_id is not None for r in ranked if r.activity_type == "frequent")
