@@ -15,7 +15,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerframe import jobs
 from ledgerframe.plans import settlement
+from ledgerframe.sources.tables import Tables
 
 T0 = dt.datetime(2026, 3, 10, 9, 0, 0)
 
@@ -201,3 +203,17 @@ def test_posting_conserves_money(spark):
     )
     rows = settlement.check_conservation(frames[1], posted, outcomes).collect()
     assert rows and all(r.consistent for r in rows)
+
+
+def test_posted_rows_carry_the_rate_used(spark, sf_small):
+    """Every new ledger row has a rate and a KZT amount that agree with its amount."""
+    t = Tables(spark, sf_small)
+    run = jobs._payroll_run(spark, sf_small)
+    settled = jobs._settlement_run(spark, sf_small)["ledger_additions"]
+    for path in (f"{run}/ledger_additions", settled):
+        rows = spark.read.parquet(path).collect()
+        assert rows
+        for r in rows:
+            assert (r.currency.strip().upper() == "KZT") <= (r.exchange_rate == 1)
+            assert abs(r.amount * r.exchange_rate - r.amount_kzt) <= Decimal("0.005")
+    assert t.ledger.schema["amount_kzt"].dataType == spark.read.parquet(settled).schema["amount_kzt"].dataType
