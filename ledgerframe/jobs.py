@@ -32,7 +32,7 @@ from ledgerframe.plans import (
     tracing,
     upkeep,
 )
-from ledgerframe.session import new_run_dir
+from ledgerframe.session import cut_lineage, new_run_dir
 from ledgerframe.operators.versions import current_transactions
 from ledgerframe.sources.tables import Tables
 
@@ -527,15 +527,10 @@ def export_daily_report_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The read-back is compared with the report and the job fails on any difference.
     """
-    report = ledger_reports.daily_transaction_report(Tables(spark, base_dir).ledger)
+    report = cut_lineage(ledger_reports.daily_transaction_report(Tables(spark, base_dir).ledger))
     path = storage.export_csv(report, f"{new_run_dir(spark, 'daily_report_csv')}/report")
     back = storage.read_csv(spark, path, report.schema)
-    # The reader folds an empty string into NULL; compare with the same folding.
-    folded = report.select(*[
-        F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name) if f.dataType.simpleString() == "string"
-        else F.col(f.name) for f in report.schema.fields
-    ])
-    if back.exceptAll(folded).limit(1).count() or folded.exceptAll(back).limit(1).count():
+    if back.exceptAll(report).limit(1).count() or report.exceptAll(back).limit(1).count():
         raise RuntimeError(f"CSV read-back of {path} differs from the report")
     return back
 

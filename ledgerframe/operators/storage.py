@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -119,7 +120,14 @@ def export_csv(df: DataFrame, path: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a folder written by ``export_csv`` back with a declared schema."""
-    # On read, an empty quoted field is the empty string and an empty unquoted one NULL.
-    options = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
-    return spark.read.options(**options).schema(schema).csv(path)
+    """Read a folder written by ``export_csv`` back with a declared schema.
+
+    An empty quoted field is the empty string, an empty unquoted one NULL. The reader
+    would turn both into NULL, so it first gives quoted ones a marker.
+    """
+    marker = "\x01empty\x01"
+    rows = spark.read.options(**{**CSV_OPTIONS, "emptyValue": marker}).schema(schema).csv(path)
+    return rows.select(*[
+        F.when(F.col(f.name) == marker, "").otherwise(F.col(f.name)).alias(f.name) if f.dataType == T.StringType() else F.col(f.name)
+        for f in rows.schema.fields
+    ])

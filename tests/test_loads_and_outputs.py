@@ -91,18 +91,20 @@ def test_payroll_batch_codes(spark):
 
 def test_csv_round_trip_keeps_quotes_commas_and_spaces(spark, scratch):
     df = spark.createDataFrame(
-        [(dt.date(2026, 1, 1), ' a, "b" ', Decimal("1.50"), None), (dt.date(2026, 1, 2), "", Decimal("-2.00"), 3)],
+        [
+            (dt.date(2026, 1, 1), ' a, "b" ', Decimal("1.50"), None),
+            (dt.date(2026, 1, 2), "", Decimal("-2.00"), 3),
+            (dt.date(2026, 1, 3), None, None, 4),
+        ],
         "d date, s string, m decimal(10,2), n bigint",
     )
     path = storage.export_csv(df, os.path.join(tempfile.mkdtemp(dir=scratch), "out"))
     back = storage.read_csv(spark, path, df.schema)
     text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
     assert '" a, ""b"" "' in text and text.startswith("d,s,m,n")
-    # The empty string is written quoted and NULL as an empty field; Spark's reader
-    # folds both into NULL, so the read-back is compared with that folding.
+    # The empty string is written quoted and NULL as an empty field.
     assert '2026-01-02,"",-2.00,3' in text and "2026-01-01,\" a, \"\"b\"\" \",1.50," in text
-    folded = df.withColumn("s", F.when(F.col("s") != "", F.col("s")))
-    assert sorted(back.collect()) == sorted(folded.collect())
+    assert back.orderBy("d").collect() == df.orderBy("d").collect()
 
 
 def test_sorted_layout_files_do_not_overlap(spark, scratch):
