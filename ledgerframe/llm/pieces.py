@@ -1,14 +1,18 @@
 """Encoding of texts into the pieces of a SentencePiece model, and decoding.
 
-An Aho-Corasick automaton over all pieces passes once over a text. At each position
-it reports every piece that ends there, and the best score up to that position is
-the best among these pieces' scores plus the best score at their beginnings
-(Viterbi). A character that no piece covers is written as its UTF-8 bytes.
+An Aho-Corasick automaton over all pieces passes once over a text and reports, at
+each position, every piece that ends there. Which of them is taken depends on how
+the model was trained; either way the ids are those of the model's own library.
 
-The result is the segmentation with the highest sum of the model's scores. For a
-unigram model this is what its library gives; for a model trained by merging pairs,
-the library replays the merges instead and may cut a word differently. Decoding is
-exact for either.
+* Merged pairs (BPE): scores are ranks of merges. A piece is taken if the merges
+  leave it whole next to the piece before it. Merges inside two neighbours don't
+  depend on the text around them, so this holds for exactly one piece per position,
+  and the pieces taken are those that merging the whole text would leave.
+* Unigram: scores are logarithms of probabilities, and the pieces with the highest
+  sum are taken (Viterbi).
+
+A character that no piece covers is written as its UTF-8 bytes. So is the character
+▁, which the library would turn into a space: decoding restores every text.
 
 No piece goes on after a space or spans a line break, so texts are cut there and
 the parts, mostly words, are encoded once per worker.
@@ -16,6 +20,7 @@ the parts, mostly words, are encoded once per worker.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -24,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-#: Parts kept by a worker, and the length up to which parts are kept.
+#: Parts (and pairs of neighbours) kept by a worker, and the length up to which parts are kept.
 KEPT_PARTS = 400_000
 KEPT_CHARS = 40
 
@@ -43,7 +48,9 @@ class PieceCodec(dict):
         pieces = [model.id_to_piece(i).replace("▁", " ") for i in range(size)]
         self.byte_ids, texts = {}, []
         self.automaton = ahocorasick.Automaton()
-        lowest = 0.0
+        self.ids: dict[str, int] = {}
+        self.scores: dict[str, float] = {}
+        self.neighbours: dict[tuple[str, str], bool] = {}
         for i, piece in enumerate(pieces):
             if model.is_byte(i):
                 value = int(piece[3:-1], 16)
@@ -53,31 +60,74 @@ class PieceCodec(dict):
                 texts.append(b"")
             else:
                 texts.append(piece.encode())
-                self.automaton.add_word(piece, (len(piece), model.get_score(i), i))
-                lowest = min(lowest, model.get_score(i))
+                self.automaton.add_word(piece, piece)
+                self.ids[piece], self.scores[piece] = i, model.get_score(i)
         if len(self.byte_ids) < 256:
             raise ValueError("this model has no byte pieces, so some texts can't be restored")
         if any(" " in piece.lstrip(" ") or "\n" in piece for piece in pieces):
             raise ValueError("a piece of this model spans a space or line break")
         self.automaton.make_automaton()
-        self.unknown_score = lowest - 10
+        self.unknown_score = min(self.scores.values()) - 10
+        merged = all(score.is_integer() for score in self.scores.values())
+        self._last_lengths = self._merged_lengths if merged else self._best_lengths
         self.text = np.frombuffer(b"".join(texts), np.uint8)
         self.length = np.array([len(t) for t in texts], np.int64)
         self.start = np.concatenate([[0], np.cumsum(self.length)[:-1]])
         self.parts = re.compile(r"\n| *[^ \n]+| +")
 
     def __missing__(self, part: str) -> bytes:
-        ids = np.array(self._best_pieces(part), np.int32).tobytes()
+        ids = np.array(self._cut(part), np.int32).tobytes()
         if len(part) <= KEPT_CHARS:
             if len(self) >= KEPT_PARTS:
                 self.clear()
             self[part] = ids
         return ids
 
-    def _best_pieces(self, part: str) -> list[int]:
-        n = len(part)
-        score = [0.0] + [None] * n
-        came: list[tuple[int, int]] = [(0, -1)] * (n + 1)
+    def _cut(self, part: str) -> list[int]:
+        lengths, n = self._last_lengths(part), len(part)
+        ids: list[int] = []
+        while n:
+            piece = part[n - lengths[n] : n]
+            if piece in self.ids:
+                ids.append(self.ids[piece])
+            else:
+                ids += [self.byte_ids[b] for b in reversed(piece.encode())]
+            n -= lengths[n]
+        return ids[::-1]
+
+    def _merged_lengths(self, part: str) -> list[int]:
+        """Length of the last piece of each beginning of ``part``, by the model's merges."""
+        lengths = [0] + [1] * len(part)
+        for last, piece in self.automaton.iter(part):
+            end, begin = last + 1, last + 1 - len(piece)
+            if lengths[end] == 1 < len(piece) and self._stay(part[begin - lengths[begin] : begin], piece):
+                lengths[end] = len(piece)
+        return lengths
+
+    def _stay(self, left: str, right: str) -> bool:
+        """Whether merging the characters of ``left + right`` ends with these two."""
+        known = self.neighbours.get((left, right))
+        if known is None:
+            if len(self.neighbours) >= KEPT_PARTS:
+                self.neighbours.clear()
+            known = self.neighbours[left, right] = self._merge(left + right) == [x for x in (left, right) if x]
+        return known
+
+    def _merge(self, text: str) -> list[str]:
+        """``text`` after all merges: the best score first, the leftmost among equals."""
+        symbols = list(text)
+        while True:
+            scores = [self.scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
+            best = max(scores, default=-math.inf)
+            if best == -math.inf:
+                return symbols
+            k = scores.index(best)
+            symbols[k : k + 2] = [symbols[k] + symbols[k + 1]]
+
+    def _best_lengths(self, part: str) -> list[int]:
+        """Length of the last piece of each beginning of ``part``, by the highest sum of scores."""
+        score = [0.0] + [-math.inf] * len(part)
+        lengths = [0] + [1] * len(part)
         done = 0
 
         def close(upto: int) -> None:
@@ -86,25 +136,15 @@ class PieceCodec(dict):
             while done < upto:
                 done += 1
                 unknown = score[done - 1] + self.unknown_score
-                if score[done] is None or score[done] < unknown:
-                    score[done], came[done] = unknown, (done - 1, -1)
-
-        for last, (length, own, piece) in self.automaton.iter(part):
-            if last > done:
-                close(last)
-            total = score[last + 1 - length] + own
-            if score[last + 1] is None or total > score[last + 1]:
-                score[last + 1], came[last + 1] = total, (last + 1 - length, piece)
-        close(n)
-        ids: list[int] = []
-        while n:
-            begin, piece = came[n]
-            if piece >= 0:
-                ids.append(piece)
-            else:
-                ids += [self.byte_ids[b] for b in reversed(part[begin:n].encode())]
-            n = begin
-        return ids[::-1]
+                if score[done] < unknown:
+                    score[done], lengths[done] = unknown, 1
+
+        for last, piece in self.automaton.iter(part):
+            close(last)
+            total = score[last + 1 - len(piece)] + self.scores[piece]
+            if total > score[last + 1]:
+                score[last + 1], lengths[last + 1] = total, len(piece)
+        return lengths
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as 32-bit integers; a space in front marks the first word."""
