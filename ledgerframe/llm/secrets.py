@@ -22,6 +22,12 @@ from ledgerframe.session import cut_lineage
 
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
 
+#: The next candidate of a word that holds a digit, and what stands between it and the last one.
+NEXT_CANDIDATE = r"(?s)\G(.*?)((?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])" + CANDIDATE + ")"
+
+#: Characters of a neighbouring word that count as near.
+NEAR_CHARS = 200
+
 #: Words near a candidate that speak for a credential, and for something else.
 CREDENTIAL_WORDS = r"(?i)passw|pwd|secret|token|credential|api.?key|access.?key|auth"
 OTHER_WORDS = r"(?i)sha\d|md5|commit|checksum|digest|revision|uuid|build|etag"
@@ -37,21 +43,25 @@ FEATURES = [
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """One row per candidate: ``id``, ``path``, ``at`` (its word's position), ``candidate`` and its surroundings."""
-    near = lambda k: F.coalesce(F.get("w", F.col("at") + k), F.lit(""))
+    """One row per candidate: ``id``, ``path``, ``at`` (its word's position), ``candidate`` and its surroundings.
+
+    A word can hold many candidates, as in JSON without spaces, rows of CSV and URLs.
+    """
+    side = lambda k: F.right if k < 0 else F.left
+    near = lambda k: F.coalesce(side(k)(F.get("w", F.col("at") + k), F.lit(NEAR_CHARS)), F.lit(""))
+    found = lambda group: F.regexp_extract_all("word", F.lit(NEXT_CANDIDATE), F.lit(group))
     return (
         docs.where(F.col(text_col).rlike(CANDIDATE))
         .select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), words(F.col(text_col)).alias("w"))
         .select("id", "path", "w", F.posexplode("w").alias("at", "word"))
         .where((F.length("word") >= 16) & F.col("word").rlike("[0-9]"))
-        .withColumn("candidate", F.regexp_extract("word", CANDIDATE, 0))
-        .where(F.col("candidate").rlike("[0-9]"))
         .select(
-            "id", "path", "at", "candidate",
-            F.split_part("word", "candidate", F.lit(1)).alias("joined"),
+            "id", "path", "at",
+            F.arrays_zip(found(1).alias("joined"), found(2).alias("candidate")).alias("found"),
             F.concat_ws(" ", near(-2), near(-1)).alias("before"),
             F.concat_ws(" ", near(-4), near(-3), near(1), near(2)).alias("around"),
         )
+        .select("id", "path", "at", F.inline("found").alias("joined", "candidate"), "before", "around")
     )
 
 
