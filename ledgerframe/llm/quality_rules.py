@@ -1,13 +1,18 @@
 """Quality rules whose cutoffs carry a statistical guarantee.
 
 Four ratios describe a text: symbols per word, repeated lines per line, repeated
-words per word, and mean word length. A rule rejects a document whose ratio lies
-above a cutoff. For each stratum (a language, say) and each ratio, labelled good
-documents tell how many of them every cutoff on a fixed grid would reject; the
-lowest cutoff is taken whose share of false rejections is shown, by an exact
-binomial test, to stay below its part of ``max_false_rejects``. The test level is
-divided by the number of all tests, so that all chosen cutoffs hold together
-with probability ``1 - error``.
+words per word, and mean word length. A rule rejects a document if any ratio lies
+above its cutoff. RULES is a fixed sequence of such rules, each a little stricter
+than the one before. For each stratum (a language, say), labelled good documents
+tell how many of them every rule would reject. An exact binomial test shows whether
+that share stays below ``max_false_rejects``. The rules are tested from the loosest
+on, up to the first that fails, and the last one that passed holds.
+
+As the sequence is fixed and ends at the first failure, a wrong rule is only chosen
+if the first wrong one passes its test. The test level is therefore divided by the
+number of strata alone, and all chosen rules hold together with probability
+``1 - error``. With four strata, about 220 good labels are enough for a rule that
+rejects none of them.
 
 A stratum with too few labels to show anything gets no cutoff and loses nothing.
 """
@@ -15,6 +20,8 @@ A stratum with too few labels to show anything gets no cutoff and loses nothing.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +31,7 @@ from ledgerframe.session import cut_lineage
 
 WINDOW = 5
 
-#: Cutoffs tried for each ratio, strictest first.
+#: Cutoffs of each ratio, strictest first.
 GRIDS = {
     "symbols_per_word": [0.02, 0.05, 0.1, 0.2, 0.5, 1.0],
     "dup_line_share": [0.05, 0.1, 0.2, 0.3, 0.5],
@@ -33,6 +40,22 @@ GRIDS = {
 }
 
 
+def _rules() -> list[dict[str, float]]:
+    """Cutoffs of each rule, loosest rule first.
+
+    Symbols and long words are rare in good texts, so their cutoffs are tightened
+    first. Some repetition is common, so those cutoffs follow, in turns.
+    """
+    symbols, lines, repeats, chars = ([(ratio, cut) for cut in reversed(grid)] for ratio, grid in GRIDS.items())
+    rules: list[dict[str, float]] = [{}]
+    for ratio, cut in [*symbols, *chars, *(step for both in zip(lines, repeats, strict=True) for step in both)]:
+        rules.append(rules[-1] | {ratio: cut})
+    return rules[1:]
+
+
+RULES = _rules()
+
+
 def _repeat_words(w: Column) -> Column:
     """Words covered by five-word windows that occur at least twice in the text."""
     hashes = F.transform(
@@ -127,32 +150,25 @@ def binomial_tail(hits: Column, trials: Column, share: float) -> Column:
     return F.when(hits < n * share, tail).otherwise(F.lit(1.0))
 
 
+def _breaks(rule: dict[str, float]) -> Column:
+    return reduce(or_, [F.col(ratio) > cut for ratio, cut in rule.items()])
+
+
 def certified_cutoffs(good: DataFrame, max_false_rejects: float = 0.02, error: float = 0.05) -> DataFrame:
-    """One row per stratum with the lowest certified cutoff of each ratio, or NULL.
+    """One row per stratum with the cutoffs of its strictest certified rule, or NULL.
 
     ``good`` holds ``stratum`` and the ratios of labelled good documents.
     """
-    share = max_false_rejects / len(GRIDS)
     counts = good.groupBy("stratum").agg(
-        F.count("*").alias("n"),
-        *[
-            F.count_if(F.col(ratio) > cut).alias(f"{ratio}_{i}")
-            for ratio, grid in GRIDS.items()
-            for i, cut in enumerate(grid)
-        ],
+        F.count("*").alias("n"), *[F.count_if(_breaks(rule)).alias(f"hits_{i}") for i, rule in enumerate(RULES)]
+    )
+    level = F.lit(error) / counts.agg(F.count("*")).scalar()
+    failed = [binomial_tail(F.col(f"hits_{i}"), F.col("n"), max_false_rejects) > level for i in range(len(RULES))]
+    first_failed = F.array_position(F.array(*failed, F.lit(True)), True).cast("int")
+    cutoffs = lambda ratio: F.array(*[F.lit(rule.get(ratio)).cast("double") for rule in RULES])
+    return counts.select("stratum", first_failed.alias("k")).select(
+        "stratum", *[F.get(cutoffs(ratio), F.col("k") - 2).alias(f"max_{ratio}") for ratio in GRIDS]
     )
-    tests = sum(map(len, GRIDS.values()))
-    level = F.lit(error) / (counts.agg(F.count("*")).scalar() * tests)
-    chosen = [
-        F.coalesce(
-            *[
-                F.when(binomial_tail(F.col(f"{ratio}_{i}"), F.col("n"), share) <= level, F.lit(cut))
-                for i, cut in enumerate(grid)
-            ]
-        ).alias(f"max_{ratio}")
-        for ratio, grid in GRIDS.items()
-    ]
-    return counts.select("stratum", *chosen)
 
 
 def judge(
