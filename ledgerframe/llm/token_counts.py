@@ -2,7 +2,7 @@
 
 Texts are encoded in batches of about equal bytes inside an Arrow function that
 returns lengths only. A text longer than a batch is split where no token can
-cross: at a space that follows a non-space. The tokenizer puts a space in front of
+cross: at a space that follows a non-space and doesn't end the text. The tokenizer puts a space in front of
 every text, so that space is left out of the second part and comes back as this
 prefix. This holds for models whose pieces carry spaces at their beginning only,
 which is checked when the model is loaded.
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 BATCH_CHARS = 1 << 18
-_CUT = re.compile(r"(?<=[^ ▁]) ")
+_CUT = re.compile(r"(?<=[^ ▁]) (?=.)", re.DOTALL)
 _models: dict[bytes, object] = {}
 
 
