@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from ledgerframe.llm import (
     chats,
+    codes,
     contamination,
     line_dedup,
+    neighbours,
     passages,
+    phrases,
     pieces,
     quality_rules,
     similarity,
@@ -80,3 +83,18 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of each document, and whether decoding restores its text."""
     return encode_texts(_table(spark, base_dir, "documents"))
+
+
+def search_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten vectors nearest to every hundredth one."""
+    return neighbours.nearest_neighbours(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def mine_document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best collocations of each language in the documents."""
+    return phrases.mine_phrases(_table(spark, base_dir, "documents"))
+
+
+def compress_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A short code of each vector, and the error that comes with it."""
+    return codes.encode_vectors(_table(spark, base_dir, "embeddings"))
