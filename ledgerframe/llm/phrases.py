@@ -32,6 +32,9 @@ BREAKS = ".,;:!?\n\x0b\x0c\r"
 FIRST_FRONTIER = 8
 GROWTH = 8
 
+#: Bounds are counted in steps of this size to find where a frontier ends.
+LEVEL = 1_000
+
 #: Pairs of a frontier that are sent to every executor at most (a hash each). Beyond
 #: that all phrases of the languages left are counted.
 BROADCAST_ROWS = 2_000_000
@@ -146,15 +149,16 @@ def mine_phrases(
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), _tokens(F.col(text_col)).alias("t"))
     pairs, totals = count_pairs(texts, least)
-    best = Window.partitionBy("lang").orderBy(F.desc("bound"))
+    from_best = Window.partitionBy("lang").orderBy(F.desc("level"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     found, todo, size = [], pairs, FIRST_FRONTIER * limit
     while todo.limit(1).count():
+        levels = todo.groupBy("lang", F.floor(F.col("bound") / LEVEL).alias("level")).agg(F.count("*").alias("pairs"))
         lowest = (
-            todo.select("lang", "bound", F.row_number().over(best).alias("place"))
-            .where(F.col("place") <= size)
+            levels.withColumn("above", F.sum("pairs").over(from_best))
             .groupBy("lang")
-            .agg(F.when(F.count("*") == size, F.min("bound")).otherwise(0).alias("lowest"))
+            .agg(F.coalesce(F.max(F.when(F.col("above") >= size, F.col("level"))), F.lit(0)) * LEVEL)
+            .toDF("lang", "lowest")
         )
         lowest = cut_lineage(lowest)
         frontier = cut_lineage(todo.join(lowest, "lang").where("bound >= lowest"))
