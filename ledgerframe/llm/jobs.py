@@ -17,6 +17,7 @@ from ledgerframe.llm import (
     phrases,
     pieces,
     quality_rules,
+    secrets,
     similarity,
     token_counts,
     warc,
@@ -98,3 +99,8 @@ def mine_document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
 def compress_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """A short code of each vector, and the error that comes with it."""
     return codes.encode_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def scan_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every candidate secret in the documents with the forest's verdict."""
+    return secrets.scan(_table(spark, base_dir, "documents"))

@@ -1,7 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
 Candidates are long runs of key characters that hold a digit. A forest, trained on
-labelled findings, tells credentials from commit ids, checksums and the like by
+labelled findings or on the evident ones among the texts themselves, tells credentials from commit ids, checksums and the like by
 
 * the candidate's length and how often its characters change class,
 * dictionary coverage: the share of its characters inside words of the corpus,
@@ -122,9 +122,24 @@ def train_forest(labelled: DataFrame, trees: int = 40, depth: int = 8, seed: int
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(_vectors(rows))
 
 
+def evident_findings(candidates: DataFrame) -> DataFrame:
+    """The candidates whose nature is plain from how they are written, with their ``label``.
+
+    A value with letters that is assigned to a credential's name is a secret (1), except
+    in tests and examples. A plain number isn't one (0), nor is what stands after the
+    name of a checksum or version. All others, keys without a name among them, are left
+    for the forest to judge.
+    """
+    lead = F.concat_ws(" ", "before", "joined")
+    named = lead.rlike(rf"({CREDENTIAL_WORDS})\w*\W{{0,3}}[=:]\W{{0,3}}$") & F.col("candidate").rlike("[A-Za-z]")
+    other = F.col("candidate").rlike("^[0-9]+$") | lead.rlike(rf"({OTHER_WORDS})\w*\W{{0,3}}$")
+    tested = F.coalesce(F.col("path").rlike(TEST_PATHS), F.lit(False))
+    return candidates.withColumn("label", F.when(other & ~named, 0).when(named & ~tested, 1)).where("label IS NOT NULL")
+
+
 def scan(
     docs: DataFrame,
-    findings: DataFrame,
+    findings: DataFrame | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     path_col: str = "source",
@@ -133,21 +148,31 @@ def scan(
     """Every candidate of ``docs`` with the forest's ``score`` and verdict ``is_secret``.
 
     ``findings`` are labelled texts: the columns of ``docs`` and ``label``, which holds
-    for the candidates inside. Returns the id, ``at`` (position of the word that holds
-    the candidate), ``candidate``, ``score`` and ``is_secret``.
+    for the candidates inside. Without them the forest learns from the ``evident_findings``
+    of ``docs``. Returns the id, ``at`` (position of the word that holds the candidate),
+    ``candidate``, ``score`` and ``is_secret``.
 
     * NULL and empty texts have no candidates; a NULL path is no test path.
     * Repeated rows and NULL ids give their candidates as often as they occur.
-    * An empty table gives an empty result; other columns are ignored. Training needs
-      findings of both labels and fails without.
+    * Findings of one label only give all candidates that label. Without any finding
+      ``score`` is NULL and every candidate counts as a secret.
+    * An empty table gives an empty result; other columns are ignored.
     """
     known = cut_lineage(dictionary(docs, text_col))
-    labelled = find_candidates(findings.withColumn("id", F.struct(id_col, "label")), "id", text_col, path_col)
-    labelled = describe(cut_lineage(labelled), known).withColumn("label", F.col("id")["label"])
-    model = train_forest(labelled)
     candidates = cut_lineage(find_candidates(docs, id_col, text_col, path_col))
-    scored = model.transform(_vectors(describe(candidates, known)))
-    score = F.get(vector_to_array("probability"), F.lit(1))
+    if findings is None:
+        labelled = evident_findings(candidates)
+    else:
+        labelled = find_candidates(findings.withColumn("id", F.struct(id_col, "label")), "id", text_col, path_col)
+        labelled = labelled.withColumn("label", F.col("id")["label"])
+    labelled = cut_lineage(labelled)
+    labels = [r.label for r in labelled.select("label").where("label IS NOT NULL").distinct().collect()]
+    if len(labels) > 1:
+        model = train_forest(describe(labelled, known).where("label IS NOT NULL"))
+        scored = model.transform(_vectors(describe(candidates, known)))
+        score = F.get(vector_to_array("probability"), F.lit(1))
+    else:
+        scored, score = candidates, F.lit(labels[0] if labels else None).cast("double")
     return scored.select(
-        F.col("id").alias(id_col), "at", "candidate", score.alias("score"), (score >= threshold).alias("is_secret")
+        F.col("id").alias(id_col), "at", "candidate", score.alias("score"), F.coalesce(score >= threshold, F.lit(True)).alias("is_secret")
     )
