@@ -10,11 +10,14 @@ Items are partitioned by size (powers of two of their shingle count), and each
 partition has the sketch size that its largest item needs: a document that holds
 the threshold share lacks at most ``n - ceil(threshold * n)`` shingles, so one more
 sketch value than that always meets the document. No contained item is missed.
+An item of one to four words is a single shingle of its own length.
 Candidate pairs are then verified by counting shared shingles exactly.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +30,18 @@ SHINGLE = 5
 BROADCAST_ROWS = 500_000
 
 
-def _shingles(texts: DataFrame, *keep: str) -> DataFrame:
-    """One row per five-word shingle of ``body``, as two hashes."""
-    w = [F.get("w", F.col("i") + k) for k in range(SHINGLE)]
-    return (
-        texts.withColumn("w", words(F.lower("body")))
-        .where(F.size("w") >= SHINGLE)
-        .select(*keep, "w", F.explode(F.sequence(F.lit(0), F.size("w") - SHINGLE)).alias("i"))
-        .select(*keep, *[h.alias(n) for h, n in zip(key128(*w), ("h1", "h2"))])
-    )
+def _shingles(texts: DataFrame, sizes: list[int], *keep: str) -> DataFrame:
+    """One row per run of words of ``body`` in each of the ``sizes``, as two hashes."""
+    split = texts.withColumn("w", words(F.lower("body")))
+    runs = []
+    for size in sizes:
+        w = [F.get("w", F.col("i") + k) for k in range(size)]
+        runs.append(
+            split.where(F.size("w") >= size)
+            .select(*keep, "w", F.explode(F.sequence(F.lit(0), F.size("w") - size)).alias("i"))
+            .select(*keep, *[h.alias(n) for h, n in zip(key128(*w), ("h1", "h2"))])
+        )
+    return reduce(DataFrame.union, runs)
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -63,13 +69,17 @@ def find_items(
     rows with the same id apart), the item id, ``n_shared``, ``n_shingles`` of the
     item and ``containment``.
 
-    * NULL texts, empty texts and items of fewer than five words match nothing.
+    * NULL, empty and blank texts and items match nothing.
+    * Items of one to four words are found where they stand word for word.
     * Repeated document rows give one row per pair; rows of one item id are one item.
     * NULL ids are kept as ids of their own.
     * Empty tables give an empty result; extra columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("body"))
-    known = _shingles(items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("body")), "item").distinct()
+    items = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("body"))
+    length = F.least(F.size(words(F.col("body"))), F.lit(SHINGLE))
+    lengths = sorted(r.size for r in items.select(length.alias("size")).where("size > 0").distinct().collect()) or [SHINGLE]
+    known = reduce(DataFrame.union, [_shingles(items.where(length == size), [size], "item") for size in lengths]).distinct()
     sizes = known.groupBy("item").agg(F.count("*").alias("n"))
     known = cut_lineage(known.join(sizes, known["item"].eqNullSafe(sizes["item"])).drop(sizes["item"]))
     sketch = (
@@ -78,14 +88,14 @@ def find_items(
         .select("item", F.explode(F.slice("hashes", F.lit(1), _sketch_size(F.col("n"), threshold))).alias("h"))
         .select("h.h1", "h.h2", "item")
     )
-    found = _shingles(texts, "doc", "text_hash").join(_small(cut_lineage(sketch)), ["h1", "h2"])
+    found = _shingles(texts, lengths, "doc", "text_hash").join(_small(cut_lineage(sketch)), ["h1", "h2"])
     pairs = found.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("item")).alias("items"))
     pairs = cut_lineage(pairs)
 
     same = texts["doc"].eqNullSafe(pairs["doc"]) & (texts["text_hash"] == pairs["text_hash"])
     suspects = texts.join(pairs, same).select(texts["doc"], texts["text_hash"], "body", "items")
     shared = (
-        _shingles(suspects.dropDuplicates(["doc", "text_hash"]), "doc", "text_hash", "items")
+        _shingles(suspects.dropDuplicates(["doc", "text_hash"]), lengths, "doc", "text_hash", "items")
         .join(_small(known), ["h1", "h2"])
         .where(F.array_contains("items", F.struct("item")))
         .groupBy("doc", "text_hash", "item", "n")
