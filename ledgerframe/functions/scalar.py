@@ -51,11 +51,6 @@ def math_greatest_least(*cols: ColumnLike, greatest: bool = True) -> Column:
     return fn(*[col(c) for c in cols])
 
 
-def hash_key(c: ColumnLike) -> Column:
-    """A non-negative 64-bit key derived from a value (used for lock-free grouping)."""
-    return F.abs(F.xxhash64(col(c)))
-
-
 # ------------------------------------------------------------------- text
 
 def trim_upper(c: ColumnLike) -> Column:
@@ -86,12 +81,6 @@ def full_name(first: ColumnLike, last: ColumnLike) -> Column:
     return F.concat(col(first), F.lit(" "), col(last))
 
 
-def str_format(template: str, *cols: ColumnLike) -> Column:
-    """``%s`` template in which a NULL argument prints as empty text."""
-    args = [F.coalesce(col(c).cast("string"), F.lit("")) for c in cols]
-    return F.format_string(template, *args)
-
-
 def code_points(c: ColumnLike) -> Column:
     """Length in Unicode code points (``length`` counts characters, not bytes)."""
     return F.char_length(col(c))

@@ -13,21 +13,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerframe.operators import json_index, loads
 from ledgerframe.operators import schema as schema_ops
 from ledgerframe.operators import storage
 from ledgerframe.plans import (
     alerts,
     bank_quality,
     close,
+    enquiry,
     entitlements,
     history,
     holdings,
     ingest,
     ledger_reports,
+    month_close,
     orders,
     payroll,
     review,
     settlement,
+    shop,
     staff,
     tracing,
     upkeep,
@@ -688,3 +692,55 @@ def settlement_chain_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def trace_large_funds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where the money of transactions above five million tenge went on within days."""
     return tracing.trace_large_funds(Tables(spark, base_dir).ledger)
+
+
+# ------------------------------------------------- stored tables and their lookups
+
+
+def load_shop_all_or_nothing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load customers, products, orders and order lines together, or none; counts broken rules."""
+    t = Tables(spark, base_dir)
+    feeds = shop.shop_feeds(t.customer, t.part, t.orders, t.lineitem)
+    return loads.load_together(spark, feeds, f"{new_run_dir(spark, 'load_shop')}/shop")
+
+
+def close_ledger_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the ledger by day and close February 2026 in it; returns the stored ledger."""
+    ledger = Tables(spark, base_dir).ledger
+    path = f"{new_run_dir(spark, 'close_ledger_month')}/ledger"
+    storage.write_partitioned(ledger, "created_date", F.to_date("created_at"), path)
+    month_close.close_month(spark, path, dt.date(2026, 2, 1))
+    return spark.read.parquet(path).select(*ledger.columns, F.col("created_date").cast("date"))
+
+
+def search_audit_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Index the images of all committed account changes and answer three searches from the index."""
+    changes = history.committed_changes(Tables(spark, base_dir).change_log)
+    path = f"{new_run_dir(spark, 'search_audit_records')}/index"
+    json_index.write_index(history.change_images(changes), "seq", "new_values", path)
+    searches = {
+        "inactive_usd": {"currency": "USD", "is_active": False},
+        "no_balance": {"balance": None},
+        "account_1": {"account_id": 1},
+    }
+    return json_index.search(spark, path, searches, "seq")
+
+
+def rates_in_force(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rate version in force when a transaction was made; NULLs where there was none."""
+    t = Tables(spark, base_dir)
+    return holdings.rates_in_force(t.ledger, t.fx_rates)
+
+
+def write_ledger_two_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the ledger for filters on creation time and for filters on the sending account."""
+    path = f"{new_run_dir(spark, 'ledger_two_keys')}/ledger"
+    return spark.read.parquet(storage.write_two_keys(Tables(spark, base_dir).ledger, "created_at", "from_account_id", path))
+
+
+def account_enquiry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All transactions of one account number, from tables stored for such lookups."""
+    t = Tables(spark, base_dir)
+    path = new_run_dir(spark, "account_enquiry")
+    enquiry.store_for_enquiries(t.accounts, t.ledger, path)
+    return enquiry.account_transactions(spark, path, "kz67 6010 0000 0013 6405")

@@ -94,11 +94,6 @@ def archive_rows(table: DataFrame, pred: Column) -> tuple[DataFrame, DataFrame]:
     return table.where(~_true(pred)), table.where(_true(pred))
 
 
-def replace_where(table: DataFrame, pred: Column, rows: DataFrame) -> DataFrame:
-    """Delete a slice and insert its replacement."""
-    return insert_rows(delete_where(table, pred), rows)
-
-
 def change_returning(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Rows inserted, updated or deleted between two states, with old and new values.
 

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.asof import fits_broadcast
+from ledgerframe.operators.intervals import versions_in_force
+from ledgerframe.session import cut_lineage
 
 # Largest dimension broadcast by the interval and as-of joins, in rows.
 DIMENSION_BROADCAST_ROWS = 1_000_000
@@ -45,21 +47,25 @@ def join_filter_placement(left: DataFrame, right: DataFrame, on: Column, pred: C
 
 def join_interval(facts: DataFrame, dim: DataFrame, key: str, at: str,
                   valid_from: str = "valid_from", valid_to: str = "valid_to",
-                  max_broadcast_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+                  max_broadcast_rows: int = DIMENSION_BROADCAST_ROWS, fact_id: str | None = None) -> DataFrame:
     """Left-join each fact to every dimension row of its key whose inclusive
     validity range holds ``at`` (NULL ``valid_to`` is open-ended).
 
-    The dimension is broadcast only after a row-count check; beyond it the
-    join runs as a shuffled equi-join on the key with the range as a filter.
+    The dimension is broadcast only after a row-count check; beyond it facts and ranges
+    meet in blocks of the axis. That needs a unique ``fact_id``; without one, facts are
+    numbered and stored first.
     """
+    if not fits_broadcast(dim, max_broadcast_rows):
+        numbered = facts if fact_id else cut_lineage(facts.withColumn("_fact", F.monotonically_increasing_id()))
+        held = versions_in_force(numbered, fact_id or "_fact", dim, key, at, valid_from, valid_to)
+        return numbered.join(held.drop(key), fact_id or "_fact", "left").drop("_fact")
     d = dim.withColumnRenamed(key, "_dim_key")
     cond = (
         (F.col(key) == F.col("_dim_key"))
         & (F.col(at) >= F.col(valid_from))
         & (F.col(valid_to).isNull() | (F.col(at) <= F.col(valid_to)))
     )
-    side = F.broadcast(d) if fits_broadcast(d, max_broadcast_rows) else d
-    return facts.join(side, cond, "left").drop("_dim_key")
+    return facts.join(F.broadcast(d), cond, "left").drop("_dim_key")
 
 
 def join_asof(facts: DataFrame, fact_id: str, dim: DataFrame, key: str, at: str, order: Sequence[str],

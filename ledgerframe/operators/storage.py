@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +75,20 @@ def write_partitioned(df: DataFrame, column: str, expr, path: str) -> str:
     return write_table(out.hint("rebalance", column), path, partition_by=[column])
 
 
+def replace_partitions(rows: DataFrame, replaced: DataFrame, column: str, path: str) -> None:
+    """Put ``rows`` in place of ``replaced`` in the table partitioned by ``column`` at ``path``.
+
+    Spark overwrites just the folders of the values that occur; all others keep their
+    files. Values that only ``replaced`` has keep an empty folder. ``rows`` must not be read
+    from ``path``.
+    """
+    left = rows.select(column).distinct()
+    emptied = [r[0] for r in replaced.select(column).distinct().join(left, column, "left_anti").collect()]
+    rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    for value in emptied:
+        rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def write_bucketed(df: DataFrame, key: str, buckets: int, table: str, path: str) -> str:
     """Catalog table bucketed and sorted by ``key``: later joins on ``key`` skip the shuffle.
 
@@ -94,6 +108,45 @@ def write_bucketed(df: DataFrame, key: str, buckets: int, table: str, path: str)
     return table
 
 
+def _slice_of(key: str, bounds: list, first: int = 0) -> Column:
+    """How many of the ascending ``bounds`` lie at or below ``key``, by bisection."""
+    if not bounds:
+        return F.lit(first)
+    middle = len(bounds) // 2
+    below = _slice_of(key, bounds[:middle], first)
+    return F.when(F.col(key) < bounds[middle], below).otherwise(_slice_of(key, bounds[middle + 1 :], first + middle + 1))
+
+
+def write_two_keys(df: DataFrame, one: str, two: str, path: str, slices: int = 16, rows_per_file: int = 4_000_000) -> str:
+    """Store ``df`` so that range filters on either column alone read few files.
+
+    Both columns are cut into slices with about the same number of rows, which makes a
+    grid. A curve runs through its cells, turning round at each edge, and every file holds
+    a stretch of it: neighbouring cells, so a small part of either column. Heavy cells are
+    split over several files. There are ``slices`` squared files, more for large tables;
+    NULLs have a slice of their own.
+    """
+    n = df.count()
+    slices = min(256, max(slices, round((n / rows_per_file) ** 0.5)))
+    shares = F.array(*[F.lit(k / slices) for k in range(1, slices)])
+    bounds = df.select(*[F.percentile_approx(c, shares, F.lit(100 * slices)).alias(c) for c in (one, two)]).first()
+    row, place = [F.when(F.col(c).isNull(), -1).otherwise(_slice_of(c, sorted(set(bounds[c] or [])))) for c in (one, two)]
+    turned = F.when(row % 2 == 0, place).otherwise(slices - place)
+    laid_out = df.repartitionByRange(slices**2, row, turned, F.xxhash64(one, two, *df.columns))
+    return write_table(laid_out.sortWithinPartitions(one), path)
+
+
+def write_for_lookups(df: DataFrame, key: str, path: str, keys: int) -> str:
+    """Store ``df`` with a Bloom filter on ``key``: a lookup skips the row groups that can't hold it.
+
+    ``keys`` is the number of distinct values that a row group has at most; the order of
+    rows stays as it is.
+    """
+    options = {f"parquet.bloom.filter.enabled#{key}": "true", f"parquet.bloom.filter.expected.ndv#{key}": str(keys)}
+    df.write.mode("errorifexists").options(**options).parquet(path)
+    return path
+
+
 def write_extract(df: DataFrame, pred, columns: list[str], path: str) -> str:
     """A narrow, filtered copy for fast repeated reads."""
     return write_table(df.where(pred).select(*columns), path)

@@ -71,6 +71,17 @@ def committed_changes(log: DataFrame) -> DataFrame:
     )
 
 
+def change_images(changes: DataFrame) -> DataFrame:
+    """The new image of every committed change that has one, as a JSON object of the account."""
+    after = F.col("after")
+    image = json_from_row(
+        F.col("key").alias("account_id"), after["balance"].alias("balance"),
+        after["is_active"].alias("is_active"), after["currency"].alias("currency"),
+    )
+    kept = changes.where((F.col("op") != "DELETE") & after.isNotNull())
+    return kept.select("seq", F.col("key").alias("record_id"), F.col("committed_at").alias("changed_at"), image.alias("new_values"))
+
+
 def snapshot(accounts: DataFrame, changes: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Accounts as they stood at ``as_of`` (every surviving change when None)."""
     live = changes if as_of is None else changes.where(F.col("committed_at") <= ntz(as_of))

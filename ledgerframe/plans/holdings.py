@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.scalar import percent_of, trim_upper
 from ledgerframe.operators.asof import lookup_rate, rates_at, resolved_segments
+from ledgerframe.operators.intervals import versions_in_force
 from ledgerframe.operators.ranking import rank_desc, top_k_with_ties
 from ledgerframe.operators.versions import completed_transactions, current_transactions, versions_of_matches
 
@@ -283,3 +284,20 @@ def check_rate_overlaps(fx_rates: DataFrame) -> DataFrame:
         F.greatest("a_from", "b_from").alias("overlap_start"),
         F.least("a_to", "b_to").alias("overlap_end"),
     ).distinct()
+
+
+def rates_in_force(ledger: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Each transaction with every rate to KZT in force when it was made, and its amount at that rate.
+
+    Overlapping versions give a row each; a transaction without any gives one row with NULLs.
+    """
+    made = current_transactions(ledger, ["currency", "created_at", "amount"])
+    rates = fx_rates.where(trim_upper("to_currency") == "KZT").select(
+        trim_upper("from_currency").alias("code"), "rate_id", "rate", "valid_from", "valid_to"
+    )
+    facts = made.select("transaction_id", "created_at", trim_upper("currency").alias("code"))
+    held = versions_in_force(facts, "transaction_id", rates, "code", "created_at").select("transaction_id", "rate_id", "rate")
+    at_rate = F.round(F.col("amount") * F.col("rate"), 2).cast("decimal(24,2)")
+    return made.join(held, "transaction_id", "left").select(
+        "transaction_id", "rate_id", "currency", "created_at", "rate", at_rate.alias("amount_at_rate")
+    )

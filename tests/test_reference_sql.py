@@ -15,7 +15,7 @@ from tests.rowcompare import as_bag, diff
 TABLES = [
     "holders", "accounts", "ledger", "fx_rates", "transfer_requests", "payroll_batches",
     "change_log", "departments", "staff", "projects", "assignments", "catalog_events",
-    "orders", "lineitem", "part",
+    "orders", "lineitem", "part", "customer",
 ]
 
 
