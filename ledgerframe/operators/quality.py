@@ -58,7 +58,15 @@ def missing_references(child: DataFrame, fk: str, parent: DataFrame, pk: str) ->
 
 
 def flag_missing_reference(child: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``fk`` is not NULL and names no parent row."""
+    """Add boolean ``flag``: ``fk`` is not NULL and names no parent row.
+
+    The few missing values are found first and joined back, so the rows are not shuffled
+    for it. A stream can't be read twice; its rows are looked up among the parents.
+    """
+    if child.isStreaming:
+        known = parent.select(F.col(pk).alias("_known")).where("_known IS NOT NULL").distinct()
+        missing = F.col(fk).isNotNull() & F.col("_known").isNull()
+        return child.join(known, F.col(fk) == F.col("_known"), "left").withColumn(flag, missing).drop("_known")
     missing = missing_references(child, fk, parent, pk).select(
         F.col("missing").alias("_missing"), F.lit(True).alias(flag)
     )

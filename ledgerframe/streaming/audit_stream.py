@@ -1,108 +1,51 @@
 """Continuous audit feed from the account change log.
 
-The change log is read as a stream. Each micro-batch appends its rows to the
-job's log store; when a transaction's COMMIT row arrives, its surviving
-changes (not undone by a savepoint rollback) are emitted as audit records.
-A record's old image is the key's image just before the change: the previous
-surviving change by (commit_seq, seq) -- earlier in the same batch or kept in
-the ``images`` table from earlier batches -- else the stored account row.
+A transaction's rows wait in Structured Streaming's keyed state until its COMMIT
+arrives; then its surviving changes go to a folder. A second step follows each account's
+image through these changes and appends one audit record for each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerframe.functions.scalar import json_from_row
-from ledgerframe.plans.history import committed_changes
+from ledgerframe.operators.bands import epoch_micros
 from ledgerframe.sources.tables import SCHEMAS
-from ledgerframe.streaming.state import BatchState
+from ledgerframe.streaming import keyed
+from ledgerframe.streaming.ledger_streams import append_available, block_of, file_stream, from_micros, read_written, with_state
 
 LOG_SCHEMA = SCHEMAS["change_log"]
-IMAGE_SCHEMA = T.StructType([
-    T.StructField("key", T.LongType()),
-    T.StructField("commit_seq", T.LongType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("image", T.StringType()),
-])
-AUDIT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("record_id", T.LongType()),
-    T.StructField("action", T.StringType()),
-    T.StructField("old_values", T.StringType()),
-    T.StructField("new_values", T.StringType()),
-    T.StructField("changed_by", T.StringType()),
-    T.StructField("changed_at", T.TimestampNTZType()),
-])
+AUDIT_SCHEMA = (
+    "seq long, table_name string, record_id long, action string, old_values string, new_values string, "
+    "changed_by string, changed_at timestamp_ntz"
+)
 
 
-def change_log_stream(spark: SparkSession, source: str, files_per_trigger: int = 1,
-                      base_path: str | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    return reader.parquet(source)
-
-
-def _image(key, after) -> F.Column:
-    return json_from_row(
-        key.alias("account_id"), after["balance"].alias("balance"),
+def audit_accounts(log: DataFrame, accounts: DataFrame, folder: str, checkpoint: str, actor: str = "audit_stream") -> None:
+    """Append an audit record for every change that a COMMIT in ``log`` makes final."""
+    after = F.col("after")
+    image = json_from_row(
+        F.col("key").alias("account_id"), after["balance"].alias("balance"),
         after["is_active"].alias("is_active"), after["currency"].alias("currency"),
     )
+    rows = log.select(block_of("txn_id"), "txn_id", "seq", "op", "savepoint", "key", image.alias("image"), epoch_micros("logged_at").alias("logged"))
+    committed = with_state(rows, ["block"], keyed.release_committed, keyed.COMMITTED, keyed.OPEN_STATE)
+    append_available(committed, f"{folder}/committed", f"{checkpoint}/committed")
 
-
-def audit_handler(spark: SparkSession, accounts: DataFrame, state: BatchState, actor: str = "audit_stream"):
-    """Micro-batch handler appending audit records for newly committed changes."""
     stored = accounts.select(
-        F.col("account_id").alias("key"),
-        json_from_row("account_id", "balance", "is_active", "currency").alias("_stored_image"),
+        F.col("account_id").alias("key"), json_from_row("account_id", "balance", "is_active", "currency").alias("stored")
+    )
+    # One batch takes all that is there, so an account's changes are seen in their order.
+    changes = file_stream(log.sparkSession, f"{folder}/committed", keyed.COMMITTED).join(stored, "key", "left").select("*", block_of("key"))
+    records = with_state(changes, ["block"], keyed.follow_images, keyed.AUDITED, keyed.IMAGE_STATE).select(
+        "seq", F.lit("accounts").alias("table_name"), "record_id", "action", "old_values", "new_values",
+        F.lit(actor).alias("changed_by"), from_micros("committed").alias("changed_at"),
     )
+    append_available(records, f"{folder}/audit", f"{checkpoint}/audit")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if state.is_committed(batch_id):
-            return
-        batch = batch.persist()
-        # Rows of transactions still open after earlier batches, plus this batch.
-        prev_open = state.current("open", LOG_SCHEMA)
-        log = batch if prev_open is None else prev_open.unionByName(batch)
-        ended = batch.where(F.col("op").isin("COMMIT", "ROLLBACK")).select("txn_id").distinct()
-        closing = batch.where(F.col("op") == "COMMIT").select("txn_id").distinct()
-        state.write("open", log.join(ended, "txn_id", "left_anti"), batch_id)
-        changes = committed_changes(log.join(closing, "txn_id", "left_semi"))
-        new_img = F.when(F.col("op") != "DELETE", _image(F.col("key"), F.col("after")))
-        order = Window.partitionBy("key").orderBy("commit_seq", "seq")
-        prev_images = state.current("images", IMAGE_SCHEMA)
-        if prev_images is None:
-            prev_images = spark.createDataFrame([], IMAGE_SCHEMA)
-        records = (
-            changes.withColumn("new_values", new_img)
-            .withColumn("_prev_in_batch", F.lag("new_values").over(order))
-            .withColumn("_first_in_batch", F.row_number().over(order) == 1)
-            .join(prev_images.select("key", F.col("image").alias("_prev_image"),
-                                     F.lit(True).alias("_has_prev")), "key", "left")
-            .join(stored, "key", "left")
-        )
-        old_values = (
-            F.when(~F.col("_first_in_batch"), F.col("_prev_in_batch"))
-            .when(F.col("_has_prev").isNotNull(), F.col("_prev_image"))
-            .otherwise(F.col("_stored_image"))
-        )
-        audit = records.select(
-            "seq", F.lit("accounts").alias("table_name"), F.col("key").alias("record_id"),
-            F.col("op").alias("action"), old_values.alias("old_values"), "new_values",
-            F.lit(actor).alias("changed_by"), F.col("committed_at").alias("changed_at"),
-        )
-        state.write_increment("audit", audit, batch_id)
-        last_images = (
-            records.groupBy("key").agg(F.max(F.struct("commit_seq", "seq", "new_values")).alias("_l"))
-            .select("key", F.col("_l.commit_seq").alias("commit_seq"), F.col("_l.seq").alias("seq"),
-                    F.col("_l.new_values").alias("image"))
-        )
-        images = prev_images.join(last_images.select("key"), "key", "left_anti").unionByName(last_images)
-        state.write("images", images, batch_id)
-        state.commit(batch_id)
-        batch.unpersist()
 
-    return handle
+def audit_records(spark: SparkSession, folder: str) -> DataFrame:
+    """All audit records appended so far."""
+    return read_written(spark, f"{folder}/audit", AUDIT_SCHEMA)

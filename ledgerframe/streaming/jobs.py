@@ -1,10 +1,10 @@
 """Streaming entry points taking ``(spark, base_dir)``.
 
-Each job streams the table files of ``base_dir`` with an ``availableNow``
-trigger (process what has arrived, then stop), keeps its progress in a folder
-under the session's shared checkpoint directory and its state and outputs
-under a fresh run folder, and returns the job's final table. Calling the
-lower-level ``run_*`` functions again with the same folders resumes the job.
+Each job streams the table files of ``base_dir`` with an ``availableNow`` trigger
+(process what has arrived, then stop), keeps its progress in a folder under the
+session's shared checkpoint directory and its outputs under a fresh run folder, and
+returns the job's final table. Calling the functions of ``ledger_streams`` and
+``audit_stream`` again with the same folders resumes a job.
 """
 
 from __future__ import annotations
@@ -14,80 +14,46 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerframe.session import checkpoint_root, new_run_dir
 from ledgerframe.sources.tables import Tables
 from ledgerframe.streaming import audit_stream, ledger_streams
-from ledgerframe.streaming.state import BatchState
 
 FILES_PER_TRIGGER = 1
 
 
-def _table_glob(base_dir: str, name: str) -> str:
-    return f"{base_dir.rstrip('/')}/{name}.parquet*"
+def _arriving(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
+    glob = f"{base_dir.rstrip('/')}/{name}.parquet*"
+    return ledger_streams.file_stream(spark, glob, schema, FILES_PER_TRIGGER, base_dir)
 
 
 def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
     run = new_run_dir(spark, job)
-    checkpoint = f"{checkpoint_root(spark)}/{job}/{run.rsplit('/', 1)[-1]}"
-    return run, checkpoint
-
-
-def run_stream_ingest(spark: SparkSession, source: str, accounts: DataFrame, state_root: str,
-                      checkpoint: str, base_path: str | None = None) -> BatchState:
-    """Load ledger files under ``source`` continuously into the transactions table."""
-    state = BatchState(spark, state_root)
-    stream = ledger_streams.ledger_stream(spark, source, FILES_PER_TRIGGER, base_path)
-    ledger_streams.run_available(stream, ledger_streams.ingest_handler(spark, accounts, state), checkpoint)
-    return state
-
-
-def run_stream_frequent(spark: SparkSession, source: str, accounts: DataFrame, state_root: str,
-                        checkpoint: str, base_path: str | None = None) -> BatchState:
-    state = BatchState(spark, state_root)
-    stream = ledger_streams.ledger_stream(spark, source, FILES_PER_TRIGGER, base_path)
-    ledger_streams.run_available(stream, ledger_streams.frequent_handler(spark, accounts, state), checkpoint)
-    return state
-
-
-def run_stream_rapid(spark: SparkSession, source: str, state_root: str, checkpoint: str,
-                     base_path: str | None = None) -> BatchState:
-    state = BatchState(spark, state_root)
-    stream = ledger_streams.ledger_stream(spark, source, FILES_PER_TRIGGER, base_path)
-    ledger_streams.run_available(stream, ledger_streams.rapid_handler(spark, state), checkpoint)
-    return state
-
-
-def run_stream_audit(spark: SparkSession, source: str, accounts: DataFrame, state_root: str,
-                     checkpoint: str, base_path: str | None = None) -> BatchState:
-    state = BatchState(spark, state_root)
-    stream = audit_stream.change_log_stream(spark, source, FILES_PER_TRIGGER, base_path)
-    ledger_streams.run_available(stream, audit_stream.audit_handler(spark, accounts, state), checkpoint)
-    return state
+    return run, f"{checkpoint_root(spark)}/{job}/{run.rsplit('/', 1)[-1]}"
 
 
 def stream_ingest_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuous ledger load; returns the transactions table after the stream is consumed."""
     run, checkpoint = _folders(spark, "stream_ingest_ledger")
-    t = Tables(spark, base_dir)
-    state = run_stream_ingest(spark, _table_glob(base_dir, "ledger"), t.accounts, run, checkpoint, base_dir)
-    return ledger_streams.transactions_table(state).read()
+    ledger = _arriving(spark, base_dir, "ledger", ledger_streams.LEDGER_SCHEMA)
+    ledger_streams.load_transactions(ledger, Tables(spark, base_dir).accounts, run, checkpoint)
+    return ledger_streams.transactions(spark, run)
 
 
 def stream_frequent(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Continuous more-than-ten-debits-per-hour alerts; returns the current alert table."""
+    """Continuous more-than-ten-debits-per-hour alerts; returns those that stand."""
     run, checkpoint = _folders(spark, "stream_frequent")
-    t = Tables(spark, base_dir)
-    state = run_stream_frequent(spark, _table_glob(base_dir, "ledger"), t.accounts, run, checkpoint, base_dir)
-    return ledger_streams.frequent_alerts(state)
+    ledger = _arriving(spark, base_dir, "ledger", ledger_streams.LEDGER_SCHEMA)
+    ledger_streams.raise_frequent(ledger, Tables(spark, base_dir).accounts, run, checkpoint)
+    return ledger_streams.frequent_alerts(spark, run)
 
 
 def stream_rapid(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Continuous under-one-minute repeated-debit alerts; returns the current alert table."""
+    """Continuous under-one-minute repeated-debit alerts; returns those that stand."""
     run, checkpoint = _folders(spark, "stream_rapid")
-    state = run_stream_rapid(spark, _table_glob(base_dir, "ledger"), run, checkpoint, base_dir)
-    return ledger_streams.rapid_alerts(state)
+    ledger_streams.raise_rapid(_arriving(spark, base_dir, "ledger", ledger_streams.LEDGER_SCHEMA), run, checkpoint)
+    return ledger_streams.rapid_alerts(spark, run)
 
 
 def stream_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuous audit records from the change log; returns every record appended."""
     run, checkpoint = _folders(spark, "stream_audit")
-    t = Tables(spark, base_dir)
-    state = run_stream_audit(spark, _table_glob(base_dir, "change_log"), t.accounts, run, checkpoint, base_dir)
-    return state.increments("audit", audit_stream.AUDIT_SCHEMA)
+    log = _arriving(spark, base_dir, "change_log", audit_stream.LOG_SCHEMA)
+    audit_stream.audit_accounts(log, Tables(spark, base_dir).accounts, run, checkpoint)
+    return audit_stream.audit_records(spark, run)

@@ -1,0 +1,149 @@
+"""What the streaming jobs remember, kept in Spark's own state store.
+
+Keys are handled in blocks, since each call and each state costs far more than a row: a
+block holds up to ``BLOCK`` neighbouring ids, which bounds its state. Spark calls each
+function with a block's new rows and its state, and restores both after a failure. Times
+are whole microseconds since 1970.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+
+BLOCK = 1024
+
+
+def _held(state, columns: list[str]) -> pd.DataFrame:
+    """The state's rows; it keeps them column by column."""
+    return pd.DataFrame(dict(zip(columns, state.get)) if state.exists else {c: pd.Series(dtype="int64") for c in columns})
+
+
+def _hold(state, rows: pd.DataFrame) -> None:
+    if len(rows):
+        state.update(tuple(rows[c].tolist() for c in rows.columns))
+    elif state.exists:
+        state.remove()
+
+
+def _changes(before: pd.DataFrame, after: pd.DataFrame) -> pd.DataFrame:
+    """Rows that came (``change`` 1) and went (-1)."""
+    both = before.merge(after, how="outer", indicator="side")
+    both["change"] = both["side"].map({"left_only": -1, "right_only": 1, "both": 0}).astype("int32")
+    return both[both["change"] != 0].drop(columns="side")
+
+
+VERSIONS = ["transaction_id", "recorded", "debit", "account", "made"]
+VERSION_STATE = "ids array<long>, recorded array<long>, debit array<long>, account array<long>, made array<long>"
+DEBIT_EVENTS = "transaction_id long, account long, made long, change int"
+
+
+def follow_versions(key: tuple, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Changes of the transactions' debits: a newer version adds its own and takes back the one before.
+
+    Rows hold the columns of VERSIONS; ``debit`` is 1 for a completed debit, else 0.
+    """
+    before = _held(state, VERSIONS)
+    newest = pd.concat([before, *(batch[VERSIONS] for batch in rows)]).sort_values("recorded", kind="stable")
+    newest = newest.drop_duplicates("transaction_id", keep="last")
+    _hold(state, newest)
+    debits = lambda versions: versions.loc[versions["debit"] == 1, ["transaction_id", "account", "made"]].astype("int64")
+    yield _changes(debits(before), debits(newest))
+
+
+DEBITS = ["transaction_id", "account", "made", "first"]
+PAIR_STATE = "ids array<long>, account array<long>, made array<long>, first array<long>"
+PAIR_EVENTS = "transaction_id long, next_transaction_id long, account long, made long, change int"
+
+
+def _pairs(debits: pd.DataFrame, gap: int) -> pd.DataFrame:
+    """Debits of one account less than ``gap`` apart, where the later one has the higher id."""
+    debits = debits.astype("int64").sort_values(["account", "made"], ignore_index=True)
+    found, lag = [], 1
+    while lag < max(len(debits), 2):
+        later = debits.shift(-lag, fill_value=-1)
+        away = later["made"] - debits["made"]
+        near = (later["account"] == debits["account"]) & (away < gap) & (debits.index + lag < len(debits))
+        pair = near & (away > 0) & (debits["transaction_id"] < later["transaction_id"]) & (debits["first"] == 1)
+        ids = later.loc[pair, "transaction_id"].rename("next_transaction_id")
+        found.append(pd.concat([debits.loc[pair, ["transaction_id"]], ids, debits.loc[pair, ["account", "made"]]], axis=1))
+        if not near.any():
+            break
+        lag += 1
+    return pd.concat(found)
+
+
+def follow_pairs(gap: int) -> Callable:
+    """Changes of the pairs whose earlier debit lies in one stretch of time.
+
+    Rows hold the columns of DEBITS and ``change``. ``first`` is 1 if the debit itself lies in
+    the stretch; others begin the next one and can only be the later debit.
+    """
+
+    def follow(key: tuple, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        before = _held(state, DEBITS)
+        counted = pd.concat([before.assign(change=1), *(batch[[*DEBITS, "change"]] for batch in rows)]).groupby(DEBITS, as_index=False)["change"].sum()
+        live = counted.loc[counted["change"] > 0, DEBITS]
+        _hold(state, live)
+        yield _changes(_pairs(before, gap), _pairs(live, gap))
+
+    return follow
+
+
+LOG = ["txn_id", "seq", "op", "savepoint", "key", "image", "logged"]
+OPEN_STATE = "log string"
+COMMITTED = "seq long, op string, key long, image string, commit_seq long, committed long"
+
+
+def _surviving(log: list[list]) -> list[tuple]:
+    """The changes of an ended transaction that no rollback, whole or to a savepoint, undid."""
+    commit = next((r for r in log if r[2] == "COMMIT"), None)
+    if commit is None:
+        return []
+    undone = []
+    for _, seq, op, name, *_ in log:
+        marks = [r[1] for r in log if r[2] == "SAVEPOINT" and r[3] == name and r[1] < seq] if op == "ROLLBACK_TO" else []
+        undone += [(max(marks), seq)] if marks else []
+    return [
+        (seq, op, key, image, commit[1], commit[6]) for _, seq, op, _, key, image, _ in log
+        if op in ("INSERT", "UPDATE", "DELETE") and not any(low < seq < high for low, high in undone)
+    ]
+
+
+def release_committed(key: tuple, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """The surviving changes of each transaction whose COMMIT has arrived; rows of open ones wait in the state."""
+    log = json.loads(state.get[0]) if state.exists else []
+    for batch in rows:
+        log += [[int(v) if c in ("txn_id", "seq", "key", "logged") and v is not None else v for c, v in zip(LOG, row)]
+                for row in batch[LOG].astype(object).where(batch[LOG].notna(), None).values.tolist()]
+    by_txn: dict[int, list] = {}
+    for row in sorted(log, key=lambda r: r[1]):
+        by_txn.setdefault(row[0], []).append(row)
+    ended = {txn for txn, txn_log in by_txn.items() if any(r[2] in ("COMMIT", "ROLLBACK") for r in txn_log)}
+    waiting = [r for r in log if r[0] not in ended]
+    if waiting:
+        state.update((json.dumps(waiting),))
+    elif state.exists:
+        state.remove()
+    yield pd.DataFrame([c for txn in ended for c in _surviving(by_txn[txn])], columns=["seq", "op", "key", "image", "commit_seq", "committed"])
+
+
+IMAGE_STATE = "images string"
+AUDITED = "seq long, record_id long, action string, old_values string, new_values string, committed long"
+
+
+def follow_images(key: tuple, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """An audit record per change, with the changed row's image before and after.
+
+    Before its first change a row's image is the ``stored`` one.
+    """
+    images = json.loads(state.get[0]) if state.exists else {}
+    records = []
+    for change in pd.concat(list(rows)).sort_values(["commit_seq", "seq"]).itertuples():
+        new = None if change.op == "DELETE" else change.image
+        records.append((change.seq, change.key, change.op, images.get(str(change.key), change.stored), new, change.committed))
+        images[str(change.key)] = new
+    state.update((json.dumps(images),))
+    yield pd.DataFrame(records, columns=["seq", "record_id", "action", "old_values", "new_values", "committed"])

@@ -1,253 +1,169 @@
 """Continuous forms of the ledger load and of the frequent and rapid alerts.
 
-The ledger arrives as files; each job reads it with ``readStream`` and a
-declared schema and handles every micro-batch in ``foreachBatch``:
-
-* the current version of every transaction seen so far is kept in a table
-  bucketed by transaction id, merged with each batch by the latest-version
-  rule, so late rows and re-deliveries are handled exactly like the batch
-  jobs do; a batch rewrites only the buckets it touches;
-* derived state is updated only for the keys a batch touched (the old and the
-  new version of each changed transaction): debit counts per customer-hour by
-  retraction and addition, rapid pairs by recomputing the touched accounts'
-  time buckets. The alert tables therefore always equal the batch detectors
-  over all rows seen so far.
-
-State and outputs are versioned per batch (``ledgerframe.streaming.state``)
-and the stream's own checkpoint records progress, so a stopped job resumes
-without losing or repeating rows.
+The ledger arrives as files. What a job has to remember, such as the newest version of
+every transaction, lies in Structured Streaming's keyed state; a stopped job resumes from
+its checkpoint. Rows may arrive late and in any order, so nothing is ever forgotten by
+age, and on large feeds the state belongs in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``).
+
+The alerts run in two steps, joined by a folder of debit changes. The first follows each
+transaction: a new version adds its debit and takes back the version's before. The second
+counts per customer and hour, or pairs debits, from these changes alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from ledgerframe.functions.scalar import hour_start
-from ledgerframe.operators.bands import epoch_micros, join_time_band
+from ledgerframe.operators.bands import epoch_micros
+from ledgerframe.operators.versions import latest_versions
 from ledgerframe.plans.alerts import FREQUENT_N, RAPID_GAP_SECONDS
-from ledgerframe.plans.ingest import TRANSACTION_COLUMNS, merge_transactions, split_feed
+from ledgerframe.plans.ingest import TRANSACTION_COLUMNS, split_feed
+from ledgerframe.session import ship_by_value
 from ledgerframe.sources.tables import SCHEMAS
-from ledgerframe.streaming.state import BatchState, KeyedTable, keep_only_buckets
+from ledgerframe.streaming import keyed
 
 LEDGER_SCHEMA = SCHEMAS["ledger"]
+COUNT_SCHEMA = "customer_id long, hour_start timestamp_ntz, transaction_count long, raised boolean, batch long"
 
 
-def ledger_stream(spark: SparkSession, source: str, files_per_trigger: int = 1,
-                  base_path: str | None = None) -> DataFrame:
-    """Read ledger files under ``source`` (a folder or glob) as a stream."""
-    reader = spark.readStream.schema(LEDGER_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+def file_stream(spark: SparkSession, source: str, schema, files_per_trigger: int | None = None, base_path: str | None = None) -> DataFrame:
+    """The files under ``source`` (a folder or glob) as a stream."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if base_path:
         reader = reader.option("basePath", base_path)
     return reader.parquet(source)
 
 
-def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now, then stop; progress is kept in ``checkpoint``."""
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def append_available(rows: DataFrame, folder: str, checkpoint: str) -> None:
+    """Append all that is available now to ``folder``, each row once even after failures."""
+    writer = rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-# ------------------------------------------------------------------- ingest
+def upsert_available(rows: DataFrame, folder: str, checkpoint: str) -> None:
+    """Write the changed rows of an aggregation to a folder per batch; a repeated batch replaces its own."""
 
-STATE_BUCKETS = 64
-# Transaction ids grow with time, so ranges of ids keep a batch's rows together.
-TRANSACTION_ID_RANGE = 1 << 24
+    def write(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/batch={number}")
 
+    writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
-def transactions_table(state: BatchState) -> KeyedTable:
-    """Current version of every transaction seen, in ranges of transaction_id."""
-    return state.keyed("transactions", "transaction_id", LEDGER_SCHEMA, id_range=TRANSACTION_ID_RANGE)
 
+def read_written(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """What a stream has written to ``folder``; nothing before its first batch."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
-def _upsert_versions(table: KeyedTable, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Merge ``rows`` into ``table``; returns (old versions, new versions) of the changed ids."""
-    ids = rows.select("transaction_id").distinct()
-    buckets = [r[0] for r in ids.select(table.bucket_of(F.col("transaction_id"))).distinct().collect()]
-    old = table.read(buckets).join(ids, "transaction_id", "left_semi")
-    new = merge_transactions(old, rows)
-    table.update(
-        ids, lambda cur, bs: merge_transactions(cur, keep_only_buckets(rows, table, bs)), batch_id
-    )
-    return old, new
 
+def with_state(rows: DataFrame, keys: list[str], follow, output: str, state: str) -> DataFrame:
+    ship_by_value(keyed)
+    return rows.groupBy(*keys).applyInPandasWithState(follow, output, state, "append", "NoTimeout")
 
-def ingest_handler(spark: SparkSession, accounts: DataFrame, state: BatchState):
-    """Micro-batch handler: quarantine bad rows, upsert good rows by transaction_id.
 
-    Only the transaction buckets a batch touches are rewritten.
-    """
+def block_of(c: str) -> Column:
+    """The block of neighbouring ids that share a state."""
+    return F.floor(F.col(c) / keyed.BLOCK).alias("block")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if state.is_committed(batch_id):
-            return
-        batch = batch.persist()
-        good, bad = split_feed(batch, accounts)
-        state.write_increment("quarantine", bad, batch_id)
-        _upsert_versions(transactions_table(state), good, batch_id)
-        state.commit(batch_id)
-        batch.unpersist()
 
-    return handle
+def from_micros(micros: str) -> Column:
+    """A zone-less time from microseconds since 1970."""
+    return F.timestamp_add("MICROSECOND", F.col(micros), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
-# ------------------------------------------------------------------- alerts
+# ------------------------------------------------------------------- load
 
 
-def _debits(txns: DataFrame) -> DataFrame:
-    return txns.where((F.col("status") == "completed") & F.col("from_account_id").isNotNull())
+def load_transactions(stream: DataFrame, accounts: DataFrame, folder: str, checkpoint: str) -> None:
+    """Set bad rows aside with the rule they break, and write the newest good version of each transaction."""
+    good, bad = split_feed(stream, accounts)
+    append_available(bad, f"{folder}/quarantine", f"{checkpoint}/quarantine")
+    others = [F.col(c) for c in TRANSACTION_COLUMNS if c not in ("transaction_id", "recorded_at")]
+    newest = good.groupBy("transaction_id").agg(F.max(F.struct("recorded_at", *others)).alias("row"))
+    newest = newest.select("transaction_id", "row.*").select(*TRANSACTION_COLUMNS)
+    upsert_available(newest, f"{folder}/transactions", f"{checkpoint}/transactions")
 
 
-COUNT_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("hour_start", T.TimestampNTZType()),
-    T.StructField("transaction_count", T.LongType()),
-])
-DEBIT_SCHEMA = T.StructType([
-    T.StructField("transaction_id", T.LongType()),
-    T.StructField("from_account_id", T.LongType()),
-    T.StructField("created_at", T.TimestampNTZType()),
-])
-PAIR_SCHEMA = T.StructType([
-    T.StructField("from_account_id", T.LongType()),
-    T.StructField("_b", T.LongType()),
-    T.StructField("transaction_id", T.LongType()),
-    T.StructField("next_transaction_id", T.LongType()),
-    T.StructField("created_at", T.TimestampNTZType()),
-])
+def transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions table as loaded so far."""
+    written = read_written(spark, f"{folder}/transactions", LEDGER_SCHEMA)
+    return latest_versions(written, "transaction_id", "recorded_at").select(*TRANSACTION_COLUMNS)
 
 
-def frequent_counts_table(state: BatchState) -> KeyedTable:
-    """Completed debits per (customer, clock hour), bucketed by the hour's day."""
-    return state.keyed("counts", "hour_start", COUNT_SCHEMA, by_day=True)
+# ----------------------------------------------------------------- alerts
 
 
-def frequent_handler(spark: SparkSession, accounts: DataFrame, state: BatchState, n: int = FREQUENT_N):
-    """Micro-batch handler keeping per-customer-hour debit counts current.
+def follow_debits(stream: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Append the changes of completed debits to ``folder``; returns them as a stream."""
+    debit = (F.col("status") == "completed") & F.col("from_account_id").isNotNull()
+    versions = stream.select(
+        block_of("transaction_id"), "transaction_id", epoch_micros("recorded_at").alias("recorded"),
+        F.when(debit, 1).otherwise(0).cast("long").alias("debit"),
+        F.when(debit, F.col("from_account_id")).otherwise(0).alias("account"),
+        F.when(debit, epoch_micros("created_at")).otherwise(0).alias("made"),
+    )
+    events = with_state(versions, ["block"], keyed.follow_versions, keyed.DEBIT_EVENTS, keyed.VERSION_STATE)
+    append_available(events, f"{folder}/debits", f"{checkpoint}/debits")
+    return file_stream(stream.sparkSession, f"{folder}/debits", keyed.DEBIT_EVENTS)
 
-    A changed transaction retracts its old version's contribution (-1) and adds
-    its new one (+1); only the days touched are rewritten, so a batch of recent
-    transactions rewrites one or two days. Alerts are the counts above ``n``.
+
+def raise_frequent(stream: DataFrame, accounts: DataFrame, folder: str, checkpoint: str, n: int = FREQUENT_N) -> None:
+    """Write an alert whenever a customer's debits of a clock hour change.
+
+    ``raised`` tells whether there are more than ``n``; a later alert of the same hour
+    replaces the earlier one.
     """
-    owners = accounts.select(F.col("account_id").alias("from_account_id"), "customer_id")
-
-    def contributions(txns: DataFrame, sign: int) -> DataFrame:
-        return _debits(txns).join(owners, "from_account_id").select(
-            "customer_id", hour_start("created_at").alias("hour_start"),
-            F.lit(sign).cast("bigint").alias("transaction_count"),
-        )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if state.is_committed(batch_id):
-            return
-        batch = batch.persist()
-        old, new = _upsert_versions(transactions_table(state), batch.select(*TRANSACTION_COLUMNS), batch_id)
-        delta = contributions(old, -1).unionByName(contributions(new, 1)).groupBy("customer_id", "hour_start").agg(
-            F.sum("transaction_count").alias("transaction_count")
-        ).persist()
-        counts = frequent_counts_table(state)
-        counts.update(
-            delta.select("hour_start"),
-            lambda cur, bs: cur.unionByName(keep_only_buckets(delta, counts, bs))
-            .groupBy("customer_id", "hour_start").agg(F.sum("transaction_count").alias("transaction_count"))
-            .where(F.col("transaction_count") != 0),
-            batch_id,
-        )
-        state.commit(batch_id)
-        delta.unpersist()
-        batch.unpersist()
-
-    return handle
-
-
-def frequent_alerts(state: BatchState, n: int = FREQUENT_N) -> DataFrame:
-    return frequent_counts_table(state).read().where(F.col("transaction_count") > n)
-
-
-def rapid_handler(spark: SparkSession, state: BatchState, gap_seconds: int = RAPID_GAP_SECONDS):
-    """Micro-batch handler keeping the under-gap repeated-debit pairs current.
-
-    Completed debits and pairs are kept bucketed by calendar day. Pairs are
-    keyed by the earlier debit's (account, gap bucket); a changed transaction
-    in gap bucket b can only alter pairs whose earlier debit lies in bucket b
-    or b - 1, so only those keys are recomputed, from the debits of the touched
-    days and their neighbours.
+    debits = follow_debits(stream, folder, checkpoint)
+    owners = accounts.select(F.col("account_id").alias("account"), "customer_id")
+    counts = (
+        debits.join(owners, "account")
+        .select("customer_id", hour_start(from_micros("made")).alias("hour_start"), "change")
+        .groupBy("customer_id", "hour_start")
+        .agg(F.sum("change").alias("transaction_count"))
+        .withColumn("raised", F.col("transaction_count") > n)
+    )
+    upsert_available(counts, f"{folder}/alerts", f"{checkpoint}/alerts")
+
+
+def frequent_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that stand."""
+    newest = latest_versions(
+        read_written(spark, f"{folder}/alerts", COUNT_SCHEMA).withColumn("key", F.struct("customer_id", "hour_start")), "key", "batch"
+    )
+    return newest.where("raised").select("customer_id", "hour_start", "transaction_count")
+
+
+def raise_rapid(
+    stream: DataFrame, folder: str, checkpoint: str, gap_seconds: int = RAPID_GAP_SECONDS, stretch_seconds: int = 3600, groups: int = 1
+) -> None:
+    """Write an alert for every pair of debits from one account less than ``gap_seconds`` apart.
+
+    Debits are compared within a stretch of time. One that begins a stretch also goes to the
+    stretch before, as a possible second one, so a busy account is spread over its time.
+    Accounts are dealt over ``groups`` per stretch; raise it until the debits of a stretch
+    fit a task. ``change`` is -1 when a new version of a debit takes its pair back.
     """
-    gap = gap_seconds * 1_000_000
-    day_micros = 86_400 * 1_000_000
-
-    def bucket(c):
-        return F.floor(epoch_micros(c) / gap)
-
-    def day_start(day_index):
-        return F.date_add(F.lit("1970-01-01").cast("date"), day_index.cast("int")).cast("timestamp_ntz")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if state.is_committed(batch_id):
-            return
-        batch = batch.persist()
-        old, new = _upsert_versions(transactions_table(state), batch.select(*TRANSACTION_COLUMNS), batch_id)
-        changed_ids = batch.select("transaction_id").distinct()
-        touched = old.unionByName(new).where(F.col("from_account_id").isNotNull())
-        debits = state.keyed("debits", "created_at", DEBIT_SCHEMA, by_day=True)
-        days = sorted(r[0] for r in touched.select(debits.bucket_of(F.col("created_at"))).distinct().collect())
-        neighbours = sorted({d + k for d in days for k in (-1, 1)} - set(days))
-        unchanged = debits.read(neighbours)
-        new_debits = _debits(new).select("transaction_id", "from_account_id", "created_at")
-        fresh = debits.update(
-            touched.select("created_at"),
-            lambda cur, bs: cur.join(changed_ids, "transaction_id", "left_anti")
-            .unionByName(keep_only_buckets(new_debits, debits, bs)),
-            batch_id,
-        )
-        keys = touched.select(
-            "from_account_id",
-            F.explode(F.array(bucket("created_at"), bucket("created_at") - 1)).alias("_b"),
-        ).distinct()
-        reach = keys.select("from_account_id", F.explode(F.array(F.col("_b"), F.col("_b") + 1)).alias("_b")).distinct()
-        candidates = (
-            fresh.unionByName(unchanged)
-            .withColumn("_b", bucket("created_at"))
-            .join(reach, ["from_account_id", "_b"], "left_semi")
-            .select("transaction_id", "from_account_id", "created_at")
-        )
-        pairs = join_time_band(candidates, "from_account_id", "transaction_id", "created_at", gap).select(
-            "from_account_id",
-            bucket("a_created_at").alias("_b"),
-            F.col("a_transaction_id").alias("transaction_id"),
-            F.col("b_transaction_id").alias("next_transaction_id"),
-            F.col("a_created_at").alias("created_at"),
-        ).join(keys, ["from_account_id", "_b"], "left_semi")
-        # Days holding the earlier debit of a pair keyed in ``keys``.
-        key_days = keys.select(F.explode(F.array(
-            day_start(F.floor(F.col("_b") * gap / day_micros)),
-            day_start(F.floor(((F.col("_b") + 1) * gap - 1) / day_micros)),
-        )).alias("created_at"))
-        alerts_table = rapid_alerts_table(state)
-        alerts_table.update(
-            key_days,
-            lambda cur, bs: cur.join(keys, ["from_account_id", "_b"], "left_anti")
-            .unionByName(keep_only_buckets(pairs, alerts_table, bs)),
-            batch_id,
-        )
-        state.commit(batch_id)
-        batch.unpersist()
-
-    return handle
-
-
-def rapid_alerts_table(state: BatchState) -> KeyedTable:
-    """Current pairs, bucketed by the day of the earlier debit."""
-    return state.keyed("alerts", "created_at", PAIR_SCHEMA, by_day=True)
-
-
-def rapid_alerts(state: BatchState) -> DataFrame:
-    return rapid_alerts_table(state).read().select("transaction_id", "next_transaction_id", "from_account_id", "created_at")
+    gap, length = gap_seconds * 1_000_000, stretch_seconds * 1_000_000
+    own = F.floor(F.col("made") / length)
+    role = lambda stretch, first: F.struct(stretch.alias("stretch"), F.lit(first).cast("long").alias("first"))
+    roles = F.when(F.col("made") - own * length < gap, F.array(role(own, 1), role(own - 1, 0))).otherwise(F.array(role(own, 1)))
+    debits = follow_debits(stream, folder, checkpoint).select(
+        "transaction_id", "account", "made", "change", F.pmod(F.xxhash64("account"), F.lit(groups)).alias("group"), F.inline(roles)
+    )
+    pairs = with_state(debits, ["group", "stretch"], keyed.follow_pairs(gap), keyed.PAIR_EVENTS, keyed.PAIR_STATE)
+    append_available(pairs, f"{folder}/alerts", f"{checkpoint}/alerts")
+
+
+def rapid_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs that stand."""
+    pairs = ["transaction_id", "next_transaction_id", "account", "made"]
+    standing = read_written(spark, f"{folder}/alerts", keyed.PAIR_EVENTS).groupBy(*pairs).agg(F.sum("change").alias("n")).where("n > 0")
+    return standing.select("transaction_id", "next_transaction_id", F.col("account").alias("from_account_id"), from_micros("made").alias("created_at"))

@@ -13,9 +13,7 @@ from decimal import Decimal
 
 from ledgerframe.plans import alerts, history, ingest
 from ledgerframe.sources.tables import SCHEMAS
-from ledgerframe.streaming import audit_stream
-from ledgerframe.streaming import jobs as stream_jobs
-from ledgerframe.streaming import ledger_streams
+from ledgerframe.streaming import audit_stream, ledger_streams
 from tests.rowcompare import as_bag
 
 T0 = dt.datetime(2026, 2, 1)
@@ -105,31 +103,34 @@ def test_streams_equal_batch_forms_across_restarts(spark, scratch):
     first, second = rows[: len(rows) // 2], rows[len(rows) // 2:]
     _write_feed(spark, first, f"{root}/feed", parts=2)
     source = f"{root}/feed/*"
-    state_dir, ck = os.path.join(root, "ingest"), os.path.join(root, "ck-ingest")
-    freq_dir, ck_f = os.path.join(root, "freq"), os.path.join(root, "ck-freq")
-    rapid_dir, ck_r = os.path.join(root, "rapid"), os.path.join(root, "ck-rapid")
-    stream_jobs.run_stream_ingest(spark, source, accounts, state_dir, ck)
-    stream_jobs.run_stream_frequent(spark, source, accounts, freq_dir, ck_f)
-    stream_jobs.run_stream_rapid(spark, source, rapid_dir, ck_r)
+    folder = lambda name: (os.path.join(root, name), os.path.join(root, f"ck-{name}"))
+
+    def run():
+        feed = ledger_streams.file_stream(spark, source, SCHEMAS["ledger"], files_per_trigger=1)
+        ledger_streams.load_transactions(feed, accounts, *folder("ingest"))
+        ledger_streams.raise_frequent(feed, accounts, *folder("freq"))
+        ledger_streams.raise_rapid(feed, *folder("rapid"))
+
+    run()
     # More files arrive while the jobs are stopped; the restarts resume from their checkpoints.
     _write_feed(spark, second, f"{root}/feed2", parts=3)
     for i in range(3):
         spark.read.parquet(f"{root}/feed2/part{i:03d}").coalesce(1).write.parquet(f"{root}/feed/late{i:03d}")
-    ingest_state = stream_jobs.run_stream_ingest(spark, source, accounts, state_dir, ck)
-    freq_state = stream_jobs.run_stream_frequent(spark, source, accounts, freq_dir, ck_f)
-    rapid_state = stream_jobs.run_stream_rapid(spark, source, rapid_dir, ck_r)
+    run()
     # Running again with nothing new changes nothing.
-    stream_jobs.run_stream_ingest(spark, source, accounts, state_dir, ck)
+    run()
 
     ledger = spark.createDataFrame(rows, SCHEMAS["ledger"])
     good, _ = ingest.split_feed(ledger, accounts)
     batch_table = ingest.merge_transactions(None, good)
-    assert as_bag(ledger_streams.transactions_table(ingest_state).read().collect()) == as_bag(batch_table.collect())
+    assert as_bag(ledger_streams.transactions(spark, folder("ingest")[0]).collect()) == as_bag(batch_table.collect())
+    quarantine = spark.read.parquet(folder("ingest")[0] + "/quarantine")
+    assert [(r.transaction_id, r.rejected_rule) for r in quarantine.collect()] == [(999, "amount_not_positive")]
     want_alerts = alerts.flag_frequent(ledger, accounts).collect()
-    got_alerts = ledger_streams.frequent_alerts(freq_state).collect()
+    got_alerts = ledger_streams.frequent_alerts(spark, folder("freq")[0]).collect()
     assert want_alerts and as_bag(got_alerts) == as_bag(want_alerts)
     want_pairs = {(r.transaction_id, r.next_transaction_id) for r in alerts.flag_rapid(ledger).collect()}
-    got_pairs = {(r.transaction_id, r.next_transaction_id) for r in ledger_streams.rapid_alerts(rapid_state).collect()}
+    got_pairs = {(r.transaction_id, r.next_transaction_id) for r in ledger_streams.rapid_alerts(spark, folder("rapid")[0]).collect()}
     assert got_pairs == want_pairs and want_pairs
 
 
@@ -171,8 +172,12 @@ def test_stream_audit_matches_replay(spark, scratch):
     for i, (lo, hi) in enumerate([(1, 6), (7, 12), (13, 16), (17, 19)]):
         log.where(f"seq BETWEEN {lo} AND {hi}").coalesce(1).write.parquet(f"{root}/log/part{i}")
     accounts = _accounts(spark)
-    state = stream_jobs.run_stream_audit(spark, f"{root}/log/*", accounts, f"{root}/state", f"{root}/ck")
+    # The job stops after two files and resumes with the rest.
+    for source in (f"{root}/log/part[01]", f"{root}/log/*", f"{root}/log/*"):
+        feed = ledger_streams.file_stream(spark, source, SCHEMAS["change_log"], files_per_trigger=1)
+        audit_stream.audit_accounts(feed, accounts, f"{root}/out", f"{root}/ck")
+    records = audit_stream.audit_records(spark, f"{root}/out").collect()
     got = {r.seq: (r.record_id, r.action, None if r.old_values is None else json.loads(r.old_values),
-                   None if r.new_values is None else json.loads(r.new_values))
-           for r in state.increments("audit", audit_stream.AUDIT_SCHEMA).collect()}
+                   None if r.new_values is None else json.loads(r.new_values)) for r in records}
+    assert len(got) == len(records)
     assert got == _expected_audit(rows, {10: "0.50", 11: "5.00"})
