@@ -36,7 +36,7 @@ from ledgerframe.plans import (
     tracing,
     upkeep,
 )
-from ledgerframe.session import cut_lineage, new_run_dir
+from ledgerframe.session import cut_lineage, new_run_dir, output_root
 from ledgerframe.operators.versions import current_transactions
 from ledgerframe.sources.tables import Tables
 
@@ -651,16 +651,24 @@ def check_composite_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def employee_defaults(spark: SparkSession) -> str:
+    """Where the employee table's defaults are stored; all loads of the output folder share them."""
+    return f"{output_root(spark)}/employee_defaults"
+
+
 def load_staff_with_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the staff extract into the employee table, completed from its stored defaults."""
+    """Load the staff extract into the employee table, completed from its stored defaults.
+
+    The first load stores the defaults; ``schema.set_default`` changes them for later loads.
+    """
     t = Tables(spark, base_dir)
-    run = new_run_dir(spark, "load_staff_with_defaults")
     extract = staff.employee_extract(t.staff, t.departments)
     spec = schema_ops.TableSpec(extract.schema).with_default("department", "General").with_default("status", "Active")
-    schema_ops.save_defaults(spark, spec, f"{run}/employees_defaults")
-    stored = spark.read.schema("column string, default_value string").json(f"{run}/employees_defaults")
-    storage.write_table(schema_ops.fill_defaults(extract, stored), f"{run}/employees")
-    return spark.read.parquet(f"{run}/employees")
+    schema_ops.save_defaults(spark, spec, employee_defaults(spark))
+    stored = schema_ops.stored_defaults(spark, employee_defaults(spark))
+    path = f"{new_run_dir(spark, 'load_staff_with_defaults')}/employees"
+    storage.write_table(schema_ops.fill_defaults(extract, stored), path)
+    return spark.read.parquet(path)
 
 
 # -------------------------------------------------------- tracing and histories

@@ -8,6 +8,7 @@ nothing already stored.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,16 +79,32 @@ def insert_defaults(spec: TableSpec, rows: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
+DEFAULTS_SCHEMA = "column string, default_value string, set_at long"
+
+
 def save_defaults(spark: SparkSession, spec: TableSpec, path: str) -> None:
-    """Keep the defaults of ``spec`` beside the stored table, one row per column."""
-    rows = [(column, str(value)) for column, value in spec.defaults.items()]
-    spark.createDataFrame(rows, "column string, default_value string").write.json(path)
+    """Keep the defaults of ``spec`` beside the stored table, unless it has some already."""
+    rows = [(column, str(value), 0) for column, value in spec.defaults.items()]
+    spark.createDataFrame(rows, DEFAULTS_SCHEMA).write.mode("ignore").json(path)
+
+
+def set_default(spark: SparkSession, path: str, column: str, value) -> None:
+    """Change a stored default for later loads; None removes it."""
+    row = [(column, None if value is None else str(value), time.time_ns())]
+    spark.createDataFrame(row, DEFAULTS_SCHEMA).write.mode("append").json(path)
+
+
+def stored_defaults(spark: SparkSession, path: str) -> DataFrame:
+    """Each column's default as last set: ``column`` and ``default_value``."""
+    changes = spark.read.schema(DEFAULTS_SCHEMA).json(path)
+    newest = changes.groupBy("column").agg(F.max_by("default_value", "set_at").alias("default_value"))
+    return newest.where("default_value IS NOT NULL")
 
 
 def fill_defaults(rows: DataFrame, defaults: DataFrame) -> DataFrame:
     """``rows`` with each NULL replaced by its column's stored default, where it has one.
 
-    ``defaults`` is what ``save_defaults`` stored; it has at most one row per column.
+    ``defaults`` comes from ``stored_defaults``; it has at most one row per column.
     """
     stored = {r["column"]: r["default_value"] for r in defaults.collect()}
     return rows.select(*[

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe import jobs
+from ledgerframe.operators import schema
 from ledgerframe.plans import history, holdings, tracing
 from ledgerframe.sources.tables import SCHEMAS, Tables
 
@@ -157,3 +158,18 @@ def test_staff_load_takes_stored_defaults(spark, sf_tiny):
         assert loaded[r.employee_id].department == (place or "General")
         assert loaded[r.employee_id].status == ("Active" if r.status is None else r.status)
         assert loaded[r.employee_id].salary == r.salary
+
+
+def test_changed_defaults_count_from_the_next_load_on(spark, sf_tiny, scratch):
+    output = spark.conf.get("ledgerframe.output.dir")
+    spark.conf.set("ledgerframe.output.dir", f"{scratch}/changed-defaults")
+    try:
+        departments = lambda df: {r.employee_id: r.department for r in df.collect()}
+        earlier = jobs.load_staff_with_defaults(spark, sf_tiny)
+        before = departments(earlier)
+        schema.set_default(spark, jobs.employee_defaults(spark), "department", "Pool")
+        after = departments(jobs.load_staff_with_defaults(spark, sf_tiny))
+    finally:
+        spark.conf.set("ledgerframe.output.dir", output)
+    assert "General" in before.values() and departments(earlier) == before
+    assert after == {i: "Pool" if name == "General" else name for i, name in before.items()}
