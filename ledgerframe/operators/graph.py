@@ -65,25 +65,21 @@ def chain_roots(edges: DataFrame) -> DataFrame:
 def reachable(edges: DataFrame) -> DataFrame:
     """Transitive closure of ``edges`` (src, dst): every (src, dst) pair with a path.
 
-    Semi-naive iteration: each round extends only the pairs found in the
-    previous round by one edge and keeps those not seen before, stopping when
-    a round adds nothing. Cycles end the search naturally.
+    Path lengths double each round. Every shortest path of more than 2**k steps, and up to
+    twice that, begins with a part of exactly 2**k steps; such parts were found in the round
+    before, so only its pairs are extended, by all that is known. A nesting of n levels
+    takes about log2(n) rounds. Cycles end the search naturally.
     """
-    base = edges.select("src", "dst").distinct()
-    closure = cut_lineage(base)
-    frontier = closure
+    closure = frontier = cut_lineage(edges.select("src", "dst").distinct())
     while True:
-        step = frontier.join(
-            base.select(F.col("src").alias("_mid"), F.col("dst").alias("_next")),
-            F.col("dst") == F.col("_mid"),
-        ).select("src", F.col("_next").alias("dst")).distinct()
+        onward = closure.select(F.col("src").alias("_mid"), F.col("dst").alias("_next"))
+        step = frontier.join(onward, F.col("dst") == F.col("_mid")).select("src", F.col("_next").alias("dst")).distinct()
         fresh = cut_lineage(step.join(closure, ["src", "dst"], "left_anti"))
         if fresh.limit(1).count() == 0:
-            break
+            return closure
         # Every piece of the union is already materialised, so the plan stays shallow.
         closure = closure.unionByName(fresh)
         frontier = fresh
-    return closure
 
 
 def components(links: DataFrame) -> DataFrame:

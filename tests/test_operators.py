@@ -184,3 +184,14 @@ def test_rates_where_many_versions_stay_open(spark):
         valid = [(v[4], v[0]) for v in rates if v[4] <= r.t and (v[5] is None or v[5] >= r.t)]
         assert r.fx_rate_id == (max(valid)[1] if valid else None)
     assert len(got) == len(facts)
+
+
+def test_closure_of_a_long_chain_with_a_cycle_takes_few_rounds(spark, monkeypatch):
+    from ledgerframe.operators import graph
+
+    cuts, cut = [], graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: cuts.append(1) or cut(df))
+    edges = [(i, i + 1) for i in range(40)] + [(40, 30), (7, 7)]
+    got = {(r.src, r.dst) for r in graph.reachable(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == {(i, j) for i in range(41) for j in range(41) if i < j or (i >= 30 and j >= 30) or i == j == 7}
+    assert len(cuts) <= 8
