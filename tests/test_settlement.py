@@ -180,13 +180,52 @@ def test_example_from_the_rules(spark):
     assert got == {1: None, 2: "error4", 3: None}
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("seed", [1, 2, 3, 11, 12, 13])
 def test_settle_matches_ordered_replay(spark, seed):
     reqs = _random_requests(seed)
     got = {r.request_id: r.error_code for r in settlement.settle_transfers(*_frames(spark, reqs)).collect()}
     assert got == brute_force(reqs, ordered=True)
 
 
+def _settled(spark, monkeypatch, reqs, **changed):
+    """Outcomes, and the requests that went through the ordered fold."""
+    frames = list(_frames(spark, reqs))
+    for column, value in changed.items():
+        at = 1 if column == "balance" else 2
+        frames[at] = frames[at].withColumn(column, F.lit(value).cast(frames[at].schema[column].dataType))
+    folded, cut = [], settlement.cut_lineage
+
+    def seen(df):
+        df = cut(df)
+        if "sure" in df.columns:
+            folded.extend((r.request_id, r.customer_id, r.lane) for r in df.where("NOT sure").collect())
+        return df
+
+    monkeypatch.setattr(settlement, "cut_lineage", seen)
+    return {r.request_id: r.error_code for r in settlement.settle_transfers(*frames).collect()}, folded
+
+
+def test_a_busy_customer_with_funds_is_not_folded(spark, monkeypatch):
+    many = [(i, T0 + dt.timedelta(seconds=i), "KZ03", "KZ05", Decimal("0.50") if i % 7 else Decimal("-1"), "KZT") for i in range(1, 1500)]
+    few = [(2000 + i, T0 + dt.timedelta(seconds=i), "KZ01", "KZ05", Decimal("60"), "KZT") for i in range(3)]
+    got, folded = _settled(spark, monkeypatch, many + few)
+    assert got == brute_force(many + few, ordered=True)
+    assert {customer for _, customer, _ in folded} == {10}
+
+
+@pytest.mark.parametrize(("changed", "lanes"), [({"balance": 10**6}, "days"), ({"daily_limit_kzt": None}, "accounts")])
+def test_lanes_split_a_customer(spark, monkeypatch, changed, lanes):
+    reqs = [(i, T0 + dt.timedelta(hours=7 * (i % 5), seconds=i), ["KZ01", "KZ02"][i % 2], "KZ05", Decimal(5 + i % 40), "KZT") for i in range(60)]
+    got, folded = _settled(spark, monkeypatch, reqs, **changed)
+    accounts, holders = list(ACCOUNTS), list(HOLDERS)
+    if "balance" in changed:
+        monkeypatch.setitem(globals(), "ACCOUNTS", [(*a[:4], Decimal(changed["balance"]), a[5]) for a in accounts])
+    else:
+        monkeypatch.setitem(globals(), "HOLDERS", [(*h[:2], None) for h in holders])
+    assert got == brute_force(reqs, ordered=True) and len(set(got.values())) == 2
+    assert len({lane for _, _, lane in folded}) == 2
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_screen_matches_independent_replay(spark, seed):
     reqs = _random_requests(seed)
