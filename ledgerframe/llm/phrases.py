@@ -160,7 +160,9 @@ def mine_phrases(
             .agg(F.coalesce(F.max(F.when(F.col("above") >= size, F.col("level"))), F.lit(0)) * LEVEL)
             .toDF("lang", "lowest")
         )
-        lowest = cut_lineage(lowest)
+        lowest = cut_lineage(lowest)  # one row per language
+        if lowest.count() <= BROADCAST_ROWS:
+            lowest = F.broadcast(lowest)
         frontier = cut_lineage(todo.join(lowest, "lang").where("bound >= lowest"))
         open_texts = texts.join(lowest.select("lang"), "lang", "left_semi") if found else texts
         survivors = _judge(pairs, frontier, _grown(open_texts, frontier, least), hidden_share)
