@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerframe.llm.columns import key128
+
 
 @dataclass(frozen=True)
 class Template:
@@ -25,18 +27,22 @@ class Template:
     marker: str = "<|"
 
 
-def _rolling_hashes(turns: Column) -> Column:
-    """For every turn a hash of all turns so far, as two independent halves."""
-    start = F.struct(
-        F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"), F.array().cast("array<struct<a:bigint,b:bigint>>").alias("all")
-    )
-
-    def step(acc: Column, turn: Column) -> Column:
-        a = F.xxhash64(acc["a"], turn["h1"])
-        b = F.xxhash64(F.lit(1), acc["b"], turn["h2"])
-        return F.struct(a.alias("a"), b.alias("b"), F.concat(acc["all"], F.array(F.struct(a.alias("a"), b.alias("b")))).alias("all"))
+def turn_prefixes(turns: DataFrame) -> DataFrame:
+    """For every turn a hash of all turns so far, as (conv, place, h1, h2, is_last).
 
-    return F.aggregate(turns, start, step, lambda acc: acc["all"])
+    Each turn is hashed together with its place, and the prefix is the running
+    exclusive-or of these hashes, so a long conversation costs one step per turn.
+    """
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    hashed = turns.select("conv", "turn", *[h.alias(n) for h, n in zip(key128(role, F.lit("\0"), text), ("t1", "t2"))])
+    order = Window.partitionBy("conv").orderBy("turn", "t1", "t2")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = hashed.repartition("conv").distinct().withColumn("place", F.row_number().over(order))
+    h1, h2 = key128("place", "t1", "t2")
+    return placed.select(
+        "conv", "place", F.bit_xor(h1).over(so_far).alias("h1"), F.bit_xor(h2).over(so_far).alias("h2"),
+        F.lead("place").over(order).isNull().alias("is_last"),
+    )
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -45,26 +51,18 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     ``turns`` holds ``conv``, ``turn``, ``role`` and ``text``. Returns ``conv`` and
     ``n_copies``, the number of conversations with exactly the same turns.
     """
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    hashed = turns.select(
-        "conv", "turn", F.xxhash64(role, F.lit("\0"), text).alias("h1"), F.xxhash64(F.lit(1), role, F.lit("\0"), text).alias("h2")
-    )
-    prefixes = (
-        hashed.groupBy("conv")
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "h1", "h2"))).alias("turns"))
-        .select("conv", _rolling_hashes(F.col("turns")).alias("hashes"))
-    )
-    whole = (
-        prefixes.select("conv", F.element_at("hashes", -1).alias("h"))
-        .groupBy("h")
-        .agg(F.min("conv").alias("conv"), F.count("*").alias("n_copies"))
-    )
-    inner = (
-        prefixes.where(F.size("hashes") > 1)
-        .select(F.explode(F.slice("hashes", F.lit(1), F.size("hashes") - 1)).alias("h"))
-        .distinct()
+    # A prefix that ends no conversation hides none, and one that goes on somewhere hides all.
+    return (
+        turn_prefixes(turns)
+        .groupBy("place", "h1", "h2")
+        .agg(
+            F.min(F.when(F.col("is_last"), F.col("conv"))).alias("conv"),
+            F.count_if("is_last").alias("n_copies"),
+            F.bool_and("is_last").alias("is_whole"),
+        )
+        .where("is_whole")
+        .select("conv", "n_copies")
     )
-    return whole.join(inner, "h", "left_anti").select("conv", "n_copies")
 
 
 def render_conversations(
