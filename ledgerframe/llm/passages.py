@@ -11,7 +11,9 @@ as a whole need no windows and are set aside first.
 1. Minimisers alone are counted. Those of a single document can't hide a repeat,
    and all their windows stay where they are.
 2. Stretches of text under the other minimisers are packed. Tasks combine equal
-   strings before the shuffle, so a passage with many copies sends few rows.
+   strings before the shuffle, so a passage with many copies sends few rows. A
+   minimiser with very many stretches, such as a common phrase, would fill its bucket
+   without bound; its windows are packed one by one, each into a bucket of its own hash.
 3. Inside a bucket all windows are sorted; equal ones give the smallest document id.
 4. The ids go back to the stretches, and the stretches to their documents, where
    the covered words are cut out.
@@ -34,6 +36,9 @@ from ledgerframe.session import cut_lineage
 WINDOW = 13
 RUN = 4
 
+#: Stretches of a minimiser from which on its windows travel one by one.
+CROWDED = 20_000
+
 #: Packed stretches that a task combines at once.
 COMBINED_ROWS = 100_000
 LAST_ID = (1 << 63) - 1
@@ -71,38 +76,54 @@ def _minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _marks(minimisers: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """One number for each pair of minimiser and row."""
+    return mix(minimisers ^ mix(rows.astype(np.uint64)))
+
+
+def _listed(lists: pa.ListArray) -> np.ndarray:
+    """The marks of all minimisers that a column lists."""
+    return _marks(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), pc.list_parent_indices(lists).to_numpy())
+
+
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text_hash, minimiser, first, packed) of the stretches under shared minimisers."""
+    """(id, text_hash, bucket, first, packed) of the stretches under shared minimisers."""
     for batch in batches:
         ids, tags = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        shared = batch.column(3)
-        known = shared.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-        known_row = pc.list_parent_indices(shared).to_numpy().astype(np.uint64)
-        known = mix(known ^ mix(known_row))
+        shared, crowded = _listed(batch.column(3)), _listed(batch.column(4))
         for words in word_blocks(batch.column(2)):
-            first, windows, minimiser = _stretches(words)
+            first, windows, bucket = _stretches(words)
+            mark = _marks(bucket, words.text_of(first) + words.rows.start)
+            hit = np.isin(mark, shared)
+            first, windows, bucket, mark = (x[hit] for x in (first, windows, bucket, mark))
+            single = np.isin(mark, crowded)
+            if single.any():
+                times = np.where(single, windows, 1)
+                step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                first, windows = np.repeat(first, times) + step, np.repeat(np.where(single, 1, windows), times)
+                bucket, single = np.repeat(bucket, times), np.repeat(single, times)
+                at, hashes = words.windows(WINDOW)
+                bucket[single] = hashes[np.searchsorted(at, first[single])]
             text = words.text_of(first)
             row = text + words.rows.start
-            hit = np.isin(mix(minimiser ^ mix(row.astype(np.uint64))), known)
-            first, windows, minimiser, text, row = (x[hit] for x in (first, windows, minimiser, text, row))
             spans = zip(words.starts[first].tolist(), words.ends[first + windows + WINDOW - 2].tolist())
             data = words.data.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(ids[row], pa.int64()),
                     pa.array(tags[row], pa.int64()),
-                    pa.array(minimiser.view(np.int64)),
+                    pa.array(bucket.view(np.int64)),
                     pa.array((first - words.first[text]).astype(np.int32)),
                     pa.array([b" ".join(data[a:b].split()) for a, b in spans], pa.binary()).cast(pa.string()),
                 ],
-                names=["id", "text_hash", "minimiser", "first", "packed"],
+                names=["id", "text_hash", "bucket", "first", "packed"],
             )
 
 
 def _merged(table: pa.Table) -> pa.Table:
     """Each distinct string of a bucket once: its smallest ``id`` and how many ``times`` it occurs."""
-    merged = table.group_by(["minimiser", "packed"]).aggregate([("id", "min"), ("times", "sum")])
-    return merged.rename_columns(["minimiser", "packed", "id", "times"]).combine_chunks()
+    merged = table.group_by(["bucket", "packed"]).aggregate([("id", "min"), ("times", "sum")])
+    return merged.rename_columns(["bucket", "packed", "id", "times"]).combine_chunks()
 
 
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +131,7 @@ def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, rows = [], 0
     for batch in _packed(batches):
         times = pa.array(np.ones(batch.num_rows, np.int64))
-        held.append(pa.table({**{c: batch.column(c) for c in ("minimiser", "packed", "id")}, "times": times}))
+        held.append(pa.table({**{c: batch.column(c) for c in ("bucket", "packed", "id")}, "times": times}))
         rows += batch.num_rows
         if rows >= COMBINED_ROWS:
             yield from _merged(pa.concat_tables(held)).to_batches()
@@ -122,7 +143,7 @@ def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_windows(table: pa.Table) -> pa.RecordBatch:
     """For each packed string the smallest id that holds each of its windows in its bucket."""
     table = _merged(table)
-    minimiser, ids = (table.column(c).to_numpy() for c in ("minimiser", "id"))
+    bucket, ids = (table.column(c).to_numpy() for c in ("bucket", "id"))
     row, one, two = [], [], []
     for words in word_blocks(table.column("packed").combine_chunks()):
         at, hashes = words.windows(WINDOW)
@@ -130,10 +151,10 @@ def _count_windows(table: pa.Table) -> pa.RecordBatch:
         one.append(hashes)
         two.append(words.windows(WINDOW, mix(words.hashes))[1])
     row, one, two = (np.concatenate(x) for x in (row, one, two))
-    order = np.lexsort((ids[row], two, one, minimiser[row]))  # a bucket's equal windows, smallest id first
+    order = np.lexsort((ids[row], two, one, bucket[row]))  # a bucket's equal windows, smallest id first
     new = np.zeros(len(order), bool)
     new[:1] = True
-    for key in (minimiser[row][order], one[order], two[order]):
+    for key in (bucket[row][order], one[order], two[order]):
         new[1:] |= key[1:] != key[:-1]
     group_start = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
     holders = np.empty(len(order), np.int64)
@@ -141,11 +162,11 @@ def _count_windows(table: pa.Table) -> pa.RecordBatch:
     offsets = np.searchsorted(row, np.arange(table.num_rows + 1)).astype(np.int32)
     found = pa.RecordBatch.from_arrays(
         [
-            pa.array(minimiser),
+            pa.array(bucket),
             table.column("packed").combine_chunks(),
             pa.ListArray.from_arrays(pa.array(offsets), pa.array(holders)),
         ],
-        names=["minimiser", "packed", "holders"],
+        names=["bucket", "packed", "holders"],
     )
     # A string of one document that holds all its windows first costs nobody a word.
     costly = table.column("times").to_numpy() > 1
@@ -154,12 +175,12 @@ def _count_windows(table: pa.Table) -> pa.RecordBatch:
 
 
 def _first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the windows of whole buckets; rows arrive sorted by minimiser."""
+    """Count the windows of whole buckets; rows arrive sorted by bucket."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = table if rest is None else pa.concat_tables([rest, table])
-        keys = table.column("minimiser").to_numpy()
+        keys = table.column("bucket").to_numpy()
         cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
         if cut:
             yield _count_windows(table.slice(0, cut))
@@ -204,10 +225,13 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowded: int = CROWDED
+) -> DataFrame:
     """Id, ``n_words``, ``n_removed`` and ``kept`` (the remaining words, one space apart).
 
-    Windows are judged on the texts as given, not on what is left of them.
+    Windows are judged on the texts as given, not on what is left of them. ``crowded``
+    bounds what is sorted together; it changes no result.
 
     * NULL, empty and blank texts have no words; texts under 13 words lose none.
     * Rows that share an id count as one document; every row is returned.
@@ -239,29 +263,33 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     minimisers = fresh.mapInArrow(_minimisers, "id long, minimiser long")
     shared = (
         minimisers.groupBy("minimiser")
-        .agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
+        .agg(F.min("id").alias("lowest"), F.max("id").alias("highest"), F.count("*").alias("stretches"))
         .where("lowest < highest")
-        .select("minimiser")
+        .select("minimiser", F.when(F.col("stretches") > crowded, F.col("minimiser")).alias("crowded"))
+    )
+    by_text = (
+        minimisers.join(shared, "minimiser")
+        .groupBy("id")
+        .agg(F.collect_set("minimiser").alias("shared"), F.collect_set("crowded").alias("crowded"))
     )
-    by_text = minimisers.join(shared, "minimiser").groupBy("id").agg(F.collect_set("minimiser").alias("shared"))
     suspects = fresh.join(by_text.hint("shuffle_hash"), "id").select(
-        "id", F.xxhash64("body").alias("text_hash"), "body", "shared"
+        "id", F.xxhash64("body").alias("text_hash"), "body", "shared", "crowded"
     )
     holders = (
-        suspects.mapInArrow(_distinct, "minimiser long, packed string, id long, times long")
-        .repartition("minimiser")
-        .sortWithinPartitions("minimiser")
-        .mapInArrow(_first_holders, "minimiser long, packed string, holders array<long>")
-        .select("minimiser", F.xxhash64("packed").alias("packed_hash"), "holders")
+        suspects.mapInArrow(_distinct, "bucket long, packed string, id long, times long")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_first_holders, "bucket long, packed string, holders array<long>")
+        .select("bucket", F.xxhash64("packed").alias("packed_hash"), "holders")
     )
     stretches = suspects.mapInArrow(
-        _packed, "id long, text_hash long, minimiser long, first int, packed string"
-    ).select("id", "text_hash", "minimiser", F.xxhash64("packed").alias("packed_hash"), "first")
+        _packed, "id long, text_hash long, bucket long, first int, packed string"
+    ).select("id", "text_hash", "bucket", F.xxhash64("packed").alias("packed_hash"), "first")
     repeated = F.filter(
         F.transform("holders", lambda holder, k: F.when(holder < F.col("id"), F.col("first") + k)), lambda at: at.isNotNull()
     )
     covered = (
-        stretches.join(holders, ["minimiser", "packed_hash"])
+        stretches.join(holders, ["bucket", "packed_hash"])
         .select("id", "text_hash", repeated.alias("windows"))
         .where(F.size("windows") > 0)
         .groupBy("id")
