@@ -36,7 +36,7 @@ from ledgerframe.plans import (
     tracing,
     upkeep,
 )
-from ledgerframe.session import cut_lineage, new_run_dir, output_root
+from ledgerframe.session import cut_lineage, new_run_dir, output_root, store
 from ledgerframe.operators.versions import current_transactions
 from ledgerframe.sources.tables import Tables
 
@@ -439,7 +439,7 @@ def snapshot_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def audit_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit records between the stored accounts and the fully replayed change log."""
     t = Tables(spark, base_dir)
-    after = history.snapshot(t.accounts, history.committed_changes(t.change_log))
+    after = store(history.snapshot(t.accounts, history.committed_changes(t.change_log)))
     records = history.audit_changes(t.accounts, after, "audit_job", AUDIT_TIME)
     path = storage.append_table(records, f"{new_run_dir(spark, 'audit_changes')}/audit_log")
     return spark.read.parquet(path)

@@ -23,15 +23,6 @@ def check_rule(df: DataFrame, rule: str, ok: Column, key: str) -> DataFrame:
     return df.where(~F.coalesce(ok, F.lit(True))).select(F.lit(rule).alias("rule"), F.col(key))
 
 
-def check_not_null(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
-    """One (rule, key) row per NULL in a required column."""
-    out = None
-    for c in cols:
-        part = df.where(F.col(c).isNull()).select(F.lit(f"{c}_not_null").alias("rule"), F.col(key))
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def duplicated_values(df: DataFrame, value: Column, name: str = "value") -> DataFrame:
     """Values carried by more than one row, with their count ``n``; NULLs exempt."""
     return (
@@ -95,9 +86,3 @@ def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:
         cond = F.coalesce(failed, F.lit(False))
         out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
     return out
-
-
-def quarantine_split(df: DataFrame, rules: Sequence[tuple[str, Column]],
-                     rule_col: str = "rejected_rule") -> DataFrame:
-    """Tag each row with the first failing rule (NULL when accepted)."""
-    return df.withColumn(rule_col, first_failure(rules))

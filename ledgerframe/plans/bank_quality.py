@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.scalar import account_key, code_points, collapse_spaces, strip_spaces, trim_lower
+from ledgerframe.operators.digests import row_digest
 from ledgerframe.operators.quality import (
     check_foreign_key,
     duplicated_values,
@@ -61,13 +62,13 @@ def check_ledger_quality(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.when(F.col(r), F.lit(r)) for r in ROW_RULES])).alias("rule"),
     ).where(F.col("rule").isNotNull())
     # Versions may differ only in recorded_at, status and completed_at; any other
-    # difference means two conflicting rows. min != max of the rest detects it.
+    # difference means two conflicting rows, and shows in a digest of the rest.
     rest = [c for c in ledger.columns if c not in ("transaction_id", "recorded_at", "status", "completed_at")]
-    body = F.struct(*rest)
+    one, two = row_digest(*rest)
     conflicts = (
         ledger.groupBy("transaction_id")
-        .agg(F.min(body).alias("_lo"), F.max(body).alias("_hi"))
-        .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
+        .agg(((F.min(one) != F.max(one)) | (F.min(two) != F.max(two))).alias("_differ"))
+        .where("_differ")
         .select("transaction_id", F.lit("conflicting_versions").alias("rule"))
     )
     return per_rule.unionByName(conflicts).select("rule", "transaction_id").distinct()
@@ -107,19 +108,19 @@ def check_type_bounds(holders: DataFrame, accounts: DataFrame, ledger: DataFrame
     """Stored values that would not fit the declared column types."""
     tables = {"holders": (holders, "customer_id"), "accounts": (accounts, "account_id"),
               "ledger": (ledger, "transaction_id")}
-    parts = []
+    misfits = {table: [] for table in tables}
     for table, column, width in TEXT_LIMITS:
-        df, key = tables[table]
-        parts.append(df.where(code_points(column) > width).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.col(key).alias("row_id"), F.col(column).alias("value"),
-        ))
+        misfits[table].append((column, code_points(column) > width, F.col(column)))
     for table, column in MONEY_LIMITS:
-        df, key = tables[table]
-        parts.append(df.where(F.abs(F.col(column)) >= MONEY_BOUND).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.col(key).alias("row_id"), F.col(column).cast("decimal(38,2)").cast("string").alias("value"),
-        ))
+        text = F.col(column).cast("decimal(38,2)").cast("string")
+        misfits[table].append((column, F.abs(F.col(column)) >= MONEY_BOUND, text))
+    parts = []
+    for table, (df, key) in tables.items():
+        found = [F.when(bad, F.struct(F.lit(c).alias("column_name"), v.alias("value"))) for c, bad, v in misfits[table]]
+        parts.append(
+            df.select(F.col(key).alias("row_id"), F.explode(F.array_compact(F.array(*found))).alias("found"))
+            .select(F.lit(table).alias("table_name"), "found.column_name", "row_id", "found.value")
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerframe.functions.scalar import json_from_row, ntz
+from ledgerframe.operators.digests import changed_ranges, within
 from ledgerframe.operators.prefix import prefix_aggregate
 
 DATA_OPS = ["INSERT", "UPDATE", "DELETE"]
@@ -167,9 +168,12 @@ def snapshot_drift(accounts: DataFrame, changes: DataFrame, t1: dt.datetime, t2:
 def audit_changes(before: DataFrame, after: DataFrame, actor: str, as_of: dt.datetime) -> DataFrame:
     """Insert, update and delete audit records with full JSON row images.
 
-    Unchanged rows emit nothing; NULLs compare equal.
+    Unchanged rows emit nothing; NULLs compare equal. Both states are read twice: once
+    for digests of key ranges, once for the rows of the ranges that differ.
     """
     cols = SNAPSHOT_COLUMNS
+    ranges = changed_ranges(before, after, "account_id", cols)
+    before, after = (within(state, ranges, "account_id") for state in (before, after))
     b = before.select(*[F.col(c).alias(f"b_{c}") for c in cols], F.lit(True).alias("_in_b"))
     a = after.select(*[F.col(c).alias(f"a_{c}") for c in cols], F.lit(True).alias("_in_a"))
     j = b.join(a, F.col("b_account_id") == F.col("a_account_id"), "full")

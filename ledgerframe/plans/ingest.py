@@ -39,11 +39,14 @@ def ingest_batch(spark: SparkSession, feed: DataFrame, accounts: DataFrame, tabl
                  quarantine_dir: str, has_current: bool) -> DataFrame:
     """Validate ``feed``, append its bad rows to the quarantine and merge its good rows.
 
+    The quarantine holds each bad row once, however often it is delivered.
     The transactions table is versioned under ``table_dir``; the merge writes
     a complete new version and returns it.
     """
     good, bad = split_feed(feed, accounts)
-    bad.write.mode("append").parquet(quarantine_dir)
+    held = spark.read.schema(bad.schema).parquet(quarantine_dir) if has_current else None
+    new = bad.distinct() if held is None else bad.subtract(held)
+    new.write.mode("append").parquet(quarantine_dir)
     current = read_current(spark, table_dir) if has_current else None
     if current is not None:
         current = current.drop("version")
