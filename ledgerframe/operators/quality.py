@@ -18,11 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def check_rule(df: DataFrame, rule: str, ok: Column, key: str) -> DataFrame:
-    """Rows where ``ok`` is false, as (rule, key). A NULL outcome passes, as in CHECK."""
-    return df.where(~F.coalesce(ok, F.lit(True))).select(F.lit(rule).alias("rule"), F.col(key))
-
-
 def duplicated_values(df: DataFrame, value: Column, name: str = "value") -> DataFrame:
     """Values carried by more than one row, with their count ``n``; NULLs exempt."""
     return (

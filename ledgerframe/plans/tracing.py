@@ -93,16 +93,18 @@ def trace_large_funds(ledger: DataFrame, threshold: str = "5000000", days: int =
     txns = cut_lineage(txns)
     large = F.coalesce(F.col("amount_kzt") > F.lit(threshold).cast("decimal(12,2)"), F.lit(False))
     newest = txns.where(large).withColumns({"step": F.lit(0), "source_id": F.col("transaction_id")})
-    waiting = txns.where(~large & F.col("from_account_id").isNotNull())
+    smaller = txns.where(~large & F.col("from_account_id").isNotNull())
     traced, step = newest, 0
     while True:
         step += 1
         carriers = newest.where("to_account_id IS NOT NULL")
         reached = carriers.select(F.col("to_account_id").alias("from_account_id")).distinct()
-        found = _earlier_sources(waiting.join(reached, "from_account_id", "left_semi"), carriers, days * DAY_MICROS)
-        newest = cut_lineage(waiting.join(found, "transaction_id").withColumn("step", F.lit(step)))
+        waiting = smaller.join(reached, "from_account_id", "left_semi").join(
+            traced.select("transaction_id"), "transaction_id", "left_anti"
+        )
+        found = _earlier_sources(waiting, carriers, days * DAY_MICROS)
+        newest = cut_lineage(smaller.join(found, "transaction_id").withColumn("step", F.lit(step)))
         if newest.isEmpty():
             break
         traced = traced.unionByName(newest)
-        waiting = cut_lineage(waiting.join(newest.select("transaction_id"), "transaction_id", "left_anti"))
     return traced.select("transaction_id", "step", "source_id", *columns)
