@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.storage import materialize, read_current
-from ledgerframe.operators.versions import latest_versions
+from ledgerframe.operators.versions import dealt_by_key, latest_versions
 from ledgerframe.plans.bank_quality import ingest_rules
 from ledgerframe.sources.tables import SCHEMAS
 
@@ -32,7 +32,7 @@ def split_feed(feed: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFra
 def merge_transactions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Upsert by transaction_id keeping the version with the greatest recorded_at."""
     rows = incoming if current is None else current.select(*TRANSACTION_COLUMNS).unionByName(incoming)
-    return latest_versions(rows, "transaction_id", "recorded_at").select(*TRANSACTION_COLUMNS)
+    return latest_versions(dealt_by_key(rows), "transaction_id", "recorded_at").select(*TRANSACTION_COLUMNS)
 
 
 def ingest_batch(spark: SparkSession, feed: DataFrame, accounts: DataFrame, table_dir: str,

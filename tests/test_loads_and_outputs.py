@@ -212,3 +212,11 @@ def test_a_dominant_day_is_split_over_files(spark, scratch):
     assert len(files("dominant-day", "day=2026-01-02")) <= 2
     assert len(files("few-bucket-files")) <= 32
     assert spark.read.parquet(path).count() == spark.table("dominant_day").count() == 400_000
+
+
+def test_merged_rows_of_a_task_do_not_grow_with_the_table(spark, monkeypatch):
+    from ledgerframe.operators import versions
+
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 3)
+    rows = spark.range(10).select(F.col("id").alias("transaction_id"))
+    assert versions.dealt_by_key(rows).rdd.getNumPartitions() == 4
