@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe.session import store
+
 
 def duplicated_values(df: DataFrame, value: Column, name: str = "value") -> DataFrame:
     """Values carried by more than one row, with their count ``n``; NULLs exempt."""
@@ -46,16 +48,16 @@ def missing_references(child: DataFrame, fk: str, parent: DataFrame, pk: str) ->
 def flag_missing_reference(child: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: ``fk`` is not NULL and names no parent row.
 
-    The few missing values are found first and joined back, so the rows are not shuffled
-    for it. A stream can't be read twice; its rows are looked up among the parents.
+    The few missing values are found and stored first. Their size is then known before the
+    join back is planned, so the rows are not shuffled or sorted for it unless very many
+    values are missing. A stream can't be read twice; its rows are looked up among the parents.
     """
     if child.isStreaming:
         known = parent.select(F.col(pk).alias("_known")).where("_known IS NOT NULL").distinct()
         missing = F.col(fk).isNotNull() & F.col("_known").isNull()
         return child.join(known, F.col(fk) == F.col("_known"), "left").withColumn(flag, missing).drop("_known")
-    missing = missing_references(child, fk, parent, pk).select(
-        F.col("missing").alias("_missing"), F.lit(True).alias(flag)
-    )
+    missing = store(missing_references(child, fk, parent, pk).select(F.col("missing").alias("_missing")))
+    missing = missing.withColumn(flag, F.lit(True))
     return child.join(missing, F.col(fk) == F.col("_missing"), "left").drop("_missing").withColumn(
         flag, F.coalesce(F.col(flag), F.lit(False))
     )

@@ -195,3 +195,18 @@ def test_closure_of_a_long_chain_with_a_cycle_takes_few_rounds(spark, monkeypatc
     got = {(r.src, r.dst) for r in graph.reachable(spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert got == {(i, j) for i in range(41) for j in range(41) if i < j or (i >= 30 and j >= 30) or i == j == 7}
     assert len(cuts) <= 8
+
+
+def test_rows_are_not_sorted_to_mark_a_few_missing_references(spark):
+    from ledgerframe.operators.quality import flag_missing_reference
+
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "100k")
+    try:
+        child, parent = spark.range(100_000).withColumnRenamed("id", "fk"), spark.range(1, 99_999)
+        marked = flag_missing_reference(child, "fk", parent, "id", "unknown")
+        assert "SortMergeJoin" not in marked._jdf.queryExecution().sparkPlan().toString()
+        assert sorted(r.fk for r in marked.where("unknown").collect()) == [0, 99_999]
+    finally:
+        spark.conf.set(limit, before)
