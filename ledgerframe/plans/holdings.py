@@ -159,8 +159,8 @@ def account_balance_history(accounts: DataFrame, ledger: DataFrame, fx_rates: Da
     Amounts are converted into the account's currency at the rate valid when the
     transaction was created. A day with an amount that cannot be converted has no
     ``net_change``, and no earlier day of that account has a balance. Movements are
-    summed per account and day before they meet the calendar, so a window holds one
-    account's days, never its transactions.
+    summed per account and day first, and only days with movements are sorted; the quiet
+    days between them are filled in last.
     """
     txns = completed_transactions(
         ledger, ["from_account_id", "to_account_id", "amount", "amount_kzt", "currency", "created_at"]
@@ -176,7 +176,8 @@ def account_balance_history(accounts: DataFrame, ledger: DataFrame, fx_rates: Da
             F.when(F.col("currency").isNull(), F.col("amount_kzt")).otherwise(F.col("amount")).alias("paid"),
         )
         .select("side.*", "created_at", "paid_in", "paid")
-        .join(accounts.select("account_id", trim_upper("currency").alias("held_in")), "account_id")
+        # Looked up by hash, so that a busy account's movements need not be sorted.
+        .join(accounts.select("account_id", trim_upper("currency").alias("held_in")).hint("shuffle_hash"), "account_id")
     )
     segments, small = resolved_segments(fx_rates)
     looked = lookup_rate(legs, segments, F.col("paid_in"), F.col("held_in"), F.col("created_at"), broadcastable=small)
@@ -188,21 +189,25 @@ def account_balance_history(accounts: DataFrame, ledger: DataFrame, fx_rates: Da
     nets = looked.groupBy("account_id", day.alias("day")).agg(
         F.when(F.count_if(moved.isNull()) == 0, F.sum(moved * F.col("sign"))).cast("decimal(38,2)").alias("net")
     )
-    days = F.sequence(F.lit(first_day), F.lit(last_day + dt.timedelta(days=1)), F.expr("INTERVAL 1 DAY"))
-    by_day = nets.groupBy("account_id").agg(F.map_from_entries(F.collect_list(F.struct("day", "net"))).alias("nets"))
-    grid = accounts.join(by_day, "account_id", "left").select("account_id", "balance", "nets", F.explode(days).alias("day"))
+    # Each account also has an opening mark, the day before the first one reported.
     zero = F.lit(0).cast("decimal(38,2)")
-    quiet = F.col("nets").isNull() | ~F.map_contains_key("nets", F.col("day"))
-    later = Window.partitionBy("account_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    net = F.when(quiet, zero).otherwise(F.try_element_at("nets", F.col("day")))
-    history = grid.withColumn("net_change", net).withColumn(
-        "balance",
-        F.when(
-            F.count_if(F.col("net_change").isNull()).over(later) == 0,
-            F.col("balance") - F.coalesce(F.sum("net_change").over(later), zero),
-        ).cast("decimal(38,2)"),
+    opening = accounts.select("account_id", F.lit(first_day - dt.timedelta(days=1)).alias("day"), zero.alias("net"))
+    backwards = Window.partitionBy("account_id").orderBy(F.desc("day"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    marks = nets.unionByName(opening).select(
+        "account_id", F.col("day").alias("active"), "net",
+        F.coalesce(F.sum("net").over(later), zero).alias("moved_later"),
+        (F.count_if(F.col("net").isNull()).over(later) == 0).alias("known"),
+        F.coalesce(F.lag("day").over(backwards), F.lit(last_day + dt.timedelta(days=1))).alias("until"),
+    ).where(F.col("active") <= F.lit(last_day))
+    # Until the next active day the balance stays as it is.
+    days = F.sequence(F.col("active"), F.date_sub("until", 1), F.expr("INTERVAL 1 DAY"))
+    history = accounts.select("account_id", "balance").join(marks, "account_id").withColumn("day", F.explode(days))
+    return history.where(F.col("day") >= F.lit(first_day)).select(
+        "account_id", "day",
+        F.when(F.col("day") == F.col("active"), F.col("net")).otherwise(zero).alias("net_change"),
+        F.when(F.col("known"), F.col("balance") - F.col("moved_later")).cast("decimal(38,2)").alias("balance"),
     )
-    return history.where(F.col("day") <= F.lit(last_day)).select("account_id", "day", "net_change", "balance")
 
 
 def daily_rate_matrix(fx_rates: DataFrame, start: dt.date = dt.date(2026, 1, 1),

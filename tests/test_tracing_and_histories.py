@@ -119,6 +119,12 @@ def test_balances_are_counted_back_from_the_stored_one(spark):
     }
 
 
+def test_balances_are_summed_before_the_calendar_is_filled_in(spark):
+    accounts, ledger, rates = (spark.createDataFrame([], SCHEMAS[name]) for name in ("accounts", "ledger", "fx_rates"))
+    plan = holdings.account_balance_history(accounts, ledger, rates)._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Generate explode(sequence") < plan.index("Window [")
+
+
 @pytest.mark.parametrize("moment", [dt.datetime(2026, 1, 20), dt.datetime(2026, 2, 15, 7), dt.datetime(2027, 1, 1)])
 def test_versions_valid_at_a_moment_are_the_snapshot(spark, sf_small, moment):
     t = Tables(spark, sf_small)
