@@ -1,7 +1,7 @@
 """Continuous forms of the ledger load and of the frequent and rapid alerts.
 
-The ledger arrives as files. What a job has to remember, such as the newest version of
-every transaction, lies in Structured Streaming's keyed state; a stopped job resumes from
+The ledger arrives as files. What an alert job has to remember, such as the newest version
+of every transaction, lies in Structured Streaming's keyed state; a stopped job resumes from
 its checkpoint. Rows may arrive late and in any order, so nothing is ever forgotten by
 age, and on large feeds the state belongs in RocksDB
 (``spark.sql.streaming.stateStore.providerClass``).
@@ -13,6 +13,8 @@ counts per customer and hour, or pairs debits, from these changes alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -21,7 +23,7 @@ from ledgerframe.functions.scalar import hour_start
 from ledgerframe.operators.bands import epoch_micros
 from ledgerframe.operators.versions import latest_versions
 from ledgerframe.plans.alerts import FREQUENT_N, RAPID_GAP_SECONDS
-from ledgerframe.plans.ingest import TRANSACTION_COLUMNS, split_feed
+from ledgerframe.plans.ingest import TRANSACTION_COLUMNS, merge_transactions, split_feed
 from ledgerframe.session import ship_by_value
 from ledgerframe.sources.tables import SCHEMAS
 from ledgerframe.streaming import keyed
@@ -30,11 +32,19 @@ LEDGER_SCHEMA = SCHEMAS["ledger"]
 COUNT_SCHEMA = "customer_id long, hour_start timestamp_ntz, transaction_count long, raised boolean, batch long"
 
 
-def file_stream(spark: SparkSession, source: str, schema, files_per_trigger: int | None = None, base_path: str | None = None) -> DataFrame:
-    """The files under ``source`` (a folder or glob) as a stream."""
+def file_stream(
+    spark: SparkSession, source: str, schema, files_per_trigger: int | None = None, base_path: str | None = None, bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """The files under ``source`` (a folder or glob) as a stream.
+
+    A batch ends at the given number of files or bytes. Each batch has a cost of its own,
+    so many small files are better limited by bytes.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     if base_path:
         reader = reader.option("basePath", base_path)
     return reader.parquet(source)
@@ -46,16 +56,17 @@ def append_available(rows: DataFrame, folder: str, checkpoint: str) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def upsert_available(rows: DataFrame, folder: str, checkpoint: str) -> None:
-    """Write the changed rows of an aggregation to a folder per batch; a repeated batch replaces its own."""
-
-    def write(batch: DataFrame, number: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch={number}")
-
+def write_batches(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand all that is available now to ``write``, batch by batch; after a failure a batch comes again with its number."""
     writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def put_batch(batch: DataFrame, folder: str, number: int) -> None:
+    """Write a batch to its own part of ``folder``; a repeated batch replaces itself."""
+    batch.write.mode("overwrite").parquet(f"{folder}/batch={number}")
+
+
 def read_written(spark: SparkSession, folder: str, schema) -> DataFrame:
     """What a stream has written to ``folder``; nothing before its first batch."""
     try:
@@ -83,19 +94,24 @@ def from_micros(micros: str) -> Column:
 
 
 def load_transactions(stream: DataFrame, accounts: DataFrame, folder: str, checkpoint: str) -> None:
-    """Set bad rows aside with the rule they break, and write the newest good version of each transaction."""
-    good, bad = split_feed(stream, accounts)
-    append_available(bad, f"{folder}/quarantine", f"{checkpoint}/quarantine")
-    others = [F.col(c) for c in TRANSACTION_COLUMNS if c not in ("transaction_id", "recorded_at")]
-    newest = good.groupBy("transaction_id").agg(F.max(F.struct("recorded_at", *others)).alias("row"))
-    newest = newest.select("transaction_id", "row.*").select(*TRANSACTION_COLUMNS)
-    upsert_available(newest, f"{folder}/transactions", f"{checkpoint}/transactions")
+    """Set bad rows aside with the rule they break, and upsert the newest good version of each transaction.
+
+    A batch adds its newest versions to the table's folder, and ``transactions`` lets the
+    newest of all batches stand. The table itself tells what was loaded, so the stream
+    remembers no transactions.
+    """
+
+    def load(batch: DataFrame, number: int) -> None:
+        good, bad = split_feed(batch, accounts)
+        put_batch(bad, f"{folder}/quarantine", number)
+        put_batch(merge_transactions(None, good), f"{folder}/transactions", number)
+
+    write_batches(stream, load, f"{checkpoint}/transactions")
 
 
 def transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions table as loaded so far."""
-    written = read_written(spark, f"{folder}/transactions", LEDGER_SCHEMA)
-    return latest_versions(written, "transaction_id", "recorded_at").select(*TRANSACTION_COLUMNS)
+    return merge_transactions(None, read_written(spark, f"{folder}/transactions", LEDGER_SCHEMA))
 
 
 # ----------------------------------------------------------------- alerts
@@ -130,7 +146,7 @@ def raise_frequent(stream: DataFrame, accounts: DataFrame, folder: str, checkpoi
         .agg(F.sum("change").alias("transaction_count"))
         .withColumn("raised", F.col("transaction_count") > n)
     )
-    upsert_available(counts, f"{folder}/alerts", f"{checkpoint}/alerts")
+    write_batches(counts, lambda batch, number: put_batch(batch, f"{folder}/alerts", number), f"{checkpoint}/alerts")
 
 
 def frequent_alerts(spark: SparkSession, folder: str) -> DataFrame:

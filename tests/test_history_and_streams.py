@@ -126,6 +126,8 @@ def test_streams_equal_batch_forms_across_restarts(spark, scratch):
     assert as_bag(ledger_streams.transactions(spark, folder("ingest")[0]).collect()) == as_bag(batch_table.collect())
     quarantine = spark.read.parquet(folder("ingest")[0] + "/quarantine")
     assert [(r.transaction_id, r.rejected_rule) for r in quarantine.collect()] == [(999, "amount_not_positive")]
+    # The load remembers no transactions beside the table.
+    assert not os.path.exists(folder("ingest")[1] + "/transactions/state")
     want_alerts = alerts.flag_frequent(ledger, accounts).collect()
     got_alerts = ledger_streams.frequent_alerts(spark, folder("freq")[0]).collect()
     assert want_alerts and as_bag(got_alerts) == as_bag(want_alerts)
