@@ -15,12 +15,12 @@ from ledgerframe.session import checkpoint_root, new_run_dir
 from ledgerframe.sources.tables import Tables
 from ledgerframe.streaming import audit_stream, ledger_streams
 
-FILES_PER_TRIGGER = 1
+BYTES_PER_TRIGGER = 512 << 20
 
 
 def _arriving(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
     glob = f"{base_dir.rstrip('/')}/{name}.parquet*"
-    return ledger_streams.file_stream(spark, glob, schema, FILES_PER_TRIGGER, base_dir)
+    return ledger_streams.file_stream(spark, glob, schema, base_path=base_dir, bytes_per_trigger=BYTES_PER_TRIGGER)
 
 
 def _folders(spark: SparkSession, job: str) -> tuple[str, str]:

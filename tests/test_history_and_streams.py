@@ -11,9 +11,11 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from ledgerframe.plans import alerts, history, ingest
 from ledgerframe.sources.tables import SCHEMAS
-from ledgerframe.streaming import audit_stream, ledger_streams
+from ledgerframe.streaming import audit_stream, jobs, ledger_streams
 from tests.rowcompare import as_bag
 
 T0 = dt.datetime(2026, 2, 1)
@@ -183,3 +185,14 @@ def test_stream_audit_matches_replay(spark, scratch):
                    None if r.new_values is None else json.loads(r.new_values)) for r in records}
     assert len(got) == len(records)
     assert got == _expected_audit(rows, {10: "0.50", 11: "5.00"})
+
+
+@pytest.mark.parametrize("table", ["ledger"])
+def test_many_small_files_come_in_one_batch(spark, scratch, table):
+    root = tempfile.mkdtemp(prefix="small-", dir=scratch)
+    rows = spark.createDataFrame(_ledger_rows(), SCHEMAS["ledger"]) if table == "ledger" else _log(spark, LOG_ROWS)
+    rows.repartition(5).write.parquet(f"{root}/{table}.parquet")
+    batches = []
+    arriving = jobs._arriving(spark, root, table, SCHEMAS[table])
+    ledger_streams.write_batches(arriving, lambda batch, number: batches.append(batch.count()), f"{root}/ck")
+    assert batches == [rows.count()]
