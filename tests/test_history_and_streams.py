@@ -10,6 +10,7 @@ import json
 import os
 import tempfile
 from decimal import Decimal
+from glob import glob
 
 import pytest
 
@@ -196,3 +197,13 @@ def test_many_small_files_come_in_one_batch(spark, scratch, table):
     arriving = jobs._arriving(spark, root, table, SCHEMAS[table])
     ledger_streams.write_batches(arriving, lambda batch, number: batches.append(batch.count()), f"{root}/ck")
     assert batches == [rows.count()]
+
+
+def test_rapid_alerts_take_one_batch_a_step_for_many_small_files(spark, scratch):
+    root = tempfile.mkdtemp(prefix="rapid-", dir=scratch)
+    ledger = spark.createDataFrame(_ledger_rows(), SCHEMAS["ledger"])
+    ledger.repartition(5).write.parquet(f"{root}/ledger.parquet")
+    ledger_streams.raise_rapid(jobs._arriving(spark, root, "ledger", SCHEMAS["ledger"]), f"{root}/out", f"{root}/ck")
+    want = {(r.transaction_id, r.next_transaction_id) for r in alerts.flag_rapid(ledger).collect()}
+    assert {(r.transaction_id, r.next_transaction_id) for r in ledger_streams.rapid_alerts(spark, f"{root}/out").collect()} == want
+    assert [len(glob(f"{root}/ck/{step}/offsets/[0-9]*")) for step in ("debits", "alerts")] == [1, 1]
