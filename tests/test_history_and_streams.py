@@ -188,7 +188,7 @@ def test_stream_audit_matches_replay(spark, scratch):
     assert got == _expected_audit(rows, {10: "0.50", 11: "5.00"})
 
 
-@pytest.mark.parametrize("table", ["ledger"])
+@pytest.mark.parametrize("table", ["ledger", "change_log"])
 def test_many_small_files_come_in_one_batch(spark, scratch, table):
     root = tempfile.mkdtemp(prefix="small-", dir=scratch)
     rows = spark.createDataFrame(_ledger_rows(), SCHEMAS["ledger"]) if table == "ledger" else _log(spark, LOG_ROWS)
