@@ -18,9 +18,10 @@ from ledgerframe.streaming import audit_stream, ledger_streams
 BYTES_PER_TRIGGER = 512 << 20
 
 
-def _arriving(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
+def _arriving(spark: SparkSession, base_dir: str, name: str, schema, bytes_per_trigger: int | None = BYTES_PER_TRIGGER) -> DataFrame:
+    """A table's files as a stream. Jobs that look up earlier batches in each batch set no limit."""
     glob = f"{base_dir.rstrip('/')}/{name}.parquet*"
-    return ledger_streams.file_stream(spark, glob, schema, base_path=base_dir, bytes_per_trigger=BYTES_PER_TRIGGER)
+    return ledger_streams.file_stream(spark, glob, schema, base_path=base_dir, bytes_per_trigger=bytes_per_trigger)
 
 
 def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -39,7 +40,7 @@ def stream_ingest_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_frequent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuous more-than-ten-debits-per-hour alerts; returns those that stand."""
     run, checkpoint = _folders(spark, "stream_frequent")
-    ledger = _arriving(spark, base_dir, "ledger", ledger_streams.LEDGER_SCHEMA)
+    ledger = _arriving(spark, base_dir, "ledger", ledger_streams.LEDGER_SCHEMA, None)
     ledger_streams.raise_frequent(ledger, Tables(spark, base_dir).accounts, run, checkpoint)
     return ledger_streams.frequent_alerts(spark, run)
 
@@ -47,13 +48,13 @@ def stream_frequent(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_rapid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuous under-one-minute repeated-debit alerts; returns those that stand."""
     run, checkpoint = _folders(spark, "stream_rapid")
-    ledger_streams.raise_rapid(_arriving(spark, base_dir, "ledger", ledger_streams.LEDGER_SCHEMA), run, checkpoint)
+    ledger_streams.raise_rapid(_arriving(spark, base_dir, "ledger", ledger_streams.LEDGER_SCHEMA, None), run, checkpoint)
     return ledger_streams.rapid_alerts(spark, run)
 
 
 def stream_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuous audit records from the change log; returns every record appended."""
     run, checkpoint = _folders(spark, "stream_audit")
-    log = _arriving(spark, base_dir, "change_log", audit_stream.LOG_SCHEMA)
+    log = _arriving(spark, base_dir, "change_log", audit_stream.LOG_SCHEMA, None)
     audit_stream.audit_accounts(log, Tables(spark, base_dir).accounts, run, checkpoint)
     return audit_stream.audit_records(spark, run)

@@ -188,6 +188,17 @@ def test_stream_audit_matches_replay(spark, scratch):
     assert got == _expected_audit(rows, {10: "0.50", 11: "5.00"})
 
 
+def test_stream_audit_needs_no_state_per_account(spark, scratch):
+    root = tempfile.mkdtemp(prefix="audit-", dir=scratch)
+    far = 1_000_003  # ids this far apart have no neighbours
+    rows = [(seq, txn * far, op, mark, key and key * far, balance) for seq, txn, op, mark, key, balance in LOG_ROWS]
+    _log(spark, rows).write.parquet(f"{root}/change_log.parquet")
+    audit_stream.audit_accounts(jobs._arriving(spark, root, "change_log", SCHEMAS["change_log"]), _accounts(spark), f"{root}/out", f"{root}/ck")
+    records = audit_stream.audit_records(spark, f"{root}/out").collect()
+    assert {r.seq: (r.record_id, r.action) for r in records} == {seq: change[:2] for seq, change in _expected_audit(rows, {}).items()}
+    assert not glob(f"{root}/ck/*/state")
+
+
 @pytest.mark.parametrize("table", ["ledger", "change_log"])
 def test_many_small_files_come_in_one_batch(spark, scratch, table):
     root = tempfile.mkdtemp(prefix="small-", dir=scratch)
