@@ -1,34 +1,34 @@
 """Continuous forms of the ledger load and of the frequent and rapid alerts.
 
-The ledger arrives as files. What an alert job has to remember, such as the newest version
-of every transaction, lies in Structured Streaming's keyed state; a stopped job resumes from
-its checkpoint. Rows may arrive late and in any order, so nothing is ever forgotten by
-age, and on large feeds the state belongs in RocksDB
-(``spark.sql.streaming.stateStore.providerClass``).
+The ledger arrives as files, in any order and however late; a stopped job resumes from
+its checkpoint. What a job has to know of earlier batches, it reads from the tables that
+it wrote then, so nothing is ever forgotten by age and no memory grows with the feed.
 
-The alerts run in two steps, joined by a folder of debit changes. The first follows each
+The alerts run in two steps, joined by a folder of versions. The first follows each
 transaction: a new version adds its debit and takes back the version's before. The second
 counts per customer and hour, or pairs debits, from these changes alone.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ledgerframe.functions.scalar import hour_start
-from ledgerframe.operators.bands import epoch_micros
+from ledgerframe.functions.scalar import hour_start, ntz
+from ledgerframe.operators.bands import join_time_band
 from ledgerframe.operators.versions import latest_versions
 from ledgerframe.plans.alerts import FREQUENT_N, RAPID_GAP_SECONDS
 from ledgerframe.plans.ingest import TRANSACTION_COLUMNS, merge_transactions, split_feed
-from ledgerframe.session import ship_by_value
 from ledgerframe.sources.tables import SCHEMAS
-from ledgerframe.streaming import keyed
 
 LEDGER_SCHEMA = SCHEMAS["ledger"]
+DEBIT = "struct<account: long, made: timestamp_ntz>"
+VERSION_SCHEMA = f"transaction_id long, recorded_at timestamp_ntz, debit {DEBIT}, before {DEBIT}, batch long"
+PAIR_SCHEMA = "transaction_id long, next_transaction_id long, from_account_id long, created_at timestamp_ntz, change long"
 COUNT_SCHEMA = "customer_id long, hour_start timestamp_ntz, transaction_count long, raised boolean, batch long"
 
 
@@ -50,12 +50,6 @@ def file_stream(
     return reader.parquet(source)
 
 
-def append_available(rows: DataFrame, folder: str, checkpoint: str) -> None:
-    """Append all that is available now to ``folder``, each row once even after failures."""
-    writer = rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
 def write_batches(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Hand all that is available now to ``write``, batch by batch; after a failure a batch comes again with its number."""
     writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -75,21 +69,6 @@ def read_written(spark: SparkSession, folder: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def with_state(rows: DataFrame, keys: list[str], follow, output: str, state: str) -> DataFrame:
-    ship_by_value(keyed)
-    return rows.groupBy(*keys).applyInPandasWithState(follow, output, state, "append", "NoTimeout")
-
-
-def block_of(c: str) -> Column:
-    """The block of neighbouring ids that share a state."""
-    return F.floor(F.col(c) / keyed.BLOCK).alias("block")
-
-
-def from_micros(micros: str) -> Column:
-    """A zone-less time from microseconds since 1970."""
-    return F.timestamp_add("MICROSECOND", F.col(micros), F.lit("1970-01-01").cast("timestamp_ntz"))
-
-
 # ------------------------------------------------------------------- load
 
 
@@ -118,17 +97,33 @@ def transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def follow_debits(stream: DataFrame, folder: str, checkpoint: str) -> DataFrame:
-    """Append the changes of completed debits to ``folder``; returns them as a stream."""
+    """Follow every transaction's newest version; returns the changes of completed debits as a stream.
+
+    ``change`` is 1 for a debit that a version brings and -1 for the one it takes back. A
+    batch stores its new versions, each beside the debit before, and looks up the versions
+    of earlier batches there. So one large batch costs less than many small ones.
+    """
     debit = (F.col("status") == "completed") & F.col("from_account_id").isNotNull()
     versions = stream.select(
-        block_of("transaction_id"), "transaction_id", epoch_micros("recorded_at").alias("recorded"),
-        F.when(debit, 1).otherwise(0).cast("long").alias("debit"),
-        F.when(debit, F.col("from_account_id")).otherwise(0).alias("account"),
-        F.when(debit, epoch_micros("created_at")).otherwise(0).alias("made"),
+        "transaction_id", "recorded_at",
+        F.when(debit, F.struct(F.col("from_account_id").alias("account"), F.col("created_at").alias("made"))).alias("debit"),
     )
-    events = with_state(versions, ["block"], keyed.follow_versions, keyed.DEBIT_EVENTS, keyed.VERSION_STATE)
-    append_available(events, f"{folder}/debits", f"{checkpoint}/debits")
-    return file_stream(stream.sparkSession, f"{folder}/debits", keyed.DEBIT_EVENTS)
+
+    def follow(batch: DataFrame, number: int) -> None:
+        earlier = read_written(batch.sparkSession, f"{folder}/debits", VERSION_SCHEMA).where(F.col("batch") < number)
+        known = latest_versions(earlier, columns=["debit"]).select("transaction_id", F.col("recorded_at").alias("known_at"), F.col("debit").alias("before"))
+        newer = F.col("known_at").isNull() | (F.col("recorded_at") > F.col("known_at"))
+        put_batch(latest_versions(batch).join(known, "transaction_id", "left").where(newer).drop("known_at"), f"{folder}/debits", number)
+
+    write_batches(versions, follow, f"{checkpoint}/debits")
+    return debit_changes(file_stream(stream.sparkSession, f"{folder}/debits", VERSION_SCHEMA))
+
+
+def debit_changes(versions: DataFrame) -> DataFrame:
+    """The debits that ``versions`` bring and take back."""
+    change = lambda debit, n: F.struct(F.col(f"{debit}.account").alias("account"), F.col(f"{debit}.made").alias("made"), F.lit(n).alias("change"))
+    moved = versions.where(~F.col("debit").eqNullSafe(F.col("before")))
+    return moved.select("batch", "transaction_id", F.inline(F.array(change("debit", 1), change("before", -1)))).where("account IS NOT NULL")
 
 
 def raise_frequent(stream: DataFrame, accounts: DataFrame, folder: str, checkpoint: str, n: int = FREQUENT_N) -> None:
@@ -141,7 +136,7 @@ def raise_frequent(stream: DataFrame, accounts: DataFrame, folder: str, checkpoi
     owners = accounts.select(F.col("account_id").alias("account"), "customer_id")
     counts = (
         debits.join(owners, "account")
-        .select("customer_id", hour_start(from_micros("made")).alias("hour_start"), "change")
+        .select("customer_id", hour_start("made").alias("hour_start"), "change")
         .groupBy("customer_id", "hour_start")
         .agg(F.sum("change").alias("transaction_count"))
         .withColumn("raised", F.col("transaction_count") > n)
@@ -157,29 +152,36 @@ def frequent_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return newest.where("raised").select("customer_id", "hour_start", "transaction_count")
 
 
-def raise_rapid(
-    stream: DataFrame, folder: str, checkpoint: str, gap_seconds: int = RAPID_GAP_SECONDS, stretch_seconds: int = 3600, groups: int = 1
-) -> None:
+def raise_rapid(stream: DataFrame, folder: str, checkpoint: str, gap_seconds: int = RAPID_GAP_SECONDS) -> None:
     """Write an alert for every pair of debits from one account less than ``gap_seconds`` apart.
 
-    Debits are compared within a stretch of time. One that begins a stretch also goes to the
-    stretch before, as a possible second one, so a busy account is spread over its time.
-    Accounts are dealt over ``groups`` per stretch; raise it until the debits of a stretch
-    fit a task. ``change`` is -1 when a new version of a debit takes its pair back.
+    ``change`` is -1 when a new version of a debit takes its pair back. A pair changes by the
+    product of its debits' changes, summed over all meetings with at least one new change.
     """
-    gap, length = gap_seconds * 1_000_000, stretch_seconds * 1_000_000
-    own = F.floor(F.col("made") / length)
-    role = lambda stretch, first: F.struct(stretch.alias("stretch"), F.lit(first).cast("long").alias("first"))
-    roles = F.when(F.col("made") - own * length < gap, F.array(role(own, 1), role(own - 1, 0))).otherwise(F.array(role(own, 1)))
-    debits = follow_debits(stream, folder, checkpoint).select(
-        "transaction_id", "account", "made", "change", F.pmod(F.xxhash64("account"), F.lit(groups)).alias("group"), F.inline(roles)
-    )
-    pairs = with_state(debits, ["group", "stretch"], keyed.follow_pairs(gap), keyed.PAIR_EVENTS, keyed.PAIR_STATE)
-    append_available(pairs, f"{folder}/alerts", f"{checkpoint}/alerts")
+
+    def pair(batch: DataFrame, number: int) -> None:
+        first, start, end = batch.agg(F.min("batch"), F.min("made"), F.max("made")).first()
+        if first is None:
+            return
+        gap = dt.timedelta(seconds=gap_seconds)
+        earlier = debit_changes(read_written(batch.sparkSession, f"{folder}/debits", VERSION_SCHEMA).where(F.col("batch") < first))
+        near = earlier.where(F.col("made").between(ntz(start - gap), ntz(end + gap)))
+        changes = batch.withColumn("new", F.lit(True)).unionByName(near.withColumn("new", F.lit(False)))
+        debits = changes.select("account", "made", F.struct("transaction_id", "new", "change").alias("debit"))
+        one, other = F.col("a_debit"), F.col("b_debit")
+        met = join_time_band(debits, "account", "debit", "made", gap_seconds * 1_000_000).where(
+            (one["transaction_id"] < other["transaction_id"]) & (one["new"] | other["new"])
+        )
+        pairs = met.groupBy(
+            one["transaction_id"].alias("transaction_id"), other["transaction_id"].alias("next_transaction_id"),
+            F.col("account").alias("from_account_id"), F.col("a_made").alias("created_at"),
+        ).agg(F.sum(one["change"] * other["change"]).alias("change"))
+        put_batch(pairs.where("change <> 0"), f"{folder}/alerts", number)
+
+    write_batches(follow_debits(stream, folder, checkpoint), pair, f"{checkpoint}/alerts")
 
 
 def rapid_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs that stand."""
-    pairs = ["transaction_id", "next_transaction_id", "account", "made"]
-    standing = read_written(spark, f"{folder}/alerts", keyed.PAIR_EVENTS).groupBy(*pairs).agg(F.sum("change").alias("n")).where("n > 0")
-    return standing.select("transaction_id", "next_transaction_id", F.col("account").alias("from_account_id"), from_micros("made").alias("created_at"))
+    pair = ["transaction_id", "next_transaction_id", "from_account_id", "created_at"]
+    return read_written(spark, f"{folder}/alerts", PAIR_SCHEMA).groupBy(*pair).agg(F.sum("change").alias("n")).where("n > 0").select(*pair)

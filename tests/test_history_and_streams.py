@@ -218,3 +218,14 @@ def test_rapid_alerts_take_one_batch_a_step_for_many_small_files(spark, scratch)
     want = {(r.transaction_id, r.next_transaction_id) for r in alerts.flag_rapid(ledger).collect()}
     assert {(r.transaction_id, r.next_transaction_id) for r in ledger_streams.rapid_alerts(spark, f"{root}/out").collect()} == want
     assert [len(glob(f"{root}/ck/{step}/offsets/[0-9]*")) for step in ("debits", "alerts")] == [1, 1]
+
+
+def test_rapid_alerts_need_no_state_per_transaction(spark, scratch):
+    root = tempfile.mkdtemp(prefix="spread-", dir=scratch)
+    far = 1_000_003  # ids this far apart have no neighbours
+    ledger = spark.createDataFrame([(row[0] * far, *row[1:]) for row in _ledger_rows()], SCHEMAS["ledger"])
+    ledger.write.parquet(f"{root}/ledger.parquet")
+    ledger_streams.raise_rapid(jobs._arriving(spark, root, "ledger", SCHEMAS["ledger"]), f"{root}/out", f"{root}/ck")
+    want = alerts.flag_rapid(ledger).select("transaction_id", "next_transaction_id", "from_account_id", "created_at").collect()
+    assert want and as_bag(ledger_streams.rapid_alerts(spark, f"{root}/out").collect()) == as_bag(want)
+    assert not glob(f"{root}/ck/*/state")
