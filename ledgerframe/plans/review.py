@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from ledgerframe.operators.asof import fits_broadcast
 from ledgerframe.operators.ranking import rank_desc
 from ledgerframe.operators.versions import completed_transactions
 from ledgerframe.plans import alerts
-from ledgerframe.session import cut_lineage
+from ledgerframe.session import checkpoint_root, cut_lineage
 
 
 def uniform_hash(key: str, seed: int) -> F.Column:
@@ -93,8 +95,12 @@ def transaction_features(txns: DataFrame) -> DataFrame:
 
 
 def fit_suspicion_model(features: DataFrame):
-    """Logistic regression from history features to the rule label (distributed training)."""
-    from pyspark.ml import Pipeline
+    """Logistic regression from history features to the rule label (distributed training).
+
+    The model is saved and read back, which leaves out its training summary. The summary
+    holds the session, and a session that has observed metrics cannot be sent to tasks.
+    """
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
@@ -103,7 +109,9 @@ def fit_suspicion_model(features: DataFrame):
         StandardScaler(inputCol="_raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
     ])
-    return pipeline.fit(features)
+    path = f"{checkpoint_root(features.sparkSession)}/model-{uuid.uuid4().hex}"
+    pipeline.fit(features).save(path)
+    return PipelineModel.load(path)
 
 
 def score_transactions(model, features: DataFrame) -> DataFrame:

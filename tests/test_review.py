@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.versions import completed_transactions
@@ -41,6 +42,16 @@ def test_suspicion_model_generalises(spark, data_root):
     assert test.where("label = 1").count() > 0 and auc > 0.8
 
 
+def test_suspicion_model_scores_after_metrics_were_observed(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    rows = [(i, *[float(i % (k + 2)) for k in range(len(review.FEATURES))], float(i % 2)) for i in range(40)]
+    feats = spark.createDataFrame(rows, ["transaction_id", *review.FEATURES, "label"])
+    scores = review.score_transactions(review.fit_suspicion_model(feats), feats).collect()
+    assert len(scores) == 40 and all(0 <= r.score <= 1 for r in scores)
+
+
 def test_every_alert_has_a_score_and_its_place(spark, sf_small):
     t = Tables(spark, sf_small)
     ranked = review.learn_suspicion_scores(t.ledger, t.accounts).collect()
