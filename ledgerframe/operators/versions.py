screen_transfers: prepare requests once, compare only ledger rows they need

Symptom: screening transfer requests shuffled almost three times the data it read.
Evidence: over 0.09 GB, 247 MB of shuffle written and 282 MB read, 359 CPU seconds a GB, 0.26 GB of disk. Requests were matched to accounts three times, and all debits of the requests' time span were dealt by transaction, account and customer, though few belong to a customer and day with a request.
Fix: prepared requests are stored and read again. Before versions are compared, the ledger is cut to transactions that a requesting customer's accounts sent on the day of the request. The ids found are stored, so that Spark decides by their real size whether to broadcast them; if they are too many, the ledger is still shuffled once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 806 -> 522 s, shuffle 2.56 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.90 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 285 -> 180 MB; at 6 GB of input CPU 2423 -> 1326 s, shuffle 15.42 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 5.32 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 802 -> 579 s, shuffle 2.55 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.89 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 285 -> 180 MB.

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe.session import store
+
 
 # Rows of one task when whole rows are compared, about 100 MB of them.
 ROWS_PER_TASK = 200_000
@@ -53,15 +55,24 @@ def dealt_by_key(df: DataFrame, key: str = "transaction_id") -> DataFrame:
     return df.repartition(max(1, -(-df.count() // ROWS_PER_TASK)), key)
 
 
-def versions_of_matches(df: DataFrame, pred: Column, key: str = "transaction_id") -> DataFrame:
+def versions_of_matches(df: DataFrame, pred: Column, key: str = "transaction_id",
+                        among: DataFrame | None = None) -> DataFrame:
     """All versions of the entities that have a version for which ``pred`` is true.
 
     Use it before ``latest_versions`` when only current rows with ``pred`` are
     wanted: the filter reaches the scan, and other entities are not shuffled when
     the matching keys are few enough to be broadcast. An older version may match
     where the current one does not, so apply ``pred`` to the result again.
+
+    With ``among``, that version's values must also occur in this table, which holds some
+    of the columns of ``df``. The keys found are then stored, so that Spark knows their
+    real size when it decides whether to broadcast them.
     """
-    return df.join(df.where(pred).select(key), key, "left_semi")
+    matches = df.where(pred)
+    if among is None:
+        return df.join(matches.select(key), key, "left_semi")
+    found = matches.join(among, among.columns, "left_semi").select(key)
+    return df.join(store(found), key, "left_semi")
 
 
 def current_transactions(ledger: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

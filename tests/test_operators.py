@@ -105,6 +105,14 @@ def test_filter_before_latest_versions_keeps_later_versions(spark):
     assert [(r.transaction_id, r.recorded_at) for r in got] == [(2, 2)]
 
 
+def test_matches_can_be_limited_to_the_values_of_a_table(spark):
+    rows = [(1, 1, "a", 9), (1, 2, "b", 9), (2, 1, "b", 9), (3, 1, None, 9), (4, 1, "a", 0), (None, 1, "a", 9)]
+    df = spark.createDataFrame(rows, "transaction_id int, recorded_at int, code string, amount int")
+    wanted = spark.createDataFrame([("a",), ("a",), (None,)], "code string")
+    near = versions_of_matches(df, F.col("amount") > 5, among=wanted)
+    assert sorted(tuple(r) for r in near.select(*df.columns).collect()) == [(1, 1, "a", 9), (1, 2, "b", 9)]
+
+
 def test_chain_roots_with_cycles_and_dangling(spark):
     edges = [(1, None), (2, 1), (3, 2), (4, 3), (5, 99), (6, 5), (7, 8), (8, 7), (9, 7), (10, 10)]
     df = spark.createDataFrame(edges, "node long, parent long")

@@ -233,6 +233,38 @@ def test_screen_matches_independent_replay(spark, seed):
     assert got == brute_force(reqs, ordered=False)
 
 
+def _odd_ledger(spark):
+    """Frames of two requests of customer 10, with odd ledger rows and an account listed twice."""
+    reqs, accounts, holders, rates, ledger = _frames(
+        spark, [(1, T0, "KZ01", "KZ03", Decimal("1"), "KZT"), (2, T0, "KZ99", "KZ03", Decimal("1"), "KZT")]
+    )
+    early = dt.datetime(2026, 3, 10, 8, 20)
+    rows = [(910, None, 500, early), (911, 1, 500, None), (912, 1, 20, early), (912, 1, 20, early), (913, 3, 500, early),
+            (914, 1, 500, early - dt.timedelta(days=1)), (915, 2, 5, early), (916, 1, None, early)]
+    odd = [(i, a, 3, Decimal(1), "KZT", Decimal(1), x if x is None else Decimal(x), "transfer", "completed", t, t, None, early)
+           for i, a, x, t in rows]
+    twice = accounts.union(accounts.where("account_id = 2"))
+    return reqs, twice, holders, rates, ledger.union(spark.createDataFrame(odd, ledger.schema))
+
+
+def test_outflow_with_odd_ledger_rows(spark):
+    got = {r.request_id: r.ledger_outflow for r in settlement.prepare_requests(*_odd_ledger(spark)).collect()}
+    # 30 and 20 from account 1, and 5 from account 2 for each of its rows.
+    assert got == {1: Decimal("60.00"), 2: None}
+
+
+def test_only_what_the_customers_sent_that_day_is_compared(spark):
+    reqs, accounts, _, _, ledger = _odd_ledger(spark)
+    senders = reqs.where("request_id = 1").select("request_id", F.lit(10).cast("long").alias("customer_id"), "requested_at")
+    near = settlement._near_requests(ledger, senders, accounts)
+    assert sorted(r.transaction_id for r in near.collect()) == [900, 901, 901, 912, 912, 915, 916]
+
+
+def test_requests_are_matched_to_accounts_once(spark):
+    screened = settlement.screen_transfers(*_frames(spark, _random_requests(1)))
+    assert "from_account_number" not in screened._jdf.queryExecution().analyzed().toString()
+
+
 def test_posting_conserves_money(spark):
     reqs = _random_requests(9)
     frames = _frames(spark, reqs)
