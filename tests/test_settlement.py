@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -265,6 +266,28 @@ def test_requests_are_matched_to_accounts_once(spark):
     assert "from_account_number" not in screened._jdf.queryExecution().analyzed().toString()
 
 
+def test_few_short_customers_do_not_move_all_requests(spark, monkeypatch):
+    plans, cut = [], settlement.cut_lineage
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(settlement, "cut_lineage", seen)
+    settlement.settle_transfers(*_frames(spark, _random_requests(1)))
+    assert "BroadcastHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]
+
+
+def test_report_has_the_requests_of_unknown_accounts(spark):
+    reqs = _random_requests(6)
+    owner = {a[2]: a[1] for a in ACCOUNTS}
+    codes = brute_force(reqs, ordered=True)
+    want = Counter((owner.get(r[2].replace(" ", "").upper()), codes[r[0]] is None) for r in reqs)
+    report = settlement.settlement_chain_report(*_frames(spark, reqs)).collect()
+    got = Counter({(r.customer_id, ok): n for r in report for ok, n in ((True, r.accepted_count), (False, r.rejected_count))})
+    assert +got == want and (None, False) in want
+
+
 def test_posting_conserves_money(spark):
     reqs = _random_requests(9)
     frames = _frames(spark, reqs)
