@@ -165,17 +165,17 @@ def account_balance_history(accounts: DataFrame, ledger: DataFrame, fx_rates: Da
     txns = completed_transactions(
         ledger, ["from_account_id", "to_account_id", "amount", "amount_kzt", "currency", "created_at"]
     ).where(F.col("created_at") >= F.lit(first_day))
+    paid = F.when(F.col("currency").isNull(), F.col("amount_kzt")).otherwise(F.col("amount"))
     sides = F.array(
-        F.struct(F.col("from_account_id").alias("account_id"), F.lit(-1).alias("sign")),
-        F.struct(F.col("to_account_id").alias("account_id"), F.lit(1).alias("sign")),
+        F.struct(F.col("from_account_id").alias("account_id"), (-paid).alias("paid")),
+        F.struct(F.col("to_account_id").alias("account_id"), paid.alias("paid")),
     )
     legs = (
         txns.select(
             F.explode(sides).alias("side"), "created_at",
             F.coalesce(trim_upper("currency"), F.lit(BASE_CURRENCY)).alias("paid_in"),
-            F.when(F.col("currency").isNull(), F.col("amount_kzt")).otherwise(F.col("amount")).alias("paid"),
         )
-        .select("side.*", "created_at", "paid_in", "paid")
+        .select("side.*", "created_at", "paid_in")
         # Looked up by hash, so that a busy account's movements need not be sorted.
         .join(accounts.select("account_id", trim_upper("currency").alias("held_in")).hint("shuffle_hash"), "account_id")
     )
@@ -187,7 +187,7 @@ def account_balance_history(accounts: DataFrame, ledger: DataFrame, fx_rates: Da
     # Days after the last reported one act together, as the day after it.
     day = F.least(F.to_date("created_at"), F.lit(last_day + dt.timedelta(days=1)))
     nets = looked.groupBy("account_id", day.alias("day")).agg(
-        F.when(F.count_if(moved.isNull()) == 0, F.sum(moved * F.col("sign"))).cast("decimal(38,2)").alias("net")
+        F.when(F.count_if(moved.isNull()) == 0, F.sum(moved)).cast("decimal(38,2)").alias("net")
     )
     # Each account also has an opening mark, the day before the first one reported.
     zero = F.lit(0).cast("decimal(38,2)")

@@ -125,6 +125,32 @@ def test_balances_are_summed_before_the_calendar_is_filled_in(spark):
     assert plan.index("Generate explode(sequence") < plan.index("Window [")
 
 
+def test_amounts_are_dealt_to_accounts_with_their_sign(spark):
+    accounts, ledger, rates = (spark.createDataFrame([], SCHEMAS[name]) for name in ("accounts", "ledger", "fx_rates"))
+    plan = holdings.account_balance_history(accounts, ledger, rates)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sign#" not in plan
+
+
+def test_balances_with_odd_movements(spark):
+    D, day = Decimal, dt.datetime(2026, 1, 1, 9)
+    accounts = spark.createDataFrame(
+        [(i, 1, f"KZ{i}", c, D(10), True, day, None) for i, c in [(1, " kzt"), (2, "USD"), (3, None)]], SCHEMAS["accounts"]
+    )
+    made_up = [  # id, from, to, amount
+        (1, 1, 2, D("2.50")), (1, 1, 2, D("2.50")),  # delivered twice; half a cent in USD
+        (2, 2, None, D("2.50")), (3, 2, 99, D("7.50")), (4, 3, None, D(1)), (5, None, None, D(1)), (None, 1, 2, D(1)),
+    ]
+    rows = [(i, a, b, x, "KZT", D(1), x, "transfer", "completed", day, day, None, day) for i, a, b, x in made_up]
+    rates = spark.createDataFrame([(1, "KZT", "USD", D("0.002"), day, None)], SCHEMAS["fx_rates"])
+    history = holdings.account_balance_history(
+        accounts, spark.createDataFrame(rows, SCHEMAS["ledger"]), rates, day.date(), day.date()
+    )
+    # 0.01 came into account 2, and 0.01 and 0.02 went out.
+    assert {r.account_id: (r.net_change, r.balance) for r in history.collect()} == {
+        1: (D("-2.50"), D(10)), 2: (D("-0.02"), D(10)), 3: (None, D(10)),
+    }
+
+
 @pytest.mark.parametrize("moment", [dt.datetime(2026, 1, 20), dt.datetime(2026, 2, 15, 7), dt.datetime(2027, 1, 1)])
 def test_versions_valid_at_a_moment_are_the_snapshot(spark, sf_small, moment):
     t = Tables(spark, sf_small)
